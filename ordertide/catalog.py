@@ -17,7 +17,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in map(import_module, JOB_PACKAGES):
         for entry in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if function.__module__ == entry.name and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.literals import small_table
 from ordertide.functions.numbers import SLACK
 from ordertide.functions.orders import first_violation, order_value, sale_rules
-from ordertide.operators.distributions import FENCE_WIDTH, summarise
+from ordertide.operators.distributions import FENCE_WIDTH, quartiles
 from ordertide.operators.encoding import fit_codes, with_codes
 from ordertide.operators.joins import not_matching
 from ordertide.operators.preparation import fill_product_name, only_sales, prepare
@@ -85,11 +85,11 @@ def count_amounts(lines: DataFrame) -> DataFrame:
 
 def fit_fences(amounts: DataFrame, width: float = FENCE_WIDTH) -> list[Fence]:
     """Exact interquartile fences from ``count_amounts``, each fitted within those before it."""
-    fences = []
+    fences, size = [], amounts.count()
     for column in OUTLIER_RULES:
         value = F.col(column).cast("double").alias("value")
         counts = within(amounts, fences).select(value, "line_count")
-        q1, q3 = summarise(counts).select("q1", "q3").collect()[0]
+        q1, _, q3 = quartiles(counts, at_most=size).collect()[0]
         fences.append(Fence.around(column, q1, q3, width))
     return fences
 

@@ -6,7 +6,7 @@ however many lines there are and however they are spread over its keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
@@ -72,3 +72,10 @@ def with_daily_columns(lines: DataFrame, series: DataFrame, time: str = "order_t
 def drop_warm_up(lines: DataFrame) -> DataFrame:
     """Drop the lines of the first days, for which some lag does not exist yet."""
     return lines.where(F.isnotnull(f"lag_{max(LAG_DAYS)}"))
+
+
+def after_warm_up(sales: DataFrame) -> Column:
+    """The condition that ``drop_warm_up`` applies to these sales, before they have any lags."""
+    day = day_of("order_ts")
+    first_day = F.lit(sales.agg(F.min(day)).collect()[0][0]).cast("date")
+    return F.datediff(day, first_day) >= max(LAG_DAYS)

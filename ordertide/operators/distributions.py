@@ -7,13 +7,14 @@ Counting first shrinks the table before any shuffle and leaves no heavy value be
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordertide.functions.numbers import SLACK, bin_number, is_finite
 from ordertide.operators.joins import lookup
 from ordertide.operators.running import total, with_running
 from ordertide.operators.scaling import Ranges
+from ordertide.settings import MAX_PIECE_ROWS, setting
 from ordertide.sources.scratch import materialise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -46,35 +47,41 @@ def summarise(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     The quartiles come from a distributed ranking of the values, where ``percentile`` would gather
     all of a key's values in one task.
     """
-    value, lines = F.col("value"), F.col("line_count")
-    ranked = with_running(
-        counts,
-        keys,
-        ["value"],
-        prior={"below": total(lines)},
-        overall={"n": total(lines), "value_sum": total(value * lines)},
-    )
-    n, mean = F.max("n"), F.col("value_sum") / F.col("n")
-
-    def quantile(share: float) -> Column:
-        rank = (F.col("n") - 1) * share
-        lower = F.max(F.when(F.col("below") <= F.floor(rank), value))
-        upper = F.max(F.when(F.col("below") <= F.ceil(rank), value))
-        return lower + (upper - lower) * F.max(rank - F.floor(rank))
-
-    return ranked.groupBy(*keys).agg(
-        F.zeroifnull(n).alias("n_values"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(lines * (value - mean) ** 2), n - 1)).alias("std"),
-        F.min(value).alias("minimum"),
-        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        F.max(value).alias("maximum"),
-    )
+    lines = total(F.col("line_count"))
+    overall = {"n": lines, "value_sum": total(F.expr("value * line_count"))}
+    ranked = with_running(counts, keys, ["value"], {"below": lines}, overall)
+
+    def quantile(share: float) -> str:
+        rank = f"(n - 1) * {share}D"
+        lower, upper = (f"max(IF(below <= {end}({rank}), value, NULL))" for end in ("floor", "ceil"))
+        return f"{lower} + ({upper} - {lower}) * max({rank} - floor({rank}))"
+
+    statistics = {
+        "n_values": "coalesce(max(n), 0)",
+        "mean": "max(value_sum / n)",
+        "std": "sqrt(try_divide(sum(line_count * pow(value - value_sum / n, 2)), max(n) - 1))",
+        "minimum": "min(value)",
+        **{name: quantile(share) for name, share in QUARTILES.items()},
+        "maximum": "max(value)",
+    }
+    return ranked.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in statistics.items()))
+
+
+def quartiles(counts: DataFrame, keys: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
+    """Just the quartiles of ``summarise``, by ``percentile`` if one task can hold the values.
+
+    ``at_most`` is a known bound on the rows of ``counts``, which saves counting them.
+    """
+    size = counts.count() if at_most is None else at_most
+    if size > setting(counts.sparkSession, MAX_PIECE_ROWS):
+        return summarise(counts, keys).select(*keys, *QUARTILES)
+    found = F.percentile("value", list(QUARTILES.values()), F.col("line_count"))
+    return counts.groupBy(*keys).agg(*(found[i].alias(name) for i, name in enumerate(QUARTILES)))
 
 
 def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers per key."""
-    boxes = materialise(summarise(counts, keys).select(*keys, *QUARTILES))
+    boxes = materialise(quartiles(counts, keys))
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach - SLACK, F.col("q3") + reach + SLACK)
     return (

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import translate
 from ordertide.operators.running import line_count, with_running
 from ordertide.schemas import INT, STRING, struct
 from ordertide.sources.scratch import materialise
@@ -35,8 +35,8 @@ def with_first_seen_code(found: DataFrame) -> DataFrame:
 
 
 def fit_codes(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stored table of alphabetical codes."""
-    return materialise(with_sorted_code(categories(lines, columns)).select(*CODES.names))
+    """The table of alphabetical codes."""
+    return with_sorted_code(categories(lines, columns)).select(*CODES.names)
 
 
 def with_codes(
@@ -47,7 +47,7 @@ def with_codes(
         table = codes.where(F.col("column_name") == column).select(
             F.col("category").alias(column), F.col(code).alias(f"{column}_encoded")
         )
-        lines = lookup(lines, table, [column])
+        lines = translate(lines, table, column, f"{column}_encoded")
     return lines
 
 

@@ -1,14 +1,23 @@
 """The feature table and the model input, assembled from their parts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ordertide.concurrency import concurrently
 from ordertide.functions.dates import calendar_columns
-from ordertide.operators import history
-from ordertide.operators.daily import daily_totals, demand_series, drop_warm_up, with_daily_columns
+from ordertide.operators.daily import (
+    after_warm_up,
+    daily_totals,
+    demand_series,
+    drop_warm_up,
+    with_daily_columns,
+)
+from ordertide.operators.history import History
 from ordertide.operators.ordering import THREE_WAY, split_by_time
+from ordertide.operators.sentiment import Scorer, attach_scores, name_scores
 from ordertide.schemas import (
     DOUBLE,
     FEATURES,
@@ -23,51 +32,80 @@ from ordertide.sources.scratch import materialise
 
 FILL_VALUES = struct(feature=STRING, fill_value=DOUBLE)
 
+_NUMERIC = (*MODEL_FEATURES, TARGET)
 
-def with_demand_context(
-    sales: DataFrame, point_in_time: bool = False, series: DataFrame | None = None
-) -> DataFrame:
-    """Add the daily, promotion, product, region and retailer features to sales with a region.
 
-    ``series`` is the stored daily series of these sales, if the caller has it already.
-    """
-    if series is None:
-        series = materialise(demand_series(daily_totals(sales), point_in_time=point_in_time))
-    lines = history.with_product_history(history.with_new_buyer_flag(sales), point_in_time)
-    lines = history.with_region_average(lines, point_in_time)
-    lines = history.with_retailer_history(lines, point_in_time)
-    return with_daily_columns(lines, series)
+@dataclass(frozen=True)
+class DemandContext:
+    """Sales with their daily, promotion, product, region and retailer features, and their series."""
 
+    lines: DataFrame
+    series: DataFrame
 
-def feature_table(
-    cleaned: DataFrame, point_in_time: bool = False, series: DataFrame | None = None
-) -> DataFrame:
-    """The feature stage table. Warm-up lines count as history before they are dropped."""
-    lines = drop_warm_up(with_demand_context(cleaned, point_in_time, series))
-    return lines.withColumns(calendar_columns("order_ts")).select(*FEATURES.names)
+    @classmethod
+    def of(cls, sales: DataFrame, point_in_time: bool = False) -> "DemandContext":
+        lines, series = concurrently(
+            sales.sparkSession,
+            lambda: History.of(sales, point_in_time).with_everything(sales),
+            partial(_stored_series, sales, point_in_time),
+        )
+        return cls(with_daily_columns(lines, series), series)
+
+    def feature_table(self) -> DataFrame:
+        """The stage table of cleaned sales. Warm-up lines count as history before they go."""
+        lines = drop_warm_up(self.lines).withColumns(calendar_columns("order_ts"))
+        return lines.selectExpr(*FEATURES.names)
 
 
 def as_model_columns(lines: DataFrame) -> DataFrame:
     """Cast the features and the target to double."""
-    numeric = (*MODEL_FEATURES, TARGET)
-    if absent := sorted(set(numeric) - set(lines.columns)):
+    if absent := sorted(set(_NUMERIC) - set(lines.columns)):
         raise SchemaError(f"The model input lacks the columns {', '.join(absent)}")
     return lines.selectExpr(
-        *(f"double({name}) AS {name}" if name in numeric else f"`{name}`" for name in lines.columns)
+        *(f"double({name}) AS {name}" if name in _NUMERIC else f"`{name}`" for name in lines.columns)
     )
 
 
-def model_input(
-    lines: DataFrame, complete_only: bool = True, carry: Sequence[str] = ()
+def model_input(scored_features: DataFrame) -> DataFrame:
+    """The complete rows of a stored sentiment table as doubles, numbered and split by time."""
+    lines = as_model_columns(scored_features)
+    incomplete = " OR ".join(f"isnull({name}) OR isnan({name})" for name in _NUMERIC)
+    # The filter reads every feature, so it is kept out of the narrow passes when nothing needs it.
+    if lines.where(incomplete).count():
+        lines = lines.dropna(subset=list(_NUMERIC))
+    return split_by_time(lines, THREE_WAY).selectExpr(*MODEL_INPUT.names)
+
+
+def model_input_from_cleaned(
+    cleaned: DataFrame, scorer: Scorer, point_in_time: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Features and target as doubles, numbered and split by time. ``carry`` keeps more columns."""
-    lines = as_model_columns(lines)
-    if complete_only:
-        lines = lines.dropna(subset=[*MODEL_FEATURES, TARGET])
-    return split_by_time(lines, THREE_WAY).select(*MODEL_INPUT.names, *carry)
+    """The model input in one plan, without writing the two stage tables in between.
+
+    Lines are numbered before the daily columns widen them. Point-in-time features are null where
+    there is no past; all others are complete. ``carry`` keeps more of the cleaned columns.
+    """
+
+    def numbered() -> DataFrame:
+        history = History.of(cleaned, point_in_time)
+        lines = history.with_everything(cleaned).where(after_warm_up(cleaned))
+        return split_by_time(lines, THREE_WAY, history.sample)
+
+    lines, series, scores = concurrently(
+        cleaned.sparkSession,
+        numbered,
+        partial(_stored_series, cleaned, point_in_time),
+        partial(name_scores, cleaned, scorer),
+    )
+    lines = with_daily_columns(attach_scores(lines, scores), series)
+    lines = as_model_columns(lines.withColumns(calendar_columns("order_ts")))
+    return lines.selectExpr(*MODEL_INPUT.names, *carry)
 
 
 def feature_means(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> dict[str, float]:
     """The mean of each feature's known values, or 0, for filling the unknown ones."""
     means = rows.selectExpr(*(f"coalesce(avg({name}), 0D) AS {name}" for name in features))
     return means.collect()[0].asDict()
+
+
+def _stored_series(sales: DataFrame, point_in_time: bool) -> DataFrame:
+    return materialise(demand_series(daily_totals(sales), point_in_time=point_in_time))

@@ -1,13 +1,7 @@
-"""What was known about a line's product, retailer and region when the line came.
+"""What was known about a line's product, retailer and region when the line came."""
 
-The same functions serve a whole table and one batch of a stream: a stream passes its arrival
-order, and as ``opening`` the totals of everything before the batch.
-
-By default two things look ahead: a product's usual price spans all its sales, and a key's first
-line takes the mean of all its lines. ``point_in_time`` gives the forms that use the past only.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +10,15 @@ from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import SLACK
 from ordertide.functions.orders import SLOW_MOVER_DAYS, order_value
 from ordertide.operators.running import Measure, greatest, line_count, total, with_running
+from ordertide.operators.skew import SkewSample
 from ordertide.schemas import TIME_ORDER
 
 BUYER = ("product_code", "retailer_id")
 NEVER_SOLD_DAYS = 999
-PROMOTION_PRICE_SHARE = 0.8
 
 
 def product_measures() -> dict[str, Measure]:
-    """A product's running state. It needs the flag that ``with_new_buyer_flag`` adds."""
+    """A product's running state. It needs the flag that ``History.with_new_buyer_flag`` adds."""
     return {
         "product_total_demand": total(F.col("order_quantity")),
         "product_unique_buyers": total(F.col("is_new_buyer").cast("bigint")),
@@ -51,97 +45,112 @@ def region_measures() -> dict[str, Measure]:
     return {"region_lines": line_count(), "region_value": total(order_value())}
 
 
-def with_new_buyer_flag(
-    sales: DataFrame, order: Sequence[str] = TIME_ORDER, known_buyers: DataFrame | None = None
-) -> DataFrame:
-    """Flag a retailer's first purchase of a product. A sum of flags then counts distinct buyers."""
-    if known_buyers is not None:
-        known_buyers = known_buyers.withColumn("purchases", F.lit(1))
-    counted = with_running(sales, BUYER, order, {"purchases": line_count()}, opening=known_buyers)
-    return counted.withColumn("is_new_buyer", F.col("purchases") == 0).drop("purchases")
-
-
-def with_promotions(
-    sales: DataFrame, point_in_time: bool = False, price_share: float = PROMOTION_PRICE_SHARE
-) -> DataFrame:
-    """Add the product's ``mean_price``, whether a line is well below it, and by how much."""
-    prices = price_measures()
-    prior, overall = (prices, {}) if point_in_time else ({}, prices)
-    priced = with_running(sales, ["product_code"], TIME_ORDER, prior, overall)
-    return _promotion_columns(priced, price_share)
-
-
-def with_product_history(
-    flagged: DataFrame,
-    point_in_time: bool = False,
-    order: Sequence[str] = TIME_ORDER,
-    opening: DataFrame | None = None,
-    slow_days: int = SLOW_MOVER_DAYS,
-    price_share: float = PROMOTION_PRICE_SHARE,
-) -> DataFrame:
-    """Add the product's demand, buyers, lines, revenue and idle days so far.
-
-    The input comes from ``with_new_buyer_flag``. The columns of ``with_promotions`` are added too,
-    since they share the shuffle.
-    """
-    history, prices = product_measures(), price_measures()
-    prior, overall = (history | prices, {}) if point_in_time else (history, prices)
-    lines = with_running(flagged, ["product_code"], order, prior, overall, opening)
-    idle = F.coalesce(F.datediff(day_of("order_ts"), "last_order_date"), F.lit(NEVER_SOLD_DAYS))
-    recency = {"days_since_last_order": idle, "is_slow_mover": (idle >= slow_days).cast("int")}
-    return _promotion_columns(lines.withColumns(recency).drop("last_order_date"), price_share)
-
-
-def with_retailer_history(
-    sales: DataFrame,
-    point_in_time: bool = False,
-    order: Sequence[str] = TIME_ORDER,
-    opening: DataFrame | None = None,
-) -> DataFrame:
-    """Add the retailer's line count, mean quantity and spend so far."""
-    prior = retailer_measures()
-    overall = {} if point_in_time else _overall_mean(prior["retailer_quantity"])
-    lines = with_running(sales, ["retailer_id"], order, prior, overall, opening)
-    mean = _mean_so_far("retailer_quantity", "retailer_order_count", point_in_time)
-    return lines.withColumn("retailer_avg_quantity", mean).drop("retailer_quantity", *overall)
-
-
-def with_region_average(
-    sales: DataFrame,
-    point_in_time: bool = False,
-    order: Sequence[str] = TIME_ORDER,
-    opening: DataFrame | None = None,
-) -> DataFrame:
-    """Add the mean value of the region's preceding lines.
-
-    By default lines are taken product by product, so a preceding line may be a later one.
-    """
-    prior = region_measures()
-    overall = {} if point_in_time else _overall_mean(prior["region_value"])
-    order = order if point_in_time else ("product_code", *order)
-    lines = with_running(sales, ["buyer_region"], order, prior, overall, opening)
-    mean = _mean_so_far("region_value", "region_lines", point_in_time)
-    return lines.withColumn("region_avg_order_value", mean).drop(*prior, *overall)
-
+@dataclass(frozen=True)
+class History:
+    """Adds history features to one table of sales, a shuffle for each kind of key.
 
-def _overall_mean(amount: Measure) -> dict[str, Measure]:
-    return {"overall_amount": amount, "overall_lines": line_count()}
-
-
-def _mean_so_far(amount: str, lines: str, point_in_time: bool) -> Column:
-    mean = F.try_divide(amount, lines)
-    return mean if point_in_time else F.coalesce(mean, F.expr("overall_amount / overall_lines"))
+    By default two things look ahead: a product's usual price spans all its sales, and a key's
+    first line takes the mean of all its lines. ``point_in_time`` uses the past only.
 
+    A stream passes its arrival ``order``, and as ``opening`` the totals from before the batch.
+    """
 
-def _promotion_columns(priced: DataFrame, price_share: float) -> DataFrame:
-    # Rounding in a long sum can lift the mean above a price that never changed.
-    mean = F.try_divide("price_sum", "price_count")
-    priced = priced.withColumn("mean_price", F.least(mean, "top_price"))
-    price, mean = F.col("price_per_unit"), F.col("mean_price")
-    promoted = F.when(price < price_share * mean - SLACK, 1).otherwise(0)
-    columns = {
-        "is_promoted": promoted,
-        "price_x_promotion": price * promoted,
-        "discount_depth": F.when(price < mean - SLACK, (mean - price) / mean).otherwise(0.0),
-    }
-    return priced.withColumns(columns).drop("price_sum", "price_count", "top_price")
+    sample: SkewSample
+    point_in_time: bool = False
+    order: Sequence[str] = TIME_ORDER
+    slow_days: int = SLOW_MOVER_DAYS
+    promotion_share: float = 0.8
+
+    @classmethod
+    def of(
+        cls, sales: DataFrame, point_in_time: bool = False, order: Sequence[str] = TIME_ORDER
+    ) -> "History":
+        keys = [name for name in (*BUYER, "buyer_region") if name in sales.columns]
+        return cls(SkewSample.of(sales, [*keys, *order]), point_in_time, order)
+
+    def with_everything(self, sales: DataFrame) -> DataFrame:
+        """Add the promotion, product, region and retailer features to sales with a region."""
+        lines = self.with_product_history(self.with_new_buyer_flag(sales))
+        return self.with_retailer_history(self.with_region_average(lines))
+
+    def with_new_buyer_flag(self, sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Flag a retailer's first purchase of a product, unless the pair is ``known`` already.
+
+        A running sum of the flags then counts distinct buyers without keeping a set of them.
+        """
+        opening = None if known is None else known.withColumn("purchases", F.lit(1))
+        counted = self._running(sales, BUYER, {"purchases": line_count()}, {}, opening)
+        return counted.withColumn("is_new_buyer", F.expr("purchases = 0")).drop("purchases")
+
+    def with_promotions(self, sales: DataFrame) -> DataFrame:
+        """Add the product's ``mean_price``, whether a line is well below it, and by how much."""
+        return self._by_product(sales, {}, None)
+
+    def with_product_history(self, flagged: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+        """Add the product's demand, buyers, lines, revenue and idle days so far to flagged sales.
+
+        The columns of ``with_promotions`` come too, since they share the shuffle.
+        """
+        lines = self._by_product(flagged, product_measures(), opening)
+        idle = F.coalesce(F.datediff(day_of("order_ts"), "last_order_date"), F.lit(NEVER_SOLD_DAYS))
+        # In arrival order a late line may be older than its product's latest known sale.
+        idle = F.greatest(idle, F.lit(0))
+        slow = (idle >= self.slow_days).cast("int")
+        recency = {"days_since_last_order": idle, "is_slow_mover": slow}
+        return lines.withColumns(recency).drop("last_order_date")
+
+    def with_retailer_history(self, sales: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+        """Add the retailer's line count, mean quantity and spend so far."""
+        prior = retailer_measures()
+        overall, mean = self._mean(prior, "retailer_quantity", "retailer_order_count")
+        lines = self._running(sales, ["retailer_id"], prior, overall, opening)
+        return lines.withColumn("retailer_avg_quantity", mean).drop("retailer_quantity", *overall)
+
+    def with_region_average(self, sales: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+        """Add the mean value of the region's preceding lines.
+
+        By default lines are taken product by product, so a preceding line may be a later one.
+        """
+        prior = region_measures()
+        overall, mean = self._mean(prior, "region_value", "region_lines")
+        order = self.order if self.point_in_time else ("product_code", *self.order)
+        lines = with_running(sales, ["buyer_region"], order, prior, overall, opening, self.sample)
+        return lines.withColumn("region_avg_order_value", mean).drop(*prior, *overall)
+
+    def _running(
+        self,
+        sales: DataFrame,
+        keys: Sequence[str],
+        prior: Mapping[str, Measure],
+        overall: Mapping[str, Measure],
+        opening: DataFrame | None,
+    ) -> DataFrame:
+        return with_running(sales, keys, self.order, prior, overall, opening, self.sample)
+
+    def _mean(
+        self, prior: Mapping[str, Measure], amount: str, lines: str
+    ) -> tuple[dict[str, Measure], Column]:
+        """The mean so far, and the measures over the whole key that fill it on a first line."""
+        so_far = F.try_divide(amount, lines)
+        if self.point_in_time:
+            return {}, so_far
+        overall = {"overall_amount": prior[amount], "overall_lines": prior[lines]}
+        return overall, F.coalesce(so_far, F.try_divide(*overall))
+
+    def _by_product(
+        self, sales: DataFrame, history: dict[str, Measure], opening: DataFrame | None
+    ) -> DataFrame:
+        prices = price_measures()
+        prior, overall = (history | prices, {}) if self.point_in_time else (history, prices)
+        lines = self._running(sales, ["product_code"], prior, overall, opening)
+        # Rounding in a long sum can lift the mean above a price that never changed.
+        mean = F.least(F.try_divide("price_sum", "price_count"), "top_price")
+        price = F.col("price_per_unit")
+        promoted = F.when(price < self.promotion_share * mean - SLACK, 1).otherwise(0)
+        promotion = {
+            "mean_price": mean,
+            "is_promoted": promoted,
+            "price_x_promotion": price * promoted,
+            "discount_depth": F.when(price < mean - SLACK, (mean - price) / mean).otherwise(0.0),
+        }
+        return lines.withColumns(promotion).drop(*prices)

@@ -1,15 +1,14 @@
 """Joins that hold up when one key carries much of a table. Null keys match each other."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.operators.skew import heavy_keys, key_hash
-from ordertide.settings import BROADCAST_BYTES, setting
+from ordertide.functions.literals import struct_array
+from ordertide.operators.skew import SkewSample
+from ordertide.settings import BROADCAST_BYTES, INLINE_ROWS, setting
 
 _SALT = "_salt"
 _FIELD_BYTES = 16
@@ -19,7 +18,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataF
     """Left-join a table with one row per key. Both sides should be cheap to scan.
 
     The dimension is measured, and broadcast if it is small. Otherwise the join is shuffled, with
-    the facts of each heavy key salted over several tasks.
+    the facts of each heavy key salted over several tasks, which a stream cannot be sampled for.
     """
     if measured_bytes(dimension) <= setting(dimension.sparkSession, BROADCAST_BYTES):
         return _join(facts, F.broadcast(dimension), keys, "left")
@@ -28,6 +27,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataF
     return _salted_join(facts, dimension, keys)
 
 
+def translate(facts: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
+    """``lookup`` for one column of a table that is likely to have a handful of rows.
+
+    If it has, it becomes a constant map. That needs no join, so the facts stay cheap to scan.
+    """
+    table, most = table.select(key, value), setting(table.sparkSession, INLINE_ROWS)
+    pairs = table.limit(most + 1).collect()
+    if len(pairs) > most:
+        return lookup(facts, table, [key])
+    listed = F.map_from_entries(struct_array([p for p in pairs if p[0] is not None], table.schema))
+    for_null = F.when(F.isnull(key), dict(pairs).get(None))
+    return facts.withColumn(value, for_null.otherwise(F.try_element_at(listed, key)))
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return _join(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -49,23 +62,24 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table, which its size on disk can understate many times over."""
-    size = F.lit(_FIELD_BYTES * len(rows.schema)).cast("bigint")
+    sizes = [f"{_FIELD_BYTES * len(rows.schema)}L"]
     for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
-            size += _FIELD_BYTES * F.zeroifnull(F.length(F.to_json(field.name))).cast("bigint")
-    return rows.agg(F.sum(size)).collect()[0][0] or 0
+            sizes.append(f"{_FIELD_BYTES}L * coalesce(length(to_json(`{field.name}`)), 0)")
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    heavy = SkewSample.of(facts, [key_hash.alias("hash")]).heavy_keys(["hash"])
     # Salt counts are rounded up to powers of two, so a few set lookups cover all heavy keys.
     tiers: dict[int, list[int]] = {}
-    for key, tasks in heavy_keys(facts, keys).items():
-        tiers.setdefault(1 << (tasks - 1).bit_length(), []).append(key)
-    salts = F.coalesce(
-        *(F.when(key_hash(keys).isin(members), count) for count, members in tiers.items()), F.lit(1)
-    )
+    for (member,), tasks in heavy.items():
+        tiers.setdefault(1 << (tasks - 1).bit_length(), []).append(member)
+    by_tier = [F.when(key_hash.isin(members), count) for count, members in tiers.items()]
+    salts = F.coalesce(*by_tier, F.lit(1))
     # Hashing the whole row, rather than drawing at random, gives a retried task the same salts.
     facts = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -74,6 +88,5 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)
-    return joined.drop(*renamed.values())
+    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())

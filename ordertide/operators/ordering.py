@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.running import line_count, with_running
+from ordertide.operators.skew import SkewSample
 from ordertide.schemas import TIME_ORDER
 
 # The share of all rows at which each split ends; the rest is the test split.
@@ -14,11 +15,12 @@ TWO_WAY = {"train": 0.8}
 THREE_WAY = {"train": 0.7, "validation": 0.85}
 
 
-def with_row_index(rows: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def with_row_index(
+    rows: DataFrame, order: Sequence[str] = TIME_ORDER, sample: SkewSample | None = None
+) -> DataFrame:
     """Add ``row_index``, counted from 0 without gaps, and the table's ``row_total``."""
-    return with_running(
-        rows, [], order, prior={"row_index": line_count()}, overall={"row_total": line_count()}
-    )
+    prior, overall = {"row_index": line_count()}, {"row_total": line_count()}
+    return with_running(rows, [], order, prior, overall, sample=sample)
 
 
 def split_name(scheme: Mapping[str, float]) -> Column:
@@ -30,9 +32,12 @@ def split_name(scheme: Mapping[str, float]) -> Column:
     return F.coalesce(*inside, F.lit("test"))
 
 
-def split_by_time(rows: DataFrame, scheme: Mapping[str, float]) -> DataFrame:
+def split_by_time(
+    rows: DataFrame, scheme: Mapping[str, float], sample: SkewSample | None = None
+) -> DataFrame:
     """Add ``row_index`` and ``split``, so that models are tested on the latest orders."""
-    return with_row_index(rows).withColumn("split", split_name(scheme)).drop("row_total")
+    indexed = with_row_index(rows, TIME_ORDER, sample)
+    return indexed.withColumn("split", split_name(scheme)).drop("row_total")
 
 
 def in_split(rows: DataFrame, split: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.dates import calendar_columns
 from ordertide.functions.numbers import nan_to_null
 from ordertide.functions.orders import order_value, sale_rules
-from ordertide.operators.joins import lookup
+from ordertide.operators.joins import translate
 
 UNKNOWN_REGION = "unknown"
 UNKNOWN_NAME = "Unknown"
@@ -22,7 +22,7 @@ def only_sales(lines: DataFrame) -> DataFrame:
 
 def with_region(lines: DataFrame, region_map: DataFrame) -> DataFrame:
     """Translate ``country`` to ``buyer_region``. A country that is not listed keeps its name."""
-    translated = lookup(lines, region_map.select("country", "buyer_region"), ["country"])
+    translated = translate(lines, region_map, "country", "buyer_region")
     translated = translated.withColumn("buyer_region", F.coalesce("buyer_region", "country"))
     return translated.withColumnRenamed("country", "buyer_region_original")
 

@@ -17,11 +17,12 @@ from pyspark.sql.types import ArrayType, StructType
 from ordertide.functions.dates import elapsed_days
 from ordertide.functions.orders import SLOW_MOVER_DAYS, order_value
 from ordertide.operators.preparation import fill_region
-from ordertide.operators.skew import split_heavy_keys
+from ordertide.operators.skew import SkewSample
 from ordertide.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIME, TIME_ORDER, struct
 
 HISTORY_LENGTH = 30
 GAP_COUNT = 10
+TOP_RETAILERS = 5
 STORED_SEGMENT = -1
 
 
@@ -149,7 +150,7 @@ def mean_gap(gaps: str) -> Column:
 
 
 def _segments(sales: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    pieces = split_heavy_keys(sales, [key], order)
+    pieces = SkewSample.of(sales, [key, *order]).pieces([key], order)
     groups = [key, "segment"] if pieces else [key]
     if pieces:
         sales = sales.withColumn("segment", F.zeroifnull(pieces.number))

@@ -5,8 +5,7 @@ pieces and the window runs within each piece. What a piece inherits from those b
 one pre-aggregated pass, which gives a row per piece. The rows themselves are shuffled once.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any
@@ -15,34 +14,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.literals import struct_array
-from ordertide.operators.skew import Pieces, split_heavy_keys
+from ordertide.operators.skew import Pieces, SkewSample
 
 _PIECE = "_piece"
+_CARRIED = "_carried"
 _OPENING = "_opening"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value per row, and how such values add up: over rows, as two columns and in Python."""
+    """A value per row, and how such values add up: over rows, as two SQL terms and in Python."""
 
     value: Column
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    fold: Callable[[Any, Any], Any]
+    combine: str
+    fold: Callable[[Iterable], Any]
 
 
 def total(value: Column) -> Measure:
     """A sum, which is 0 over no rows."""
-    return Measure(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), operator.add)
+    return Measure(value, F.sum, "coalesce({}, 0) + coalesce({}, 0)", sum)
 
 
 def line_count() -> Measure:
-    return total(F.lit(1).cast("bigint"))
+    return total(F.expr("1L"))
 
 
 def greatest(value: Column) -> Measure:
     """A maximum, which is null over no rows."""
-    return Measure(value, F.max, F.greatest, max)
+    return Measure(value, F.max, "greatest({}, {})", max)
 
 
 def totals_by(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
@@ -59,16 +59,17 @@ def with_running(
     prior: Mapping[str, Measure] | None = None,
     overall: Mapping[str, Measure] | None = None,
     opening: DataFrame | None = None,
+    sample: SkewSample | None = None,
 ) -> DataFrame:
     """Add measures over each row's strictly earlier rows of its key, and over all of them.
 
     ``order`` must be free of nulls. ``opening`` holds the keys and the ``prior`` measures of rows
-    that came before this table. ``rows`` is read more than once, so it should be cheap to scan.
+    that came before this table. ``rows`` is read more than once, so it should be cheap to scan;
+    passing a ``sample`` of it saves two of those reads.
     """
     prior, overall = prior or {}, overall or {}
-    measures = {**prior, **overall}
-    pieces = split_heavy_keys(rows, keys, order)
-    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    pieces = (sample or SkewSample.of(rows, [*keys, *order])).pieces(keys, order)
+    rows = rows.withColumns({name: measure.value for name, measure in {**prior, **overall}.items()})
     if opening is not None:
         # Opening rows have a null order, so they sort ahead of their key's other rows.
         opening = opening.select(*keys, *prior, F.lit(True).alias(_OPENING))
@@ -79,19 +80,21 @@ def with_running(
     window = Window.partitionBy(*keys, *([_PIECE] if pieces else [])).orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = _carried(rows, pieces, prior, overall) if pieces else dict.fromkeys(measures)
-    columns = {}
-    for name, measure in measures.items():
-        if name in prior:
-            columns[name] = measure.combine(
-                F.lit(carried[name]), measure.aggregate(name).over(before)
-            )
-        else:
-            columns[name] = F.coalesce(F.lit(carried[name]), measure.aggregate(name).over(whole))
-    rows = rows.withColumns(columns)
+    within_piece = rows.withColumns(
+        {name: measure.aggregate(name).over(before) for name, measure in prior.items()}
+        | {name: measure.aggregate(name).over(whole) for name, measure in overall.items()}
+    )
+    if pieces:
+        within_piece = within_piece.withColumn(_CARRIED, _carried(rows, pieces, prior, overall))
     if opening is not None:
-        rows = rows.where(F.isnull(_OPENING))
-    return rows.drop(_PIECE, _OPENING)
+        within_piece = within_piece.where(F.isnull(_OPENING))
+
+    def final(name: str) -> Column:
+        template = prior[name].combine if name in prior else "coalesce({}, {})"
+        return F.expr(template.format(f"{_CARRIED}.{name}" if pieces else "NULL", name))
+
+    finals = {name: final(name) for name in (*prior, *overall)}
+    return within_piece.withColumns(finals).drop(_PIECE, _CARRIED, _OPENING)
 
 
 def _carried(
@@ -112,15 +115,14 @@ def _carried(
             running = _accumulate([found.get(number, {}).get(name) for number in numbers], measure)
             columns.append(running[:-1] if name in prior else running[-1:] * len(numbers))
         carries.extend(zip(*columns))
-    return F.get(struct_array(carries, subtotals.drop(_PIECE).schema), F.col(_PIECE))
+    return F.get(struct_array(carries, subtotals.schema[1:]), F.col(_PIECE))
 
 
 def _accumulate(values: list, measure: Measure) -> list:
     """The measure over the first 0, 1, ... of the values, passing over nulls as SQL does."""
 
-    def step(so_far: Any, value: Any) -> Any:
-        if so_far is None or value is None:
-            return value if so_far is None else so_far
-        return measure.fold(so_far, value)
+    def step(*pair: Any) -> Any:
+        known = [value for value in pair if value is not None]
+        return measure.fold(known) if known else None
 
     return list(accumulate([None, *values], step))

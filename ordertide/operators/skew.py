@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordertide.functions.literals import struct_array
 from ordertide.settings import MAX_PIECE_ROWS, MIN_PIECE_ROWS, setting
 
-# Together these bound the sample at about half a million narrow rows, whatever the table's size.
+# Together these bound a sample at about half a million narrow rows, whatever the table's size.
 MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
@@ -33,81 +34,94 @@ class Pieces:
     may_be_heavy: Column
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The ``key_hash`` of each key that fills several tasks, with the number it fills."""
-    sample = Counter(row[0] for row in _sample_pieces(rows.select(key_hash(keys))))
-    shares = {key: count // SAMPLES_PER_PIECE for key, count in sample.items()}
-    return {key: tasks for key, tasks in shares.items() if tasks > 1}
-
-
-def split_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Pieces | None:
-    """Cut each heavy key along ``order``; None if no key is heavy. No keys means one big key.
+@dataclass(frozen=True)
+class SkewSample:
+    """About ``SAMPLES_PER_PIECE`` rows for every task's worth of a table.
 
-    Cuts use all the order columns, so rows that tie on the first one are still spread out.
+    One sample serves any keys and order among its columns, on the table or on a part of it.
     """
-    columns = [*keys, *order]
-    sample = sorted(_sample_pieces(rows.select(*columns, key_hash(keys))), key=_nulls_first)
-    starts, by_key, hashes = [], [], []
-    for key, members in groupby(sample, key=lambda row: row[: len(keys)]):
-        members = list(members)
-        if len(members) >= 2 * SAMPLES_PER_PIECE:
+
+    rows: list[Row]
+    schema: StructType
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[Column | str]) -> "SkewSample":
+        table = table.select(*columns)
+        spark, total = table.sparkSession, table.count()
+        fair_share = total / (2 * spark.sparkContext.defaultParallelism)
+        piece_rows = max(
+            min(fair_share, setting(spark, MAX_PIECE_ROWS)),
+            setting(spark, MIN_PIECE_ROWS),
+            total / MAX_PIECES,
+        )
+        if total < 2 * piece_rows:
+            return cls([], table.schema)
+        fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
+        return cls(table.sample(fraction, seed=0).collect(), table.schema)
+
+    def heavy_keys(self, keys: Sequence[str]) -> dict[tuple, int]:
+        """Each key that fills several tasks, with the number of tasks it fills."""
+        counts = Counter(self._values(keys)).items()
+        return {key: n // SAMPLES_PER_PIECE for key, n in counts if n >= 2 * SAMPLES_PER_PIECE}
+
+    def pieces(self, keys: Sequence[str], order: Sequence[str]) -> Pieces | None:
+        """Cut each heavy key along ``order``; None if no key is heavy. No keys means one big key.
+
+        Cuts use all the order columns, so rows that tie on the first one are still spread out.
+        """
+        heavy, columns = self.heavy_keys(keys), [*keys, *order]
+        if not heavy:
+            return None
+        positions = (row for row in self._values(columns) if row[: len(keys)] in heavy)
+        starts, by_key = [], []
+        for key, members in groupby(sorted(positions, key=_nulls_first), lambda r: r[: len(keys)]):
             first = len(starts)
             starts.append((*key, *[None] * len(order)))
-            starts.extend(row[:-1] for row in members[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE])
+            starts.extend(list(members)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE])
             by_key.append(range(first, len(starts)))
-            hashes.append(members[0][-1])
-    if not starts:
-        return None
-    may_be_heavy = key_hash(keys).isin(hashes)
-    return Pieces(F.when(may_be_heavy, _locate(rows, starts, keys, order)), by_key, may_be_heavy)
+
+        may_be_heavy = F.lit(True)
+        for name, values in zip(keys, zip(*heavy)):
+            listed = F.col(name).isin(sorted({value for value in values if value is not None}))
+            may_be_heavy &= (listed | F.isnull(name)) if None in values else listed
+        schema = StructType([self.schema[name] for name in columns])
+        return Pieces(F.when(may_be_heavy, _locate(starts, schema, keys)), by_key, may_be_heavy)
+
+    def _values(self, columns: Sequence[str]) -> list[tuple]:
+        places = [self.schema.names.index(name) for name in columns]
+        return [tuple(row[place] for place in places) for row in map(tuple, self.rows)]
 
 
 def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> Column:
-    """Number rows from 0 to ``count - 1`` in consecutive runs of about equal size."""
+    """Number rows from 0 to ``count - 1`` in consecutive runs of about equal size.
+
+    The cuts come from hashes of the rows, so the same rows are always cut at the same places.
+    """
     positions = rows.select(*order)
-    fraction = min(1.0, 4 * SAMPLES_PER_PIECE * count / max(1, positions.count()))
-    sample = sorted(positions.sample(fraction, seed=0).collect(), key=_nulls_first)
+    stride = max(1, positions.count() // (4 * SAMPLES_PER_PIECE * count))
+    drawn = positions.where(F.xxhash64(*order) % stride == 0).distinct()
+    sample = sorted(drawn.collect(), key=_nulls_first)
     cuts = [sample[len(sample) * part // count] for part in range(1, count)] if sample else []
-    return _locate(rows, [(None,) * len(order), *cuts], (), order)
-
-
-def _sample_pieces(rows: DataFrame) -> list[tuple]:
-    """About ``SAMPLES_PER_PIECE`` rows for every task's worth; none if one task can take all."""
-    spark, total = rows.sparkSession, rows.count()
-    fair_share = total / (2 * spark.sparkContext.defaultParallelism)
-    piece_rows = max(
-        min(fair_share, setting(spark, MAX_PIECE_ROWS)),
-        setting(spark, MIN_PIECE_ROWS),
-        total / MAX_PIECES,
-    )
-    if total <= piece_rows:
-        return []
-    return rows.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0).collect()
+    return _locate([(None,) * len(order), *cuts], positions.schema, keys=())
 
 
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
 
-def _locate(
-    rows: DataFrame, starts: list[tuple], keys: Sequence[str], order: Sequence[str]
-) -> Column:
+def _locate(starts: list[tuple], schema: StructType, keys: Sequence[str]) -> Column:
     """Binary search for the last of the sorted ``starts`` at or before a row, within its key."""
-    table = struct_array(starts, rows.select(*keys, *order).schema)
-    position = F.struct(*keys, *order)
+    table, position = struct_array(starts, schema), F.struct(*schema.names)
     steps = [1 << power for power in reversed(range(len(starts).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step) <= position, found + step).otherwise(found)
+        ahead = found + step
+        return F.when(F.get(table, ahead) <= position, ahead).otherwise(found)
 
     def within_key(found: Column) -> Column:
-        same = F.lit(True)
+        start, same = F.get(table, found), F.lit(True)
         for key in keys:
-            same &= F.get(table, found)[key].eqNullSafe(F.col(key))
+            same &= start[key].eqNullSafe(F.col(key))
         return F.when(same, found)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance, within_key)

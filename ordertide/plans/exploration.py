@@ -17,7 +17,7 @@ from ordertide.operators import distributions
 from ordertide.operators.cleaning import Cleaning, within
 from ordertide.operators.daily import LAG_DAYS, demand_series, drop_warm_up
 from ordertide.operators.encoding import categories, with_codes, with_first_seen_code
-from ordertide.operators.history import with_promotions
+from ordertide.operators.history import History
 from ordertide.operators.inspection import correlations, missing_values
 from ordertide.operators.joins import lookup
 from ordertide.operators.ordering import sample_exactly, top_rows
@@ -129,8 +129,9 @@ def cleaned_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_demand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the quantities of promoted and other sales by box-plot statistics."""
-    sales = with_promotions(Inputs(spark, data_dir).sales())
-    counts = distributions.value_counts(sales, "order_quantity", ["is_promoted"])
+    sales = Inputs(spark, data_dir).sales()
+    flagged = History.of(sales).with_promotions(sales)
+    counts = distributions.value_counts(flagged, "order_quantity", ["is_promoted"])
     return distributions.box_stats(counts, ["is_promoted"])
 
 

@@ -5,10 +5,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertide.concurrency import concurrently
 from ordertide.operators.cleaning import Cleaning
-from ordertide.operators.features import feature_table, model_input
+from ordertide.operators.features import DemandContext, model_input_from_cleaned
 from ordertide.operators.preparation import only_sales, with_region
-from ordertide.operators.sentiment import WordWeightScorer, with_sentiment
+from ordertide.operators.sentiment import WordWeightScorer, attach_scores, name_scores
 from ordertide.sources.scratch import materialise
 from ordertide.sources.tables import read_table
 
@@ -49,13 +50,17 @@ class Inputs:
         cleaned, _ = Cleaning.fit(self.order_lines).coded_survivors(self.region_map)
         return cleaned
 
-    def features(self, point_in_time: bool = False) -> DataFrame:
-        return feature_table(materialise(self.cleaned()), point_in_time)
+    def features(self) -> DataFrame:
+        return DemandContext.of(self.cleaned()).feature_table()
 
-    def scored_features(self, point_in_time: bool = False) -> DataFrame:
-        return with_sentiment(materialise(self.features(point_in_time)), self.scorer)
+    def scored_features(self) -> DataFrame:
+        cleaned = self.cleaned()
+        context, scores = concurrently(
+            self.spark, lambda: DemandContext.of(cleaned), lambda: name_scores(cleaned, self.scorer)
+        )
+        return attach_scores(context.feature_table(), scores)
 
     def model_input(self, point_in_time: bool = False, carry: Sequence[str] = ()) -> DataFrame:
         """The stored model input. Point-in-time features are null where there is no past."""
-        lines = self.scored_features(point_in_time)
-        return materialise(model_input(lines, complete_only=not point_in_time, carry=carry))
+        rows = model_input_from_cleaned(self.cleaned(), self.scorer, point_in_time, carry)
+        return materialise(rows)

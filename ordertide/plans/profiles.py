@@ -14,6 +14,7 @@ from ordertide.operators.preparation import fill_region, only_sales, with_region
 from ordertide.operators.profiles import (
     PRODUCTS,
     RETAILERS,
+    TOP_RETAILERS,
     ProfileKind,
     mean_gap,
     partner_counts,
@@ -34,7 +35,6 @@ from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
 
-TOP_RETAILERS = 5
 FIRST_PURCHASE = ("first_ts", "first_line_id")
 
 

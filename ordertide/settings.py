@@ -5,13 +5,15 @@ import math
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.ordertide.broadcastBytes"
+INLINE_ROWS = "spark.ordertide.inlineRows"
 MIN_PIECE_ROWS = "spark.ordertide.minPieceRows"
 MAX_PIECE_ROWS = "spark.ordertide.maxPieceRows"
 FAN_IN = "spark.ordertide.fanIn"
 
 DEFAULTS = {
     BROADCAST_BYTES: 16 * 1024 * 1024,
-    MIN_PIECE_ROWS: 10_000,
+    INLINE_ROWS: 64,
+    MIN_PIECE_ROWS: 6_000,
     MAX_PIECE_ROWS: 2_000_000,
     FAN_IN: 128,
 }

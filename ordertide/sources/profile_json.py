@@ -62,9 +62,11 @@ def parse_profiles(kind: ProfileKind, saved: DataFrame) -> DataFrame:
     typed = parsed.select(
         kind.key, text, *(_typed(F.col("parsed")[f.name], f.dataType).alias(f.name) for f in document)
     )
+    # The parser stops after the first value, so brackets make it look at what follows.
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     rules = {
         "missing": text.isNotNull(),
-        "not_an_object": F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z"),
+        "not_an_object": one_value & text.rlike(r"(?s)^\s*\{.*\}\s*\z"),
         **{f"bad_{f.name}": _is_complete(F.col(f.name), f.dataType) for f in document},
     }
     judged = typed.withColumn("reason", first_violation(rules))

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.operators.ordering import top_rows
 from ordertide.operators.profiles import (
     PRODUCTS,
     RETAILERS,
+    TOP_RETAILERS,
     ProfileKind,
     apply_sales,
     partner_counts,
@@ -112,6 +114,15 @@ def read_profiles(store: Store, kind: ProfileKind) -> DataFrame:
     )
 
 
+def busiest_retailers(store: Store, count: int = TOP_RETAILERS) -> DataFrame:
+    """The stored retailer profiles with the most lines; a tie goes to the one seen first."""
+    partners = store.read(f"{RETAILERS.name}_partners").groupBy(RETAILERS.key)
+    first_seen = partners.agg(F.min("first_seen").alias("first_seen"))
+    retailers = store.read(RETAILERS.name).join(first_seen, RETAILERS.key, "left")
+    order = [F.desc("order_count"), "first_seen", RETAILERS.key]
+    return top_rows(retailers, order, count, "rank_no").drop("first_seen")
+
+
 def store_summary(store: Store) -> DataFrame:
     """The numbers of retailers, products and slow movers in a store of both kinds."""
     return store.read(PRODUCTS.name).agg(

@@ -18,12 +18,17 @@ from ordertide.models.online import fit_online, learn_in_order
 from ordertide.operators.cleaning import CODED_COLUMNS, FENCES, Cleaning, Fence, fence_rules
 from ordertide.operators.daily import add_totals, daily_totals, demand_series, with_daily_columns
 from ordertide.operators.encoding import CODES, with_codes
-from ordertide.operators.features import FILL_VALUES, as_model_columns, feature_means, feature_table
-from ordertide.operators.history import region_measures, with_region_average
+from ordertide.operators.features import (
+    FILL_VALUES,
+    as_model_columns,
+    feature_means,
+    model_input_from_cleaned,
+)
+from ordertide.operators.history import region_measures
 from ordertide.operators.ordering import with_row_index
 from ordertide.operators.preparation import prepare
 from ordertide.operators.running import totals_by
-from ordertide.operators.sentiment import Scorer, attach_scores, name_scores, with_sentiment
+from ordertide.operators.sentiment import Scorer, attach_scores, name_scores
 from ordertide.plans.inputs import Inputs
 from ordertide.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LINE, LONG, STRING, TIME, struct
 from ordertide.sources.scratch import materialise
@@ -56,13 +61,15 @@ def bootstrap_forecasts(lines: DataFrame, region_map: DataFrame, scorer: Scorer,
     """Fill a store of ``FORECAST_TABLES`` from raw history: its screen, totals and first model."""
     spark, cleaning = store.spark, Cleaning.fit(lines)
     cleaned, codes = cleaning.coded_survivors(region_map)
-    cleaned = materialise(cleaned)
-    features = materialise(feature_table(cleaned, point_in_time=True))
-    rows = materialise(as_model_columns(with_sentiment(with_row_index(features), scorer)))
+    rows, state = concurrently(
+        spark,
+        lambda: materialise(model_input_from_cleaned(cleaned, scorer, point_in_time=True)),
+        lambda: history.starting_state(lines, cleaned),
+    )
     fills = feature_means(rows)
     store.replace(
         {
-            **history.starting_state(lines, cleaned),
+            **state,
             **_market_totals(cleaned, "order_ts"),
             "fences": small_table(spark, cleaning.fences, FENCES),
             "codes": codes,
@@ -78,9 +85,9 @@ def live_features(store: Store, sales: DataFrame, scorer: Scorer) -> DataFrame:
     regions = store.read("region_totals", only=sales)
 
     def with_history() -> DataFrame:
-        lines = with_row_index(sales, ARRIVAL_ORDER)
-        lines = with_region_average(lines, point_in_time=True, order=ARRIVAL_ORDER, opening=regions)
-        return materialise(history.with_known_history(store, lines))
+        past = history.arrival_history(sales)
+        lines = past.with_region_average(history.with_known_history(store, sales, past), regions)
+        return with_row_index(lines, ARRIVAL_ORDER, past.sample)
 
     lines, series, scores, fills = concurrently(
         store.spark,
