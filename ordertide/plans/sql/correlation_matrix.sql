@@ -10,6 +10,10 @@ WITH variables AS (
     JOIN category_codes ON column_name = 'order_day' AND category IS NOT DISTINCT FROM order_day
 ), finite AS (
     SELECT line_id, name, if(isfinite(raw), raw, NULL) AS x FROM variables
+    UNION ALL
+    SELECT 0, unnest(
+        ['order_quantity', 'price_per_unit', 'order_value_ghs', 'order_month', 'order_day']
+    ), NULL
 )
 SELECT
     a.name AS column_a, b.name AS column_b, regr_count(a.x, b.x)::BIGINT AS n_pairs,

@@ -12,6 +12,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     # A fixed separator stops the parser from rewriting line breaks inside quoted text.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

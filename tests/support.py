@@ -1,8 +1,9 @@
 """Builders for small tables, and comparisons of results."""
 
+import io
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -104,6 +105,12 @@ def stated_rows(data_dir: str, name: str) -> list[dict]:
     return sql_table(data_dir, stated_sql(name)).to_pylist()
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
