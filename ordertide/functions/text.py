@@ -32,6 +32,10 @@ def parse_time(text: Column) -> Column:
     return month_first.otherwise(parse_iso_time(text))
 
 
+def without_suffix(text: Column, suffix: str) -> Column:
+    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+
+
 def strip_space(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
     return F.regexp_replace(text, _OUTER_SPACE, "")

@@ -30,15 +30,22 @@ def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def fill_calendar(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each series' missing days with demand 0. Every day emits the idle days that follow it."""
-    day = F.col("order_date")
-    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
-    spans = totals.withColumn("idle_days", F.zeroifnull(F.datediff(next_day, day) - 1))
-    days = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days")))
-    return days.select(
+    """Add each series' missing days with demand 0, and its running ``demand_to_date``.
+
+    Every day with a sale emits the idle days that follow it, so no calendar has to be joined.
+    """
+    day, series = F.col("order_date"), Window.partitionBy(*keys).orderBy("order_date")
+    spans = totals.withColumns(
+        {
+            "idle_days": F.zeroifnull(F.datediff(F.lead(day).over(series), day) - 1),
+            "demand_to_date": F.sum("daily_demand").over(series),
+        }
+    )
+    return spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days"))).select(
         *keys,
         F.date_add(day, "offset").alias("order_date"),
         F.when(F.col("offset") == 0, F.col("daily_demand")).otherwise(0).alias("daily_demand"),
+        "demand_to_date",
     )
 
 
@@ -52,16 +59,33 @@ def demand_series(
 ) -> DataFrame:
     """Fill the calendar of ``daily_totals`` and add lags, rolling means and rolling deviations.
 
-    Rolling frames end on the current day, or with ``point_in_time`` on the day before it.
+    Rolling frames end on the current day, or with ``point_in_time`` on the day before it. They
+    are built from lags, because Spark aggregates a sliding frame afresh for every row.
     """
     series = Window.partitionBy(*keys).orderBy("order_date")
-    demand, end = F.col("daily_demand"), -1 if point_in_time else 0
-    columns = {f"lag_{days}": F.lag(demand, days).over(series) for days in lag_days}
-    for name, statistic, lengths in (("avg", F.avg, mean_days), ("std", F.stddev, spread_days)):
-        for days in lengths:
-            frame = series.rowsBetween(end - days + 1, end)
-            columns[f"rolling_{days}_{name}"] = statistic(demand).over(frame)
-    return fill_calendar(totals, keys).withColumns(columns)
+    skipped = 1 if point_in_time else 0
+
+    def ago(days: int) -> Column:
+        return F.lag("daily_demand", days).over(series)
+
+    def frame_size(days: int) -> Column:
+        return F.least(F.row_number().over(series) - skipped, F.lit(days))
+
+    def mean(days: int) -> Column:
+        end, start = (F.lag("demand_to_date", skipped + back, 0).over(series) for back in (0, days))
+        return F.try_divide(end - start, frame_size(days))
+
+    def deviation(days: int) -> Column:
+        # Measuring from the frame's last day avoids cancellation, and equal days give exactly 0.
+        last, *others = (ago(skipped + back) for back in range(days))
+        offsets, size = [F.zeroifnull(day - last).cast("double") for day in others], frame_size(days)
+        squares = sum(offset * offset for offset in offsets) - sum(offsets) ** 2 / size
+        return F.when(size > 1, F.sqrt(squares / (size - 1)))
+
+    columns = {f"lag_{days}": ago(days) for days in lag_days}
+    columns |= {f"rolling_{days}_avg": mean(days) for days in mean_days}
+    columns |= {f"rolling_{days}_std": deviation(days) for days in spread_days}
+    return fill_calendar(totals, keys).withColumns(columns).drop("demand_to_date")
 
 
 def with_daily_columns(lines: DataFrame, series: DataFrame, time: str = "order_ts") -> DataFrame:

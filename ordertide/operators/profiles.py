@@ -153,7 +153,7 @@ def _segments(sales: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     pieces = SkewSample.of(sales, [key, *order]).pieces([key], order)
     groups = [key, "segment"] if pieces else [key]
     if pieces:
-        sales = sales.withColumn("segment", F.zeroifnull(pieces.number))
+        sales = pieces.assign(sales, "segment").fillna({"segment": 0})
     latest_first = Window.partitionBy(*groups).orderBy(*map(F.desc, order))
     time, previous = F.col("order_ts"), F.col("previous_ts")
     so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -75,7 +75,7 @@ def with_running(
         opening = opening.select(*keys, *prior, F.lit(True).alias(_OPENING))
         rows = rows.unionByName(opening, allowMissingColumns=True)
     if pieces:
-        rows = rows.withColumn(_PIECE, pieces.number)
+        rows = pieces.assign(rows, _PIECE)
 
     window = Window.partitionBy(*keys, *([_PIECE] if pieces else [])).orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -25,14 +25,34 @@ SAMPLES_PER_PIECE = 32
 class Pieces:
     """Consecutive runs of the heavy keys' rows.
 
-    ``number`` rises with a key's order, and is null for a key that is left whole. ``by_key`` holds
+    ``starts`` holds the key and order values at which each piece begins, sorted, and ``by_key``
     each heavy key's piece numbers. ``may_be_heavy`` is a cheap filter on the key columns alone.
     """
 
-    number: Column
+    keys: Sequence[str]
+    schema: StructType
+    starts: list[tuple]
     by_key: list[range]
     may_be_heavy: Column
 
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's piece number, which is null for a key that is left whole.
+
+        It is a binary search with one projection per step, so that it stays in generated code.
+        """
+        rows = rows.withColumns(
+            {
+                "_starts": struct_array(self.starts, self.schema),
+                "_position": F.struct(*self.schema.names),
+                name: F.when(self.may_be_heavy, 0),
+            }
+        )
+        for power in reversed(range((len(self.starts) - 1).bit_length())):
+            ahead = f"{name} + {1 << power}"
+            rows = rows.withColumn(name, F.expr(f"IF(get(_starts, {ahead}) <= _position, {ahead}, {name})"))
+        same_key = " AND ".join(["TRUE", *(f"get(_starts, {name}).{k} <=> {k}" for k in self.keys)])
+        return rows.withColumn(name, F.expr(f"IF({same_key}, {name}, NULL)")).drop("_starts", "_position")
+
 
 @dataclass(frozen=True)
 class SkewSample:
@@ -85,15 +105,15 @@ class SkewSample:
             listed = F.col(name).isin(sorted({value for value in values if value is not None}))
             may_be_heavy &= (listed | F.isnull(name)) if None in values else listed
         schema = StructType([self.schema[name] for name in columns])
-        return Pieces(F.when(may_be_heavy, _locate(starts, schema, keys)), by_key, may_be_heavy)
+        return Pieces(keys, schema, starts, by_key, may_be_heavy)
 
     def _values(self, columns: Sequence[str]) -> list[tuple]:
         places = [self.schema.names.index(name) for name in columns]
         return [tuple(row[place] for place in places) for row in map(tuple, self.rows)]
 
 
-def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> Column:
-    """Number rows from 0 to ``count - 1`` in consecutive runs of about equal size.
+def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
+    """Cut rows into ``count`` consecutive runs of about equal size.
 
     The cuts come from hashes of the rows, so the same rows are always cut at the same places.
     """
@@ -102,26 +122,10 @@ def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> Column:
     drawn = positions.where(F.xxhash64(*order) % stride == 0).distinct()
     sample = sorted(drawn.collect(), key=_nulls_first)
     cuts = [sample[len(sample) * part // count] for part in range(1, count)] if sample else []
-    return _locate([(None,) * len(order), *cuts], positions.schema, keys=())
+    starts = [(None,) * len(order), *cuts]
+    numbered = Pieces((), positions.schema, starts, [], F.lit(True)).assign(rows, "_run")
+    return [numbered.where(F.col("_run") == run).drop("_run") for run in range(count)]
 
 
 def _nulls_first(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
-
-
-def _locate(starts: list[tuple], schema: StructType, keys: Sequence[str]) -> Column:
-    """Binary search for the last of the sorted ``starts`` at or before a row, within its key."""
-    table, position = struct_array(starts, schema), F.struct(*schema.names)
-    steps = [1 << power for power in reversed(range(len(starts).bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        ahead = found + step
-        return F.when(F.get(table, ahead) <= position, ahead).otherwise(found)
-
-    def within_key(found: Column) -> Column:
-        start, same = F.get(table, found), F.lit(True)
-        for key in keys:
-            same &= start[key].eqNullSafe(F.col(key))
-        return F.when(same, found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance, within_key)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.concurrency import concurrently
@@ -175,22 +175,28 @@ def profile_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every feed line the saved profiles of its retailer and product, where there are any."""
     inputs = Inputs(spark, data_dir)
-    retailers = profile_json.usable(_parse_saved(RETAILERS, inputs)).select(
-        "retailer_id",
-        F.lit(True).alias("retailer_found"),
-        "order_count",
-        "avg_quantity",
-        mean_gap("reorder_pattern").alias("avg_reorder_gap"),
-    )
-    products = profile_json.usable(_parse_saved(PRODUCTS, inputs)).select(
-        "product_code",
-        F.lit(True).alias("product_found"),
-        "total_orders",
-        F.size("unique_buyers").cast("bigint").alias("buyer_count"),
-        "is_slow_mover",
-    )
+
+    def stored_values(kind: ProfileKind, **values: Column) -> DataFrame:
+        # A filter would be pushed below the parser and repeat it for every field that it checks.
+        known = [F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()]
+        return materialise(_parse_saved(kind, inputs).select(kind.key, *known))
+
     retailers, products = concurrently(
-        spark, partial(materialise, retailers), partial(materialise, products)
+        spark,
+        lambda: stored_values(
+            RETAILERS,
+            retailer_found=F.lit(True),
+            order_count=F.col("order_count"),
+            avg_quantity=F.col("avg_quantity"),
+            avg_reorder_gap=mean_gap("reorder_pattern"),
+        ),
+        lambda: stored_values(
+            PRODUCTS,
+            product_found=F.lit(True),
+            total_orders=F.col("total_orders"),
+            buyer_count=F.size("unique_buyers").cast("bigint"),
+            is_slow_mover=F.col("is_slow_mover"),
+        ),
     )
     lines = inputs.table("order_feed").select("line_id", "retailer_id", "product_code").distinct()
     lines = lookup(lookup(lines, retailers, ["retailer_id"]), products, ["product_code"])

@@ -1,6 +1,6 @@
 SELECT
     min(line_id) AS line_id, order_id, product_code, product_name, order_quantity, order_ts,
-    nullif(price_per_unit, 'NaN'::DOUBLE) AS price_per_unit, retailer_id, country,
+    if(isnan(price_per_unit), NULL, price_per_unit) AS price_per_unit, retailer_id, country,
     count(*) AS copies
 FROM order_lines
 GROUP BY ALL

@@ -1,8 +1,8 @@
 WITH history AS (
-    SELECT * REPLACE (nullif(price_per_unit, 'NaN'::DOUBLE) AS price_per_unit) FROM order_lines
+    SELECT * REPLACE (if(isnan(price_per_unit), NULL, price_per_unit) AS price_per_unit) FROM order_lines
 ), feed AS (
     SELECT DISTINCT * EXCLUDE (received_at)
-        REPLACE (nullif(price_per_unit, 'NaN'::DOUBLE) AS price_per_unit)
+        REPLACE (if(isnan(price_per_unit), NULL, price_per_unit) AS price_per_unit)
     FROM order_feed
 ), changed AS (
     SELECT * FROM feed EXCEPT SELECT * FROM history

@@ -74,12 +74,11 @@ def replay(
     A delivery is complete before the query sees it, so no batch ever overtakes another. A replay
     that was stopped goes on with the first delivery that had not been taken in.
     """
-    spark, delivery = recorded.sparkSession, equal_ranges(recorded, order, deliveries)
-    name = fingerprint(recorded.select(*order))
-    for number in range(deliveries):
+    spark, name = recorded.sparkSession, fingerprint(recorded.select(*order))
+    for number, delivery in enumerate(equal_ranges(recorded, order, deliveries)):
         landed, taken_in = (f"{landing_dir}/_{step}-{name}-{number}" for step in ("landed", "read"))
         if not exists(spark, landed):
-            land(recorded.where(delivery == number), f"{landing_dir}/{name}-{number}")
+            land(delivery, f"{landing_dir}/{name}-{number}")
             write_marker(spark, landed)
         if not exists(spark, taken_in):
             start().awaitTermination()

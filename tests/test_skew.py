@@ -59,18 +59,20 @@ def test_running_measures_carry_on_from_opening_totals(skewed):
 
 def test_no_piece_is_much_larger_than_a_fair_share(spark, skewed):
     pieces = SkewSample.of(skewed, skewed.columns).pieces(["key"], ORDER)
-    largest = skewed.groupBy("key", pieces.number).count().agg(F.max("count")).first()[0]
+    sizes = pieces.assign(skewed, "piece").groupBy("key", "piece").count()
+    largest = sizes.agg(F.max("count")).first()[0]
     assert len(pieces.by_key) == 2
     assert largest <= ROWS / spark.sparkContext.defaultParallelism
 
 
 def test_equal_ranges_follow_the_order_however_rows_are_stored(skewed):
-    def numbers(rows):
-        return [row[0] for row in rows.orderBy(*ORDER).select(equal_ranges(rows, ORDER, 3)).collect()]
+    def runs(rows):
+        return [sorted(run.select(*ORDER).collect()) for run in equal_ranges(rows, ORDER, 3)]
 
-    found = numbers(skewed)
-    assert found == sorted(found) == numbers(skewed.repartition(5))
-    assert all(abs(found.count(number) - ROWS / 3) < ROWS / 10 for number in range(3))
+    found = runs(skewed)
+    assert found == runs(skewed.repartition(5))
+    assert sum(found, []) == sorted(skewed.select(*ORDER).collect())
+    assert all(abs(len(run) - ROWS / 3) < ROWS / 10 for run in found)
 
 
 def test_a_dimension_is_broadcast_only_when_it_is_small(spark, skewed):
