@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertide.catalog import jobs
+from ordertide.models.pretrained import PretrainedScorer
+from ordertide.operators.preparation import default_region_map
+from ordertide.operators.sentiment import WordWeightScorer
 from ordertide.plans.stages import run_stages
+from ordertide.schemas import INPUT_TABLES
 from ordertide.session import build_session
-from ordertide.sources.tables import Outputs, read_table
+from ordertide.sources.tables import Outputs, read_checked
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,8 +40,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run_stages(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    lookups = [read_table(spark, arguments.data, name) for name in ("region_map", "sentiment_terms")]
-    return run_stages(spark, arguments.exports, arguments.output, *lookups)
+    if arguments.region_map:
+        region_map = read_checked(spark, arguments.region_map, INPUT_TABLES["region_map"])
+    else:
+        region_map = default_region_map(spark)
+    if arguments.network:
+        scorer = PretrainedScorer(arguments.network)
+    else:
+        scorer = WordWeightScorer(read_checked(spark, arguments.terms, INPUT_TABLES["sentiment_terms"]))
+    return run_stages(spark, arguments.exports, arguments.output, region_map, scorer)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,14 +58,18 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")
+    run.add_argument("--data", required=True, help="folder of the Parquet input tables")
     run.add_argument("--output", help="folder for the result, reports and models")
 
     stages = commands.add_parser("stages", help="go from a folder of CSV exports to model results")
     stages.add_argument("exports", help="folder of CSV exports")
     stages.add_argument("output", help="folder for the stage tables; a stopped run resumes there")
+    stages.add_argument("--region-map", help="Parquet table of regions; by default those of Ghana")
+    scorers = stages.add_mutually_exclusive_group(required=True)
+    scorers.add_argument("--terms", help="Parquet table of word weights, to score names offline")
+    scorers.add_argument("--network", help="folder of a pretrained sentiment network in ONNX form")
 
     for command in (run, stages):
-        command.add_argument("--data", required=True, help="folder of the Parquet input tables")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
         command.add_argument("--rows", type=int, default=20, help="rows of the result to show")

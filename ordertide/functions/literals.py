@@ -25,6 +25,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType
     return spark.range(1, numPartitions=1).select(F.inline(struct_array(rows, schema)))
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, and so drops from unions and joins."""
+    return small_table(spark, [], schema).limit(0)
+
+
 def _as_json(value: Any, kind: T.DataType) -> Any:
     if value is None:
         return None

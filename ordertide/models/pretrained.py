@@ -43,6 +43,9 @@ class PretrainedScorer:
         spread = names.repartition(spark.sparkContext.defaultParallelism)
         return spread.withColumn("sentiment_score", score(scored_text()))
 
+    def identity(self) -> str:
+        return repr(self)
+
     def _load(self, uri: str) -> Callable[[np.ndarray], np.ndarray]:
         """Build the scoring function, once per Python worker."""
         import onnxruntime

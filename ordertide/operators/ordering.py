@@ -1,19 +1,25 @@
 """Row positions, splits by time, top-k lists and samples."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.functions.literals import struct_array
 from ordertide.operators.running import line_count, with_running
 from ordertide.operators.skew import SkewSample
-from ordertide.schemas import TIME_ORDER
+from ordertide.schemas import LONG, TIME, TIME_ORDER, struct
 
 # The share of all rows at which each split ends; the rest is the test split.
 TWO_WAY = {"train": 0.8}
 THREE_WAY = {"train": 0.7, "validation": 0.85}
 
+_POSITION = struct(order_ts=TIME, line_id=LONG)
+
 
 def with_row_index(
     rows: DataFrame, order: Sequence[str] = TIME_ORDER, sample: SkewSample | None = None
@@ -23,21 +29,47 @@ def with_row_index(
     return with_running(rows, [], order, prior, overall, sample=sample)
 
 
-def split_name(scheme: Mapping[str, float]) -> Column:
-    """The split of an indexed row. Cuts are rounded down, and a day may straddle one."""
-    inside = [
-        F.when(F.col("row_index") < F.floor(F.col("row_total") * end), name)
-        for name, end in scheme.items()
-    ]
-    return F.coalesce(*inside, F.lit("test"))
-
-
 def split_by_time(
     rows: DataFrame, scheme: Mapping[str, float], sample: SkewSample | None = None
 ) -> DataFrame:
-    """Add ``row_index`` and ``split``, so that models are tested on the latest orders."""
+    """Add ``row_index`` and ``split``. Cuts are rounded down, and a day may straddle one."""
+    index, total = F.col("row_index"), F.col("row_total")
+    inside = [F.when(index < F.floor(total * end), name) for name, end in scheme.items()]
     indexed = with_row_index(rows, TIME_ORDER, sample)
-    return indexed.withColumn("split", split_name(scheme)).drop("row_total")
+    return indexed.withColumn("split", F.coalesce(*inside, F.lit("test"))).drop("row_total")
+
+
+@dataclass(frozen=True)
+class TimeCuts:
+    """Where splits by time end, for naming a row's split without shuffling the rows to number them."""
+
+    first_line_after: Mapping[float, tuple]
+
+    @classmethod
+    def find(cls, rows: DataFrame, *schemes: Mapping[str, float]) -> "TimeCuts":
+        """Count the rows of consecutive pieces, and sort only the pieces in which a cut falls."""
+        rows = rows.select(*TIME_ORDER)
+        pieces = SkewSample.of(rows, TIME_ORDER).pieces([], TIME_ORDER)
+        rows = pieces.assign(rows, "piece") if pieces else rows.withColumn("piece", F.lit(0))
+        sizes = sorted(rows.groupBy("piece").count().collect())
+        if not sizes:
+            return cls({})
+        *starts, total = accumulate((size for _, size in sizes), initial=0)
+        wanted = {}
+        for share in (share for scheme in schemes for share in scheme.values()):
+            rank = math.floor(total * share)
+            index = bisect_right(starts, rank) - 1
+            wanted[share] = (sizes[index].piece, rank - starts[index] + 1)
+        numbers, places = zip(*wanted.values())
+        place = F.row_number().over(Window.partitionBy("piece").orderBy(*TIME_ORDER))
+        ranked = rows.where(F.col("piece").isin(*numbers)).withColumn("place", place)
+        found = {row[-2:]: row[:-2] for row in ranked.where(F.col("place").isin(*places)).collect()}
+        return cls({share: found[spot] for share, spot in wanted.items()})
+
+    def split_name(self, scheme: Mapping[str, float]) -> Column:
+        cuts = struct_array(map(self.first_line_after.get, scheme.values()), _POSITION)
+        inside = [F.when(F.struct(*TIME_ORDER) < cuts[index], name) for index, name in enumerate(scheme)]
+        return F.coalesce(*inside, F.lit("test"))
 
 
 def in_split(rows: DataFrame, split: str) -> DataFrame:
@@ -46,15 +78,14 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 def split_summary(rows: DataFrame, keys: Sequence[str] = ("split",)) -> DataFrame:
     """Rows, quantity, and the first and last line of each split."""
-    first_and_last = [
-        pick(value, "row_index").alias(f"{end}_{name}")
-        for name, value in (("date", F.to_date("order_ts")), ("line_id", F.col("line_id")))
-        for end, pick in (("first", F.min_by), ("last", F.max_by))
-    ]
+    first, last = F.min(F.struct(*TIME_ORDER)), F.max(F.struct(*TIME_ORDER))
     return rows.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.sum("order_quantity").alias("total_quantity"),
-        *first_and_last,
+        first["order_ts"].cast("date").alias("first_date"),
+        last["order_ts"].cast("date").alias("last_date"),
+        first["line_id"].alias("first_line_id"),
+        last["line_id"].alias("last_line_id"),
     )
 
 

@@ -3,17 +3,43 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import calendar_columns
+from ordertide.functions.literals import small_table
 from ordertide.functions.numbers import nan_to_null
 from ordertide.functions.orders import order_value, sale_rules
 from ordertide.operators.joins import translate
+from ordertide.schemas import INPUT_TABLES
 
 UNKNOWN_REGION = "unknown"
 UNKNOWN_NAME = "Unknown"
 
+# The default translation of export countries to the sales regions of Ghana.
+GHANA_REGIONS = {
+    "United Kingdom": "Greater Accra",
+    "USA": "Central Region",
+    "France": "Ashanti Region",
+    "Germany": "Western Region",
+    "Australia": "Northern Region",
+    "EIRE": "Oti Region",
+    "Poland": "Savannah Region",
+    "Belgium": "Upper East Region",
+    "Iceland": "Upper West Region",
+    "Cyprus": "Western North Region",
+    "Israel": "North East Region",
+    "Brazil": "Eastern Region",
+    "Greece": "Volta Region",
+    "Lebanon": "Ahafo Region",
+    "Malta": "Bono Region",
+    "Spain": "Bono East Region",
+}
+
+
+def default_region_map(spark: SparkSession) -> DataFrame:
+    return small_table(spark, GHANA_REGIONS.items(), INPUT_TABLES["region_map"])
+
 
 def only_sales(lines: DataFrame) -> DataFrame:
     """Complete, uncancelled lines with a positive quantity and price. Repeats stay."""

@@ -1,12 +1,14 @@
 """Sentiment of product names. Each distinct name is scored once, however often it is ordered."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.text import strip_space, words
+from ordertide.operators.inspection import fingerprint
 from ordertide.operators.joins import lookup
 from ordertide.sources.scratch import materialise
 
@@ -14,8 +16,13 @@ MISSING_NAME_TEXT = "unknown product"
 # The input length of BERT-style networks. The word scorer shares it, so both read the same text.
 INPUT_LENGTH = 512
 
-# Takes distinct rows that hold ``product_name`` and returns them with ``sentiment_score``.
-Scorer = Callable[[DataFrame], DataFrame]
+
+class Scorer(Protocol):
+    def __call__(self, names: DataFrame) -> DataFrame:
+        """Add ``sentiment_score`` to distinct rows that hold ``product_name``."""
+
+    def identity(self) -> str:
+        """A text that changes when the scores would, so that stored ones are not reused."""
 
 
 def scored_text() -> Column:
@@ -44,6 +51,9 @@ class WordWeightScorer:
         score = F.signum(log_odds) / (1 + F.exp(-F.abs(log_odds)))
         return weighted.groupBy(*names.columns).agg(score.alias("sentiment_score"))
 
+    def identity(self) -> str:
+        return f"{fingerprint(self.terms)} {self.max_words}"
+
 
 def name_counts(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy(*keys, "product_name").agg(F.count("*").alias("line_count"))

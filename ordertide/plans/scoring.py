@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.literals import small_table
+from ordertide.functions.literals import empty_table
 from ordertide.models.linear import LinearModel, with_problem
 from ordertide.models.online import learn_in_order
 from ordertide.operators.joins import lookup
@@ -51,7 +51,7 @@ def score_with_saved_models(
     predictions = reduce(
         DataFrame.unionByName,
         map(predict, batched(usable, MODELS_PER_SCAN)),
-        small_table(spark, [], MODEL_PREDICTIONS),
+        empty_table(spark, MODEL_PREDICTIONS),
     )
     return Outputs(spark, output_dir).write_all(
         saved_model_predictions=predictions,
@@ -73,7 +73,7 @@ def replay_online_updates(
     stored = with_problem(inputs.table("saved_models")).where(F.col("model_name") == model_name)
     found = stored.where(F.isnull("reason")).first()
     if found is None:
-        return outputs.write("update_log", small_table(spark, [], UPDATE_LOG))
+        return outputs.write("update_log", empty_table(spark, UPDATE_LOG))
     model, log = learn_in_order(LinearModel.from_row(found), inputs.model_input())
     successor = replace(model, model_name=next_version(model_name))
     successor.save(spark, outputs.path(f"models/{successor.model_name}"))
@@ -94,7 +94,8 @@ def regression_metrics(
     metrics = materialise(accuracy(entries, ["model_name"]))
     ranked = with_row_index(metrics, ["rmse", "model_name"])
     ranked = ranked.select(*metrics.columns, (F.col("row_index") + 1).cast("int").alias("rmse_rank"))
-    return Outputs(spark, output_dir).write_csv("regression_metrics", ranked)
+    Outputs(spark, output_dir).write_csv("regression_metrics", ranked)
+    return ranked
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from contextlib import closing
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -22,7 +24,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One joined text, because fetching the names one by one costs several JVM calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in joined.splitlines())
+
+
+def replace_table(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
+    """Write a table in place of an earlier one. A folder that holds anything else is refused."""
+    for name in list_names(rows.sparkSession, folder):
+        if not name.startswith(_TABLE_FILES):
+            raise FileExistsError(f"{folder} holds {name}, which is no part of a table; not replacing it")
+    rows.write.save(folder, file_format, mode="overwrite", **options)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

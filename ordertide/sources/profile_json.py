@@ -1,18 +1,16 @@
 """Profiles as nested JSON documents: strict parsing, and snapshots in JSON folders."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertide.functions.literals import empty_table
 from ordertide.functions.numbers import is_finite
 from ordertide.functions.orders import first_violation
 from ordertide.functions.text import parse_iso_time
 from ordertide.operators.profiles import PRODUCTS, RETAILERS, ProfileKind
 from ordertide.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIME, struct
-from ordertide.sources.files import exists
+from ordertide.sources.files import exists, replace_table
 
 _COUNTS = T.MapType(STRING, LONG)
 _VARIANT = T.VariantType()
@@ -82,14 +80,15 @@ def unusable(kind: ProfileKind, parsed: DataFrame) -> DataFrame:
 
 
 def write_snapshot(documents: DataFrame, folder: str) -> None:
-    documents.write.mode("overwrite").options(**_SNAPSHOT).json(folder)
+    replace_table(documents, folder, "json", **_SNAPSHOT)
 
 
 def read_snapshot(spark: SparkSession, kind: ProfileKind, folder: str) -> DataFrame:
     """The documents of a snapshot; none if there is no snapshot."""
     schema = struct(struct(**{kind.key: STRING}), DOCUMENTS[kind.name])
-    folders = [folder] if exists(spark, folder) else []
-    return spark.read.schema(schema).options(**_SNAPSHOT, mode="FAILFAST").json(folders)
+    if not exists(spark, folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).options(**_SNAPSHOT, mode="FAILFAST").json(folder)
 
 
 def document_values(kind: ProfileKind, documents: DataFrame) -> DataFrame:

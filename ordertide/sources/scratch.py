@@ -51,6 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         file_system, location = hadoop_path(spark, folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.functions.numbers import finite_or_null
+from ordertide.sources.files import replace_table
 
 _DIALECT = {
     "header": True,
@@ -24,7 +25,7 @@ _DIALECT = {
 def write_stage_csv(rows: DataFrame, folder: str) -> None:
     """Write null as an empty field and empty text as ``""``. Non-finite numbers become null."""
     numbers = {name: finite_or_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    rows.withColumns(numbers).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    replace_table(rows.withColumns(numbers), folder, "csv", **_DIALECT)
 
 
 def read_stage_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

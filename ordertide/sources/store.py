@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.concurrency import concurrently
+from ordertide.functions.literals import empty_table
 from ordertide.operators.joins import matching, not_matching
 from ordertide.schemas import LONG, require_schema, struct
 from ordertide.sources.files import list_names, write_marker
@@ -72,6 +73,8 @@ class Store:
                 current.clear()
             current.add(commit)
         written = sorted(current.intersection(list_names(self.spark, f"{self.folder}/{name}")))
+        if not written:
+            return empty_table(self.spark, table.schema)
 
         def scan(folders: list[str]) -> DataFrame:
             reader = self.spark.read.schema(struct(table.schema, **{_VERSION: LONG}))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertide.concurrency import concurrently
-from ordertide.functions.literals import small_table
+from ordertide.functions.literals import empty_table
 from ordertide.schemas import INPUT_TABLES, require_schema
-from ordertide.sources.files import exists
+from ordertide.sources.files import exists, replace_table
 from ordertide.sources.scratch import new_folder
 from ordertide.sources.stage_csv import read_stage_csv, write_stage_csv
 
@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     """Read the file or folder ``<data_dir>/<name>.parquet``. A missing optional table is empty."""
     path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
     if optional and not exists(spark, path):
-        return small_table(spark, [], schema)
+        return empty_table(spark, schema)
     return read_checked(spark, path, schema)
 
 
@@ -42,7 +42,7 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        replace_table(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -32,6 +32,7 @@ from ordertide.streaming.runner import Changes, replay, replay_table, start_quer
 EXPORT_TABLES = {
     "prepared": Table(struct(struct(file_id=LONG), PREPARED)),
     "quarantine": Table(exports.REJECTED_RECORD),
+    "quarantined_files": Table(exports.REJECTED_FILE),
     "loaded_files": Table(struct(file_id=LONG, file_name=STRING, digest=STRING, record_count=LONG)),
 }
 CLEAN_TABLES = {
@@ -59,6 +60,7 @@ def start_export_ingest(
         return {
             "prepared": prepare(judged.accepted(), region_map),
             "quarantine": judged.rejected(),
+            "quarantined_files": judged.rejected_files(),
             "loaded_files": fresh,
         }
 

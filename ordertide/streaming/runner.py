@@ -10,7 +10,7 @@ from ordertide.operators.inspection import fingerprint
 from ordertide.operators.preparation import only_sales
 from ordertide.operators.skew import equal_ranges
 from ordertide.schemas import ARRIVAL_ORDER
-from ordertide.sources.files import exists, write_marker
+from ordertide.sources.files import exists, replace_table, write_marker
 from ordertide.sources.scratch import materialise, scratch_scope
 from ordertide.sources.store import Store
 
@@ -94,13 +94,7 @@ def replay_table(
     """Replay a table as Parquet files, read as a stream with the table's declared schema."""
     landing_dir = f"{store.folder}/landing"
     reader = store.spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
-    replay(
-        recorded,
-        order,
-        landing_dir,
-        land=lambda rows, folder: rows.write.mode("overwrite").parquet(folder),
-        start=lambda: start(reader.parquet(landing_dir)),
-    )
+    replay(recorded, order, landing_dir, replace_table, lambda: start(reader.parquet(landing_dir)))
 
 
 @contextmanager

@@ -83,6 +83,11 @@ def test_ingest_keeps_the_records_that_a_plain_parser_accepts(spark, data_dir, t
     assert len({row["line_id"] for row in stored}) == len(expected)
     assert [row["product_name"] for row in stored] == [row["product_name"] for row in expected]
 
+    turned_away = spark.read.parquet(f"{tmp_path}/quarantined_files")
+    files = table_rows(data_dir, "export_files")
+    other_headers = [file["file_id"] for file in files if "bad_header" in dict(judge(file))]
+    assert column(turned_away, "file_id", by="file_id") == sorted(other_headers)
+
     ingest_order_exports(spark, data_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/prepared"), stored)
 

@@ -27,7 +27,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
         ("product_history_features", 2),
     ],
 )
-def test_line_features_take_no_join_and_split_heavy_keys(spark, awkward_dir, large_scale_paths, name, shuffles):
+def test_features_split_heavy_keys_without_joins(spark, awkward_dir, large_scale_paths, name, shuffles):
     plan = plan_of(JOBS[name](spark, awkward_dir))
     partitionings = re.findall(r"Arguments: (hashpartitioning.*|SinglePartition)", plan)
     assert len(partitionings) == shuffles
@@ -40,7 +40,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
-@pytest.mark.parametrize("name", ["enrich_with_sentiment", "forecast_error_by_product", "stream_daily_demand"])
+@pytest.mark.parametrize(
+    "name", ["enrich_with_sentiment", "forecast_error_by_product", "stream_daily_demand"]
+)
 def test_jobs_work_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, large_scale_paths, name):
     with configured(spark, NO_BROADCAST):
         assert_same_rows(JOBS[name](spark, awkward_dir), stated_rows(awkward_dir, name))

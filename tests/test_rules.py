@@ -10,7 +10,7 @@ from ordertide.operators.daily import daily_totals, demand_series
 from ordertide.operators.features import DemandContext, model_input
 from ordertide.operators.history import History
 from ordertide.operators.metrics import accuracy
-from ordertide.operators.ordering import THREE_WAY, split_by_time
+from ordertide.operators.ordering import THREE_WAY, TimeCuts, split_by_time
 from ordertide.operators.profiles import PRODUCTS, RETAILERS, apply_sales
 from ordertide.operators.scaling import Ranges
 from ordertide.operators.sentiment import WordWeightScorer, with_sentiment
@@ -96,8 +96,11 @@ def test_idle_days_count_in_rolling_statistics(spark):
 
 
 def test_split_cuts_are_taken_in_double_arithmetic(spark):
-    split = split_by_time(frame(spark, [line(number) for number in range(90)]), THREE_WAY)
-    assert column(split, "split") == ["train"] * 62 + ["validation"] * 14 + ["test"] * 14
+    lines = frame(spark, [line(number) for number in range(90)])
+    expected = ["train"] * 62 + ["validation"] * 14 + ["test"] * 14
+    assert column(split_by_time(lines, THREE_WAY), "split") == expected
+    named = lines.withColumn("split", TimeCuts.find(lines, THREE_WAY).split_name(THREE_WAY))
+    assert column(named, "split") == expected
 
 
 def test_scaling_is_not_clipped_and_a_zero_range_divides_by_one(spark):

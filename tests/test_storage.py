@@ -84,6 +84,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "cleaned" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Outputs(spark, str(tmp_path)).write("cleaned", spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_reading_names_every_missing_or_mistyped_column(spark):
     outputs, lines = Outputs(spark), frame(spark, [line(1)])
     outputs.write("lines", lines.drop("country").withColumn("line_id", lines.line_id.cast("string")))

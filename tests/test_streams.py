@@ -34,9 +34,10 @@ def open_stream(name, inputs, folder):
         store = Store(spark, folder, profile_tables(kind))
         start = partial(profiles.start_profiles, kind=kind, store=store, **regions)
         return start, partial(read_profiles, store, kind)
+    clean, daily = partial(orders.start_cleaning, **regions), partial(monitors.start_daily_demand, **regions)
     start, tables, result = {
-        "stream_clean_orders": (partial(orders.start_cleaning, **regions), orders.CLEAN_TABLES, "clean"),
-        "stream_daily_demand": (partial(monitors.start_daily_demand, **regions), monitors.DAILY_TABLES, "days"),
+        "stream_clean_orders": (clean, orders.CLEAN_TABLES, "clean"),
+        "stream_daily_demand": (daily, monitors.DAILY_TABLES, "days"),
         "stream_slow_mover_changes": (profiles.start_slow_mover_alerts, profiles.ALERT_TABLES, "alerts"),
         "stream_history_features": (history.start_history_features, history.FEATURE_TABLES, "features"),
     }[name]
