@@ -20,6 +20,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def in_lowest_share(draw: Column, share: float) -> Column:
+    """Whether a 64-bit hash lies in the lowest ``share`` of its range."""
+    return draw < int(share * 2**64) - 2**63 if share < 1 else F.lit(True)
+
+
 def bin_number(value: Column, low: float | None, high: float | None, bins: int) -> Column:
     """Which of ``bins`` equal bins, counted from 0, holds a value. The last includes ``high``."""
     if low == high:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.literals import struct_array
+from ordertide.functions.numbers import in_lowest_share
 from ordertide.operators.running import line_count, with_running
 from ordertide.operators.skew import SkewSample
 from ordertide.schemas import LONG, TIME, TIME_ORDER, struct
@@ -118,7 +119,7 @@ def sample_exactly(rows: DataFrame, size: int, seed: int, key: str = "line_id")
     draw = F.xxhash64(F.lit(seed), key)
     share = (size + 6 * math.sqrt(size) + 6) / max(1, rows.count())
     while share < 1:
-        candidates = rows.where(draw < int(share * 2**64) - 2**63)
+        candidates = rows.where(in_lowest_share(draw, share))
         if candidates.count() >= size:
             return candidates.orderBy(draw, key).limit(size)
         share *= 2

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.functions.literals import struct_array
+from ordertide.functions.numbers import in_lowest_share
 from ordertide.settings import MAX_PIECE_ROWS, MIN_PIECE_ROWS, setting
 
 # Together these bound a sample at about half a million narrow rows, whatever the table's size.
@@ -118,8 +119,8 @@ def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> list[Data
     The cuts come from hashes of the rows, so the same rows are always cut at the same places.
     """
     positions = rows.select(*order)
-    stride = max(1, positions.count() // (4 * SAMPLES_PER_PIECE * count))
-    drawn = positions.where(F.xxhash64(*order) % stride == 0).distinct()
+    share = 4 * SAMPLES_PER_PIECE * count / max(1, positions.count())
+    drawn = positions.where(in_lowest_share(F.xxhash64(*order), share)).distinct()
     sample = sorted(drawn.collect(), key=_nulls_first)
     cuts = [sample[len(sample) * part // count] for part in range(1, count)] if sample else []
     starts = [(None,) * len(order), *cuts]

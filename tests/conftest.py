@@ -1,12 +1,21 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ordertide.catalog import jobs
 from ordertide.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import LARGE_SCALE_PATHS, configured, write_tables
+from tests.support import LARGE_SCALE_PATHS, QUICK, configured, rows_of, write_tables
+
+
+class Run(NamedTuple):
+    rows: list[dict]
+    output_dir: str
 
 
 def pytest_addoption(parser):
@@ -55,3 +64,33 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("large_scale_paths")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Start the jobs of a module's selected tests side by side; small jobs mostly wait."""
+    catalog = jobs()
+
+    def run_job(name: str, data_dir: str, settings: dict[str, str], output_dir: str) -> Run:
+        job, session = catalog[name], spark.newSession()
+        offered = {"output_dir": output_dir, "recipe": QUICK}
+        taken = {key: value for key, value in offered.items() if key in inspect.signature(job).parameters}
+        with configured(session, settings):
+            return Run(rows_of(job(session, data_dir, **taken)), output_dir)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.module is request.module and (mark := item.get_closest_marker("job")):
+                tables = item.callspec.params["data_dir"]
+                folder, output = request.getfixturevalue(f"{tables}_dir"), tmp_path_factory.mktemp("out")
+                settings = LARGE_SCALE_PATHS if tables == "awkward" else {}
+                started[item.nodeid] = pool.submit(run_job, *mark.args, folder, settings, str(output))
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, data_dir, started_runs) -> Run:
+    """The result and the output folder of the job that the test's ``job`` mark names."""
+    return started_runs[request.node.nodeid].result()

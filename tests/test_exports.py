@@ -4,9 +4,11 @@ import re
 from collections import Counter
 from datetime import datetime
 
+from ordertide.operators.preparation import default_region_map
 from ordertide.plans.ingestion import export_validation_report, ingest_folder, ingest_order_exports
-from ordertide.sources.tables import Outputs, read_table
-from ordertide.streaming.orders import stream_export_ingest
+from ordertide.sources.store import Store
+from ordertide.sources.tables import Outputs
+from ordertide.streaming.orders import EXPORT_TABLES, start_export_ingest, stream_export_ingest
 from tests.awkward import HEADER
 from tests.support import assert_same_rows, column, rows_of, table_rows
 
@@ -114,13 +116,34 @@ def test_stream_skips_resent_files(spark, data_dir):
     assert_same_rows(stream_export_ingest(spark, data_dir), expected)
 
 
-def test_any_folder_of_csv_files_can_be_ingested(spark, awkward_dir, tmp_path):
-    for name, order in (("north desk/2024 é.csv", "1"), ("south/2024 é.csv", "2")):
-        path = tmp_path / "in" / name
-        path.parent.mkdir(parents=True)
-        path.write_text(f"{HEADER}\n{order},A,MUG,6,12/31/2010 8:26,2.5,501,Norvessa\n")
-    region_map = read_table(spark, awkward_dir, "region_map")
-    prepared = ingest_folder(f"{tmp_path}/in", region_map, Outputs(spark, f"{tmp_path}/out"))
-    assert column(prepared, "line_id") == [1, 2]
+def drop_export(path, order):
+    path.parent.mkdir(parents=True)
+    path.write_text(f"{HEADER}\n{order},A,MUG,6,12/31/2010 8:26,2.5,501,France\n")
+
+
+def test_any_folder_of_csv_files_can_be_ingested(spark, tmp_path):
+    drop_export(tmp_path / "in/north desk/2024 é.csv", "1")
+    drop_export(tmp_path / "in/south/2024 é.csv", "2")
+    (tmp_path / "in/other line ends.csv").write_text(f"{HEADER}\r" * 5000)
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    prepared = ingest_folder(f"{tmp_path}/in", default_region_map(spark), outputs)
     assert sorted(column(prepared, "order_id")) == ["1", "2"]
+    assert column(prepared, "buyer_region") == ["Ashanti Region"] * 2
+    assert column(prepared, "line_id") == [1, 2]
     assert len(set(column(prepared, "file_id"))) == 2
+    assert spark.read.parquet(outputs.path("quarantined_files")).count() == 1
+
+
+def test_a_running_stream_picks_up_plainly_named_files(spark, tmp_path):
+    drop_export(tmp_path / "in/day 1/100% é.csv", "1")
+    store = Store(spark, f"{tmp_path}/store", EXPORT_TABLES)
+    query = start_export_ingest(f"{tmp_path}/in", default_region_map(spark), store, interval="1 second")
+    try:
+        query.processAllAvailable()
+        drop_export(tmp_path / "later/resent/100% é.csv", "1")
+        drop_export(tmp_path / "later/changed/100% é.csv", "2")
+        (tmp_path / "later").rename(tmp_path / "in/day 2")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert dict(store.read("prepared").select("line_id", "order_id").collect()) == {1: "1", 2: "2"}

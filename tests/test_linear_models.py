@@ -9,9 +9,8 @@ import pytest
 from ordertide.models.least_squares import fit_least_squares
 from ordertide.models.linear import LinearModel, Term
 from ordertide.models.online import learn_in_order
-from ordertide.plans import scoring, training
+from ordertide.plans import scoring
 from ordertide.schemas import MODEL_FEATURES, ORDER_LINES, TARGET
-from ordertide.streaming.adaptive import run_adaptive_learning
 from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, write_tables
 
 FEATURES = list(MODEL_FEATURES)
@@ -55,15 +54,15 @@ def first_fit(rows: pd.DataFrame):
     return intercept, weights, test, x_test
 
 
-def test_linear_model_is_least_squares(spark, data_dir, rows, tmp_path):
+@pytest.mark.job("linear_demand_model")
+def test_linear_model_is_least_squares(spark, run, rows):
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     expected = least_squares(train, test)
-    result = training.linear_demand_model(spark, data_dir, str(tmp_path))
-    assert_same_rows(result, predictions(test, expected), tolerance=1e-7)
+    assert_same_rows(run.rows, predictions(test, expected), tolerance=1e-7)
 
-    saved = LinearModel.load(spark, f"{tmp_path}/models/linear")
+    saved = LinearModel.load(spark, f"{run.output_dir}/models/linear")
     assert [term.feature for term in saved.terms] == FEATURES
-    report = spark.read.csv(f"{tmp_path}/metrics/linear", header=True).first()
+    report = spark.read.csv(f"{run.output_dir}/metrics/linear", header=True).first()
     assert float(report.rmse) == round(np.sqrt(np.mean((expected - test[TARGET]) ** 2)), 4)
 
 
@@ -82,7 +81,8 @@ def test_constant_and_collinear_features_do_not_disturb_the_fit(spark):
     np.testing.assert_allclose(scored.predicted, scored.actual, atol=1e-5)
 
 
-def test_backtest_refits_before_every_month(spark, data_dir, rows):
+@pytest.mark.job("monthly_retraining_backtest")
+def test_backtest_refits_before_every_month(run, rows):
     month = rows.order_ts.dt.to_period("M")
     frozen = rows[month < month.min() + 12]
 
@@ -100,10 +100,11 @@ def test_backtest_refits_before_every_month(spark, data_dir, rows):
         for start, scored in rows.drop(frozen.index).groupby(month)
     ]
     assert expected
-    assert_same_rows(training.monthly_retraining_backtest(spark, data_dir), expected, tolerance=1e-7)
+    assert_same_rows(run.rows, expected, tolerance=1e-7)
 
 
-def test_point_in_time_model_uses_leak_free_features(spark, data_dir, rows, tmp_path):
+@pytest.mark.job("point_in_time_demand_model")
+def test_point_in_time_model_uses_leak_free_features(run, data_dir, rows, tmp_path):
     cleaned = [
         {name: row.get(name, row["buyer_region"]) for name in ORDER_LINES.names}
         for row in stated_rows(data_dir, "clean_orders")
@@ -113,17 +114,18 @@ def test_point_in_time_model_uses_leak_free_features(spark, data_dir, rows, tmp_
     rows = rows.drop(columns=known.columns).join(known, on="line_id")
     rows = rows.fillna(rows.loc[rows.split == "train", FEATURES].mean())
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    result = training.point_in_time_demand_model(spark, data_dir)
-    assert_same_rows(result, predictions(test, least_squares(train, test)), tolerance=1e-7)
+    assert_same_rows(run.rows, predictions(test, least_squares(train, test)), tolerance=1e-7)
 
 
-def test_initial_fit_equals_one_sequential_pass(spark, data_dir, rows):
+@pytest.mark.job("online_initial_fit")
+def test_initial_fit_equals_one_sequential_pass(run, rows):
     intercept, weights, test, inputs = first_fit(rows)
     expected = predictions(test, intercept + inputs @ weights)
-    assert_same_rows(training.online_initial_fit(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_replay_equals_one_sequential_pass(spark, data_dir, rows, tmp_path):
+@pytest.mark.job("replay_online_updates")
+def test_replay_equals_one_sequential_pass(spark, run, data_dir, rows):
     (stored,) = (m for m in table_rows(data_dir, "saved_models") if m["model_name"] == "online_v2")
     terms = pd.DataFrame(stored["terms"])
     span = terms.scale_max - terms.scale_min
@@ -133,10 +135,9 @@ def test_replay_equals_one_sequential_pass(spark, data_dir, rows, tmp_path):
     log = rows[["line_id", "row_index"]].assign(
         actual=rows[TARGET], predicted=predicted, error=abs(predicted - rows[TARGET])
     )
-    result = scoring.replay_online_updates(spark, data_dir, str(tmp_path))
-    assert_same_rows(result, log.to_dict("records"))
+    assert_same_rows(run.rows, log.to_dict("records"))
 
-    successor = LinearModel.load(spark, f"{tmp_path}/models/online_v3")
+    successor = LinearModel.load(spark, f"{run.output_dir}/models/online_v3")
     assert successor.intercept == pytest.approx(intercept)
     assert [term.weight for term in successor.terms] == pytest.approx(list(weights))
 
@@ -158,7 +159,8 @@ def test_learning_can_stop_and_go_on(spark):
         learn_in_order(replace(start, terms=(Term("x", 0.0, 0.0, 1e-4),)), table)
 
 
-def test_adaptive_learning_predicts_before_it_learns(spark, data_dir, rows, tmp_path):
+@pytest.mark.job("run_adaptive_learning")
+def test_adaptive_learning_predicts_before_it_learns(spark, run, rows):
     intercept, weights, test, inputs = first_fit(rows)
     predicted, *_ = descend(intercept, weights, inputs, test[TARGET])
     applied = rows[rows.split != "validation"]
@@ -169,11 +171,11 @@ def test_adaptive_learning_predicts_before_it_learns(spark, data_dir, rows, tmp_
         retailer_lines=applied.groupby("retailer_id").cumcount() + 1,
         product_lines=applied.groupby("product_code").cumcount() + 1,
     )
-    assert_same_rows(run_adaptive_learning(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(run.rows, expected)
 
-    summary = spark.read.parquet(f"{tmp_path}/profile_summary").first()
+    summary = spark.read.parquet(f"{run.output_dir}/profile_summary").first()
     assert summary[:2] == (applied.retailer_id.nunique(), applied.product_code.nunique())
-    top = spark.read.parquet(f"{tmp_path}/top_retailers").orderBy("rank_no").collect()
+    top = spark.read.parquet(f"{run.output_dir}/top_retailers").orderBy("rank_no").collect()
     busiest = applied.groupby("retailer_id", sort=False).size().nlargest(5)
     assert [(row.retailer_id, row.order_count) for row in top] == list(busiest.items())
 

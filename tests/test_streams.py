@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, redeliveries and stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pandas as pd
@@ -25,67 +26,94 @@ from tests.support import (
     write_table,
 )
 
+LIVE_FORECASTS = "stream_live_order_forecasts"
+STATED_STREAMS = [
+    "stream_history_features",
+    "stream_retailer_profiles",
+    "stream_product_profiles",
+    "stream_clean_orders",
+    "stream_daily_demand",
+    "stream_slow_mover_changes",
+]
+
+
+class DyingStore(Store):
+    """Stops the query on its first attempt at each batch: once before the commit, once after it."""
+
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self.attempted = set()
+
+    def commit(self, label, changes):
+        dies = label.startswith("batch") and label not in self.attempted
+        self.attempted.add(label)
+        if not (dies and label == "batch-0"):
+            super().commit(label, changes)
+        if dies:
+            raise RuntimeError("stopped")
+
 
 def open_stream(name, inputs, folder):
     """How to start a stream on a feed, and how to read its result."""
-    spark, regions = inputs.spark, {"region_map": inputs.region_map}
+    regions = {"region_map": inputs.region_map}
     if name.endswith("profiles"):
         kind = RETAILERS if "retailer" in name else PRODUCTS
-        store = Store(spark, folder, profile_tables(kind))
+        store = DyingStore(inputs.spark, folder, profile_tables(kind))
         start = partial(profiles.start_profiles, kind=kind, store=store, **regions)
         return start, partial(read_profiles, store, kind)
-    clean, daily = partial(orders.start_cleaning, **regions), partial(monitors.start_daily_demand, **regions)
-    start, tables, result = {
-        "stream_clean_orders": (clean, orders.CLEAN_TABLES, "clean"),
-        "stream_daily_demand": (daily, monitors.DAILY_TABLES, "days"),
-        "stream_slow_mover_changes": (profiles.start_slow_mover_alerts, profiles.ALERT_TABLES, "alerts"),
-        "stream_history_features": (history.start_history_features, history.FEATURE_TABLES, "features"),
+    scoring = regions | {"scorer": inputs.scorer}
+    start, needs, tables, result = {
+        "stream_clean_orders": (orders.start_cleaning, regions, orders.CLEAN_TABLES, "clean"),
+        "stream_daily_demand": (monitors.start_daily_demand, regions, monitors.DAILY_TABLES, "days"),
+        "stream_slow_mover_changes": (profiles.start_slow_mover_alerts, {}, profiles.ALERT_TABLES, "alerts"),
+        "stream_history_features": (history.start_history_features, {}, history.FEATURE_TABLES, "features"),
+        LIVE_FORECASTS: (forecasts.start_live_forecasts, scoring, forecasts.FORECAST_TABLES, "forecasts"),
     }[name]
-    store = Store(spark, folder, tables)
+    store = DyingStore(inputs.spark, folder, tables)
     if result == "features":
         store.replace(history.starting_state(inputs.order_lines, inputs.sales()))
-    return partial(start, store=store), partial(store.read, result)
+    elif result == "forecasts":
+        forecasts.bootstrap_forecasts(inputs.order_lines, store=store, **scoring)
+    return partial(start, store=store, **needs), partial(store.read, result)
 
 
-def deliver_with_stops(spark, data_dir, landing, start, monkeypatch):
+def run_with_stops(spark, name, data_dir, folder):
     """Two uneven deliveries, the second with redeliveries. The query dies once on each."""
+    start, result = open_stream(name, Inputs(spark, data_dir), f"{folder}/store")
     feed = sorted(table_rows(data_dir, "order_feed"), key=lambda r: (r["received_at"], r["line_id"]))
-    cut, commit = len(feed) // 5, Store.commit
-
-    def die_before_commit(*_):
-        raise RuntimeError("stopped")
-
-    def die_after_commit(*arguments):
-        commit(*arguments)
-        raise RuntimeError("stopped")
-
-    def run():
-        start(spark.readStream.schema(ORDER_FEED).parquet(str(landing))).awaitTermination()
-
-    deliveries = {die_before_commit: feed[:cut], die_after_commit: feed[cut:] + feed[:cut:2]}
-    for failure, rows in deliveries.items():
-        write_table(landing / f"{failure.__name__}.parquet", rows[::-1], ORDER_FEED)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Store, "commit", failure)
-            run()
-        run()
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_retailer_profiles",
-        "stream_product_profiles",
-        "stream_clean_orders",
-        "stream_daily_demand",
-        "stream_slow_mover_changes",
-        "stream_history_features",
-    ],
-)
-def test_stops_and_redeliveries_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, name):
-    start, result = open_stream(name, Inputs(spark, awkward_dir), f"{tmp_path}/store")
-    deliver_with_stops(spark, awkward_dir, tmp_path / "landing", start, monkeypatch)
-    assert_same_rows(result(), stated_rows(awkward_dir, name))
+    cut = len(feed) // 5
+    for number, rows in enumerate([feed[:cut], feed[cut:] + feed[:cut:2]]):
+        write_table(folder / "landing" / f"{number}.parquet", rows[::-1], ORDER_FEED)
+        stream = spark.readStream.schema(ORDER_FEED).parquet(f"{folder}/landing")
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            start(stream).awaitTermination()
+        start(stream).awaitTermination()
+    return rows_of(result())
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, sample_dir, awkward_dir, tmp_path_factory):
+    """Each stream's run with stops, started side by side."""
+    tables = {LIVE_FORECASTS: sample_dir} | dict.fromkeys(STATED_STREAMS, awkward_dir)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {
+            name: pool.submit(run_with_stops, spark.newSession(), name, folder, tmp_path_factory.mktemp(name))
+            for name, folder in tables.items()
+        }
+
+
+@pytest.mark.job(LIVE_FORECASTS)
+@pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
+def test_live_forecasts_beat_the_mean_and_survive_stops(run, interrupted):
+    log = pd.DataFrame(run.rows)
+    assert log.line_id.is_unique
+    assert (log.error**2).mean() < 0.9 * log.actual.var()
+    assert_same_rows(interrupted[LIVE_FORECASTS].result(), run.rows)
+
+
+@pytest.mark.parametrize("name", STATED_STREAMS)
+def test_stops_and_redeliveries_do_not_change_the_result(interrupted, awkward_dir, name):
+    assert_same_rows(interrupted[name].result(), stated_rows(awkward_dir, name))
 
 
 def test_a_finished_replay_is_not_applied_again(spark, sample_dir, tmp_path):
@@ -126,18 +154,3 @@ def test_live_features_equal_the_batch_ones_for_punctual_lines(spark, awkward_di
     batch = model_input_from_cleaned(cleaned, inputs.scorer, point_in_time=True).where("line_id >= 200")
     columns = ["line_id", *MODEL_FEATURES]
     assert_same_rows(live.select(*columns), rows_of(batch.select(*columns)))
-
-
-def test_live_forecasts_beat_the_mean_and_survive_stops(spark, sample_dir, tmp_path, monkeypatch):
-    unbroken = rows_of(forecasts.stream_live_order_forecasts(spark, sample_dir))
-    log = pd.DataFrame(unbroken)
-    assert log.line_id.is_unique
-    assert (log.error**2).mean() < 0.9 * log.actual.var()
-
-    inputs = Inputs(spark, sample_dir)
-    shared = {"region_map": inputs.region_map, "scorer": inputs.scorer}
-    store = Store(spark, f"{tmp_path}/store", forecasts.FORECAST_TABLES)
-    forecasts.bootstrap_forecasts(inputs.order_lines, store=store, **shared)
-    start = partial(forecasts.start_live_forecasts, store=store, **shared)
-    deliver_with_stops(spark, sample_dir, tmp_path / "landing", start, monkeypatch)
-    assert_same_rows(store.read("forecasts"), unbroken)
