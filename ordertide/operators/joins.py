@@ -14,17 +14,20 @@ _SALT = "_salt"
 _FIELD_BYTES = 16
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key. Both sides should be cheap to scan.
-
-    The dimension is measured, and broadcast if it is small. Otherwise the join is shuffled, with
-    the facts of each heavy key salted over several tasks, which a stream cannot be sampled for.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table that has one row per key and is cheap to scan.
+
+    The dimension is measured, and broadcast if it is small. Otherwise the join is shuffled, and the
+    facts of each heavy key are salted over several tasks, unless they are a stream. Heavy keys are
+    sampled from the facts, or from ``key_source`` where the facts are costly to compute.
     """
     if measured_bytes(dimension) <= setting(dimension.sparkSession, BROADCAST_BYTES):
         return _join(facts, F.broadcast(dimension), keys, "left")
     if facts.isStreaming:
         return _join(facts, dimension, keys, "left")
-    return _salted_join(facts, dimension, keys)
+    return _salted_join(facts, dimension, keys, facts if key_source is None else key_source)
 
 
 def translate(facts: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
@@ -71,9 +74,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], key_source: DataFrame
+) -> DataFrame:
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    heavy = SkewSample.of(facts, [key_hash.alias("hash")]).heavy_keys(["hash"])
+    heavy = SkewSample.of(key_source, [key_hash.alias("hash")]).heavy_keys(["hash"])
     # Salt counts are rounded up to powers of two, so a few set lookups cover all heavy keys.
     tiers: dict[int, list[int]] = {}
     for (member,), tasks in heavy.items():

@@ -198,8 +198,9 @@ def lookup_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             is_slow_mover=F.col("is_slow_mover"),
         ),
     )
-    lines = inputs.table("order_feed").select("line_id", "retailer_id", "product_code").distinct()
-    lines = lookup(lookup(lines, retailers, ["retailer_id"]), products, ["product_code"])
+    feed = inputs.table("order_feed").select("line_id", "retailer_id", "product_code")
+    lines = lookup(feed.distinct(), retailers, ["retailer_id"], key_source=feed)
+    lines = lookup(lines, products, ["product_code"], key_source=feed)
     return lines.drop("retailer_id", "product_code").fillna(False, ["retailer_found", "product_found"])
 
 

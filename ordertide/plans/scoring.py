@@ -36,7 +36,7 @@ def score_with_saved_models(
     """Predict every line with each usable stored linear model, and report the unusable ones."""
     inputs = Inputs(spark, data_dir)
     stored, rows = with_problem(inputs.table("saved_models")), inputs.model_input()
-    usable = map(LinearModel.from_row, stored.where(F.isnull("reason")).collect())
+    usable = map(LinearModel.from_row, stored.where(F.isnull("reason")).toLocalIterator())
 
     def predict(models: tuple[LinearModel, ...]) -> DataFrame:
         columns = {f"model_{number}": model for number, model in enumerate(models)}
@@ -129,5 +129,5 @@ def forecast_error_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries_with(inputs: Inputs, column: str) -> DataFrame:
-    entries = log_entries(inputs.table("prediction_log"))
-    return lookup(entries, inputs.order_lines.select("line_id", column), ["line_id"])
+    log, lines = inputs.table("prediction_log"), inputs.order_lines.select("line_id", column)
+    return lookup(log_entries(log), lines, ["line_id"], key_source=log)

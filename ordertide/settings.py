@@ -23,6 +23,10 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int) -> int:
     """Tasks for a pass over ``rows`` rows: one per core, unless they would be tiny or huge."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))

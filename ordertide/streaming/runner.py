@@ -10,6 +10,7 @@ from ordertide.operators.inspection import fingerprint
 from ordertide.operators.preparation import only_sales
 from ordertide.operators.skew import equal_ranges
 from ordertide.schemas import ARRIVAL_ORDER
+from ordertide.settings import is_local
 from ordertide.sources.files import exists, replace_table, write_marker
 from ordertide.sources.scratch import materialise, scratch_scope
 from ordertide.sources.store import Store
@@ -57,7 +58,7 @@ def start_query(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{store.folder}/checkpoint")
 
 
@@ -98,9 +99,12 @@ def replay_table(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    chosen = spark.conf.getAll
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them when it starts."""
+    settings, chosen = dict(STATE_SETTINGS), spark.conf.getAll
+    if is_local(spark):
+        # Every shuffle partition has a state store of its own, and the default is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in settings if name not in chosen]
     for name in added:
         spark.conf.set(name, settings[name])
