@@ -14,10 +14,18 @@ from ordertide.sources.scratch import materialise
 _LEAST_TASK_BYTES = 256 << 10
 _USUAL_SPLIT_BYTES = 4 << 20
 _KEY_BYTES = 64
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, and lower the session's limit on Arrow batches unless the user has chosen one.
+
+    Spark's default of 64 MB suits short rows. Texts reach it, and a task then holds several copies
+    of that size outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "7m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -43,12 +43,12 @@ def remove_repeats(
             dealt = elected_suffixes(documents, min_bytes).withColumn(
                 "batch", F.pmod(F.hash("document"), F.lit(batches))
             )
-            dealt.write.parquet(f"{folder}/suffixes", partitionBy="batch", compression="zstd")
+            dealt.write.parquet(f"{folder}/suffixes", partitionBy="batch")
             suffixes = spark.read.schema(dealt.schema).parquet(f"{folder}/suffixes")
             index = SuffixIndex(spark, f"{folder}/index", min_bytes)
             for batch in range(batches):
                 index.add_suffixes(suffixes.where(F.col("batch") == batch).drop("batch"))
-            index.matches().write.parquet(matches, compression="zstd")
+            index.matches().write.parquet(matches)
         spans = repeated_spans(documents, spark.read.schema(SUFFIXES).parquet(matches), min_bytes, group_rows)
     return cut_spans(documents, spans)
 

@@ -14,7 +14,7 @@ keeps one suffix per head and sets the others aside as matches, so frequent text
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -88,12 +88,12 @@ class SuffixIndex:
     def add_suffixes(self, suffixes: DataFrame) -> None:
         """Index a batch by its ``elected_suffixes``, which are read twice."""
         levels = list(self._state["levels"])
-        size, names = 1, [self._write_array(suffixes)]
+        size, names = 1, [self._write_array([suffixes])]
         matches = self._merge_scan(suffixes, self._read_array(names[0]))
         while levels and levels[-1][0] == size:
             size, names = 2 * size, [*names, levels.pop()[1]]
         if size > 1:
-            names = [self._write_array(reduce(DataFrame.union, map(self._read_array, names)))]
+            names = [self._write_array(map(self._read_array, names))]
         state = self._state | {
             "levels": [*levels, [size, names[0]]],
             "matches": [*self._state["matches"], matches],
@@ -117,17 +117,17 @@ class SuffixIndex:
         shared = array.where("is_shared").union(earlier).select("head")
         found = suffixes.join(shared, "head", "left_semi").union(earlier.drop("is_shared"))
         name = f"matches-{uuid.uuid4().hex}"
-        found.hint("rebalance").write.parquet(f"{self.folder}/{name}", compression="zstd")
+        found.hint("rebalance").write.parquet(f"{self.folder}/{name}")
         return name
 
-    def _write_array(self, suffixes: DataFrame) -> str:
+    def _write_array(self, parts: Iterable[DataFrame]) -> str:
         name, buckets = f"level_{uuid.uuid4().hex}", self._state["buckets"]
-        first = F.min(F.struct(*list(_SUFFIX_COLUMNS)[1:])).alias("first")
-        by_head = suffixes.groupBy("head").agg(first, (F.count("*") > 1).alias("is_shared"))
+        # Each part is packed before the union, which keeps buckets aligned only if it is given rows.
+        rest = F.struct(*list(_SUFFIX_COLUMNS)[1:]).alias("rest")
+        suffixes = reduce(DataFrame.union, (part.select("head", rest) for part in parts))
+        by_head = suffixes.groupBy("head").agg(F.min("rest").alias("first"), F.expr("count(*) > 1 AS is_shared"))
         writer = by_head.select("head", "first.*", "is_shared").repartition(buckets, "head").write
-        writer.bucketBy(buckets, "head").sortBy("head").saveAsTable(
-            name, "parquet", path=self._location(name), compression="zstd"
-        )
+        writer.bucketBy(buckets, "head").sortBy("head").saveAsTable(name, "parquet", path=self._location(name))
         self.spark.sql(f"DROP TABLE {name}")
         return name
 
