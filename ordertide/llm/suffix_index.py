@@ -125,7 +125,7 @@ class SuffixIndex:
         # Each part is packed before the union, which keeps buckets aligned only if it is given rows.
         rest = F.struct(*list(_SUFFIX_COLUMNS)[1:]).alias("rest")
         suffixes = reduce(DataFrame.union, (part.select("head", rest) for part in parts))
-        by_head = suffixes.groupBy("head").agg(F.min("rest").alias("first"), F.expr("count(*) > 1 AS is_shared"))
+        by_head = suffixes.groupBy("head").agg(F.min("rest").alias("first"), F.expr("count(*) > 1 OR bool_or(rest.reach > rest.size) AS is_shared"))
         writer = by_head.select("head", "first.*", "is_shared").repartition(buckets, "head").write
         writer.bucketBy(buckets, "head").sortBy("head").saveAsTable(name, "parquet", path=self._location(name))
         self.spark.sql(f"DROP TABLE {name}")
