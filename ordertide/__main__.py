@@ -16,6 +16,13 @@ from ordertide.schemas import INPUT_TABLES
 from ordertide.session import build_session
 from ordertide.sources.tables import Outputs, read_checked
 
+EARLIER_OUTPUTS = {
+    "stage_dir": "stored model input",
+    "model_dir": "saved models",
+    "store_dir": "updated profile stores",
+    "export_dir": "exported profiles",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -32,8 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = jobs()[arguments.job]
-    writes = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data, **({"output_dir": arguments.output} if writes else {}))
+    folders = {name: getattr(arguments, name) for name in EARLIER_OUTPUTS if getattr(arguments, name)}
+    taken = inspect.signature(job).parameters
+    if unused := sorted(folders.keys() - taken.keys()):
+        raise SystemExit(f"{arguments.job} takes no {', '.join(unused)}")
+    result = job(spark, arguments.data, **folders, **({"output_dir": arguments.output} if "output_dir" in taken else {}))
     if arguments.output:
         return Outputs(spark, arguments.output).write(f"results/{arguments.job}", result)
     return result
@@ -60,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")
     run.add_argument("--data", required=True, help="folder of the Parquet input tables")
     run.add_argument("--output", help="folder for the result, reports and models")
+    for name, content in EARLIER_OUTPUTS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", help=f"an earlier job's output folder, for its {content}")
 
     stages = commands.add_parser("stages", help="go from a folder of CSV exports to model results")
     stages.add_argument("exports", help="folder of CSV exports")

@@ -1,6 +1,7 @@
 """Batches of texts as flat NumPy and Arrow arrays, for the operators that work inside tasks."""
 
 import math
+import string
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -13,6 +14,8 @@ SLICE_BYTES = 4 << 20
 
 # The bytes with which a Unicode white-space character can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
 _CONVERTED_AT_ONCE = 16_384
 
 
@@ -69,10 +72,19 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, retu
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """True at each space that is followed by something other than white space."""
-    starts = data == ord(" ")
-    spaces = np.flatnonzero(starts)
-    starts[spaces[_MAY_OPEN_SPACE[data.take(spaces + 1, mode="clip")]]] = False
+    """True where a new word surely begins.
+
+    That is at a space before anything but white space, at a comma or full stop after a letter, and
+    at a line break after a visible character.
+    """
+    starts = np.zeros(len(data), bool)
+    for marks, side, fits in (
+        (data == ord(" "), 1, ~_MAY_OPEN_SPACE),
+        ((data == ord(",")) | (data == ord(".")), -1, _LETTER),
+        (data == ord("\n"), -1, _VISIBLE),
+    ):
+        places = np.flatnonzero(marks)
+        starts[places] = fits.take(data.take(places + side, mode="clip"))
     return starts
 
 

@@ -20,14 +20,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.arrays import WordMap, binary_array, flat_bytes, list_array, map_texts, offsets_of
+from ordertide.llm.arrays import WordMap, binary_array, flat_bytes, list_array, map_texts, offsets_of, word_starts
 
 SHORT_WORD = 64
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGED_AWAY = -1
 _ROWS_DECODED_AT_ONCE = 256
-_PROBE = "It's  a\tprobe, \n of 12 wörds ."
+_PROBE = "It's  a\tprobe, \n of 12 wörds .\nAnd one.two,three\nmore.\n\nx"
 
 
 def byte_characters() -> list[str]:
@@ -40,7 +40,12 @@ def byte_characters() -> list[str]:
 def is_plain_added_token(token: dict) -> bool:
     """Whether an added token is matched as it stands, within one word."""
     flags = ("single_word", "lstrip", "rstrip", "normalized")
-    return " " not in token["content"] and not any(token[flag] for flag in flags)
+    return len(_cut_into_words(f"a{token['content']}")) == 1 and not any(token[flag] for flag in flags)
+
+
+def _cut_into_words(text: str) -> list[str]:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return [word.tobytes().decode() for word in np.split(data, np.flatnonzero(word_starts(data)))]
 
 
 class BytePairCodec:
@@ -202,7 +207,7 @@ class BytePairCodec:
             and steps[-1].get("type") == "ByteLevel"
             and (config["decoder"] or {}).get("type") in (None, "ByteLevel")
             and all(map(is_plain_added_token, config["added_tokens"]))
-            and self._words(_PROBE) == [w for part in re.split(r"(?= \S)", _PROBE) for w in self._words(part)]
+            and self._words(_PROBE) == [w for part in _cut_into_words(_PROBE) for w in self._words(part)]
         )
         if not supported:
-            raise ValueError("Expected a byte-level BPE vocabulary whose words do not reach across spaces")
+            raise ValueError("Expected a byte-level BPE vocabulary whose words do not reach across spaces or punctuation")

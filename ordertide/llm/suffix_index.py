@@ -14,7 +14,7 @@ keeps one suffix per head and sets the others aside as matches, so frequent text
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from ordertide.llm.arrays import binary_array, flat_bytes, slices, utf8
 from ordertide.llm.corpus import document_key
-from ordertide.sources.files import list_names, qualified_uri, read_marker, write_marker
+from ordertide.sources.files import Manifests, qualified_uri
 from ordertide.sources.scratch import materialise, scratch_scope
 
 # A context has `size` bytes from `start`, and its suffix begins `lead` bytes into it. Where equal
@@ -67,11 +67,9 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, folder: str, min_bytes: int = 400, buckets: int | None = None):
         self.spark, self.folder, self.min_bytes = spark, folder, min_bytes
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._state = {"min_bytes": min_bytes, "buckets": buckets, "levels": [], "matches": []}
-        for name in reversed(list_names(spark, f"{folder}/commits")):
-            if text := read_marker(spark, f"{folder}/commits/{name}"):
-                self._state = json.loads(text)
-                break
+        self._manifests = Manifests(spark, f"{folder}/commits")
+        empty = {"min_bytes": min_bytes, "buckets": buckets, "levels": [], "matches": []}
+        self._state = self._manifests.latest() or empty
         if self._state["min_bytes"] != min_bytes:
             raise ValueError(f"{folder} indexes repeats of {self._state['min_bytes']} bytes, not {min_bytes}")
 
@@ -88,17 +86,16 @@ class SuffixIndex:
     def add_suffixes(self, suffixes: DataFrame) -> None:
         """Index a batch by its ``elected_suffixes``, which are read twice."""
         levels = list(self._state["levels"])
-        size, names = 1, [self._write_array([suffixes])]
-        matches = self._merge_scan(suffixes, self._read_array(names[0]))
+        size, name = 1, self._write_array(self._sorted_batch(suffixes))
+        matches = self._merge_scan(suffixes, self._read_array(name))
         while levels and levels[-1][0] == size:
-            size, names = 2 * size, [*names, levels.pop()[1]]
-        if size > 1:
-            names = [self._write_array(map(self._read_array, names))]
+            older, newer = self._read_array(levels.pop()[1]), self._read_array(name)
+            size, name = 2 * size, self._write_array(_merged(older, newer))
         state = self._state | {
-            "levels": [*levels, [size, names[0]]],
+            "levels": [*levels, [size, name]],
             "matches": [*self._state["matches"], matches],
         }
-        write_marker(self.spark, f"{self.folder}/commits/{len(state['matches']):09d}", json.dumps(state))
+        self._manifests.publish(len(state["matches"]), state)
         self._state = state
 
     def matches(self) -> DataFrame:
@@ -108,26 +105,26 @@ class SuffixIndex:
         paths = [f"{self.folder}/{name}" for name in self._state["matches"]]
         return self.spark.read.schema(SUFFIXES).parquet(*paths)
 
+    def _sorted_batch(self, suffixes: DataFrame) -> DataFrame:
+        is_shared = F.expr("count(*) > 1 OR bool_or(reach > size) AS is_shared")
+        by_head = suffixes.groupBy("head").agg(F.min(F.struct(*suffixes.columns[1:])).alias("first"), is_shared)
+        return by_head.select("head", "first.*", "is_shared").repartition(self._state["buckets"], "head")
+
     def _merge_scan(self, suffixes: DataFrame, array: DataFrame) -> str:
         """Write both sides of all matches that a batch has with the levels or within itself."""
-        heads, earlier = array.select("head").hint("merge"), array.limit(0)
-        if levels := [self._read_array(name) for _, name in self._state["levels"]]:
-            scans = [level.join(heads, "head", "left_semi") for level in levels]
-            earlier = materialise(reduce(DataFrame.union, scans).hint("rebalance"))
-        shared = array.where("is_shared").union(earlier).select("head")
-        found = suffixes.join(shared, "head", "left_semi").union(earlier.drop("is_shared"))
+        heads = array.select("head").hint("merge")
+        scans = [self._read_array(name).join(heads, "head", "left_semi") for _, name in self._state["levels"]]
+        # Once written, the matched heads have no buckets, so Spark may split a frequent one's suffixes.
+        matched = materialise(reduce(DataFrame.union, scans, array.where("is_shared")).hint("rebalance"))
+        found = suffixes.join(matched, "head", "left_semi").union(matched.drop("is_shared"))
         name = f"matches-{uuid.uuid4().hex}"
-        found.hint("rebalance").write.parquet(f"{self.folder}/{name}")
+        found.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def _write_array(self, parts: Iterable[DataFrame]) -> str:
-        name, buckets = f"level_{uuid.uuid4().hex}", self._state["buckets"]
-        # Each part is packed before the union, which keeps buckets aligned only if it is given rows.
-        rest = F.struct(*list(_SUFFIX_COLUMNS)[1:]).alias("rest")
-        suffixes = reduce(DataFrame.union, (part.select("head", rest) for part in parts))
-        by_head = suffixes.groupBy("head").agg(F.min("rest").alias("first"), F.expr("count(*) > 1 OR bool_or(rest.reach > rest.size) AS is_shared"))
-        writer = by_head.select("head", "first.*", "is_shared").repartition(buckets, "head").write
-        writer.bucketBy(buckets, "head").sortBy("head").saveAsTable(name, "parquet", path=self._location(name))
+    def _write_array(self, array: DataFrame) -> str:
+        name = f"level_{uuid.uuid4().hex}"
+        writer = array.write.bucketBy(self._state["buckets"], "head").sortBy("head")
+        writer.option("parquet.enable.dictionary", False).saveAsTable(name, "parquet", path=self._location(name))
         self.spark.sql(f"DROP TABLE {name}")
         return name
 
@@ -146,6 +143,13 @@ class SuffixIndex:
         return unquote(qualified_uri(self.spark, f"{self.folder}/{name}"))
 
 
+def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge two arrays bucket by bucket. Where both have a head, the older suffix stays."""
+    older, newer = (array.select("head", F.struct("*")) for array in (older, newer))
+    both = older.toDF("head", "older").join(newer.toDF("head", "newer").hint("merge"), "head", "full")
+    return both.select(F.coalesce("older", "newer").alias("suffix")).select("suffix.*")
+
+
 def _elect(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     depth = head_bytes(min_bytes)
     for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], 1 << 20)):

@@ -6,6 +6,7 @@ A task writes consecutive shards, a *part*; the small ``parts`` table tells wher
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -30,13 +31,14 @@ from ordertide.llm.arrays import (
 )
 from ordertide.llm.bpe import byte_characters, is_plain_added_token
 from ordertide.llm.corpus import broadcast_if_small
-from ordertide.llm.wavelet import WaveletMatrix
+from ordertide.llm.wavelet import BUFFERS, WaveletMatrix
 from ordertide.operators.running import total, with_running
+from ordertide.operators.skew import with_range_number
 from ordertide.sources.scratch import materialise
 
 _SHARDS = (
     "part int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
-    "planes binary, directory binary"
+    "alphabet binary, planes binary, directory binary"
 )
 _PART_BYTES = 24
 _WORDS_PER_CALL = 256
@@ -55,7 +57,7 @@ class Shard:
     @classmethod
     def from_row(cls, table: pa.Table | pa.RecordBatch, row: int = 0) -> "Shard":
         cell = {name: table[name][row] for name in table.column_names}
-        buffers = cell["planes"].as_buffer(), cell["directory"].as_buffer()
+        buffers = (cell[name].as_buffer() for name in BUFFERS)
         matrix = WaveletMatrix.from_buffers(cell["n_tokens"].as_py(), *buffers)
         offsets = offsets_of(cell["doc_tokens"].values.to_numpy())
         return cls(cell["start"].as_py(), cell["doc_ids"].values, offsets, matrix)
@@ -70,7 +72,7 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, documents: DataFrame, folder: str, vocabulary: str, end_id: int = 0, shard_bytes: int = 4 << 20
+        cls, documents: DataFrame, folder: str, vocabulary: str, end_id: int = 0, shard_bytes: int = 8 << 20
     ) -> "TokenShards":
         """Encode each whole ``text`` with a ``tokenizers`` file, add ``end_id``, and write a new folder.
 
@@ -78,12 +80,12 @@ class TokenShards:
         written each time. A null text is empty. A shard holds whole documents, with about
         ``shard_bytes`` of text at most.
         """
-        encode = _library_encoder(Path(vocabulary).read_text(encoding="utf-8"))
+        encode = _library_encoder(documents.sparkSession, Path(vocabulary).read_text(encoding="utf-8"))
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = 0
             for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], shard_bytes)):
-                ids, offsets = encode(batch["text"])
+                ids, offsets = encode(_as_valid_utf8(batch["text"]))
                 matrix = WaveletMatrix.of(np.insert(ids, offsets[1:], end_id))
                 yield pa.record_batch(
                     {
@@ -92,14 +94,16 @@ class TokenShards:
                         "n_tokens": [matrix.length],
                         "doc_ids": list_array(batch["doc_id"], np.array([0, len(batch)])),
                         "doc_tokens": [np.diff(offsets) + 1],
-                        "planes": [matrix.planes.tobytes()],
-                        "directory": [matrix.directory.tobytes()],
+                        **{name: [data] for name, data in matrix.buffers().items()},
                     }
                 )
                 start += matrix.length
 
-        texts = documents.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        # Ranges are cut from the ids alone; Spark's own range partitioning would read all texts twice.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        dealt = with_range_number(texts, ["doc_id"], tasks, "range").repartitionById(tasks, "range")
+        ordered = dealt.drop("range").sortWithinPartitions("doc_id", "text")
         options = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": False, "compression": "zstd"}
         ordered.mapInArrow(build, _SHARDS).write.options(**options).parquet(f"{folder}/shards")
         shards = cls(documents.sparkSession, folder)
@@ -179,15 +183,25 @@ class TokenShards:
         return self._shards().mapInArrow(apply, schema)
 
 
-def _library_encoder(vocabulary: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def _as_valid_utf8(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
+def _library_encoder(spark: SparkSession, vocabulary: str) -> Callable[[pa.Array], tuple]:
     """A function from binary texts to the library's ids in a row, and where each text's ids begin."""
     config, tokenizer = json.loads(vocabulary), Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Every instance leaves a cache behind, so a worker's tasks share one.
+    shared = spark.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = texts.cast(pa.large_string()).to_pylist()
-        lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        lists = [found.ids for found in shared.value.encode_batch_fast(strings, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([len(ids) for ids in lists])
 
     splitter = config["pre_tokenizer"] or {}

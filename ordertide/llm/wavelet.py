@@ -1,18 +1,22 @@
 """The wavelet matrix of one shard's token ids.
 
-Plane 0 holds each id's highest bit. The ids are then stably parted into those with a 0 and those
-with a 1, plane 1 holds their next bit, and so on. With a directory of set bits per block, a position
-is followed down or up the planes in constant time each, so ids are read, counted and found without
-unpacking the shard.
+Ids are replaced by their place among the shard's distinct ids. Plane 0 holds the highest bit of each
+such code. The codes are then stably parted into those with a 0 and those with a 1, plane 1 holds
+their next bit, and so on. With a directory of set bits per block, a position is followed down or up
+the planes in constant time each, so ids are read, counted and found without unpacking the shard.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+BUFFERS = ("alphabet", "planes", "directory")
+
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _SELECTED_AT_ONCE = 4096
+_PARTED_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -20,35 +24,46 @@ class WaveletMatrix:
     """``planes`` are words by plane, block and place; ``directory`` counts the ones before each block."""
 
     length: int
+    alphabet: np.ndarray
     planes: np.ndarray
     directory: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
-        largest = max(1, int(ids.max(initial=0)))
-        ids, depth = ids.astype(np.min_scalar_type(largest)), largest.bit_length()
+        occurs = np.zeros(ids.max(initial=0) + 1, bool)
+        occurs[ids] = True
+        alphabet = np.flatnonzero(occurs).astype("<i4")
+        depth = max(1, len(alphabet) - 1).bit_length()
+        codes = (occurs.cumsum() - 1).astype(_code_type(depth))[ids]
         planes = np.zeros((depth, len(ids) // _BLOCK_BITS + 1, _BLOCK_WORDS), "<u8")
+        parted, bits = np.empty_like(codes), np.empty(len(ids), bool)
         for level, plane in enumerate(planes):
-            bits = ids & (1 << depth - 1 - level) != 0
+            np.not_equal(np.bitwise_and(codes, 1 << depth - 1 - level, out=parted), 0, out=bits)
             packed = np.packbits(bits, bitorder="little")
             plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            for stretch, places, run in _partings(plane, len(ids)):
+                codes[stretch].take(places, out=parted[run], mode="wrap")
+            codes, parted = parted, codes
         ones = np.bitwise_count(planes).sum(axis=2)
-        return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
+        return cls(len(ids), alphabet, planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
 
     @classmethod
-    def from_buffers(cls, length: int, planes: bytes, directory: bytes) -> "WaveletMatrix":
+    def from_buffers(cls, length: int, alphabet: bytes, planes: bytes, directory: bytes) -> "WaveletMatrix":
         blocks = length // _BLOCK_BITS + 1
         words = np.frombuffer(planes, "<u8").reshape(-1, blocks, _BLOCK_WORDS)
-        return cls(length, words, np.frombuffer(directory, "<u4").reshape(-1, blocks))
+        counts = np.frombuffer(directory, "<u4").reshape(-1, blocks)
+        return cls(length, np.frombuffer(alphabet, "<i4"), words, counts)
+
+    def buffers(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).tobytes() for name in BUFFERS}
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at positions within the shard."""
-        ids = np.zeros(len(positions), np.int64)
+        codes = np.zeros(len(positions), np.int64)
         for level, plane in enumerate(self.planes):
             bits = plane.reshape(-1).view(np.uint8)[positions >> 3] >> (positions & 7) & 1
-            ids, positions = ids << 1 | bits, self._descend(level, positions, bits)
-        return ids
+            codes, positions = codes << 1 | bits, self._descend(level, positions, bits)
+        return self.alphabet[codes].astype(np.int64)
 
     def count(self, ids: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
         """How often each id occurs from ``start`` up to ``stop``."""
@@ -58,28 +73,28 @@ class WaveletMatrix:
     def locate(self, token_id: int) -> np.ndarray:
         """The positions of an id, ascending."""
         first, last = self._runs(np.array([token_id]), 0, self.length)
-        positions = np.arange(first[0], last[0])
+        positions, code = np.arange(first[0], last[0]), int(self.alphabet.searchsorted(token_id))
         for height, level in enumerate(reversed(range(len(self.planes)))):
-            bit = token_id >> height & 1
+            bit = code >> height & 1
             positions = self._select(level, bit, positions - bit * self._zeros(level))
         return positions
 
     def unpack(self) -> np.ndarray:
         """All ids, by undoing the partings from the last plane up."""
-        ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
-        for height, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros, parted, ids = np.flatnonzero(~bits), ids, np.empty_like(ids)
-            ids[zeros] = parted[: len(zeros)]
-            ids[np.flatnonzero(bits)] = parted[len(zeros) :] | 1 << height
-        return ids
+        parted, codes = np.zeros((2, self.length), _code_type(len(self.planes)))
+        for height, level in enumerate(reversed(range(len(self.planes)))):
+            parted[self._zeros(level) :] |= 1 << height
+            for stretch, places, run in _partings(self.planes[level], self.length):
+                codes[stretch][places] = parted[run]
+            codes, parted = parted, codes
+        return self.alphabet[parted]
 
     def _runs(self, ids: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' occurrences in a range stand side by side after the last parting."""
-        ids, depth = np.asarray(ids, np.int64), len(self.planes)
-        first, last = np.full(len(ids), start), np.where(ids >> depth == 0, stop, start)
+        codes, depth = self.alphabet.searchsorted(ids), len(self.planes)
+        first, last = np.full(len(ids), start), np.where(np.isin(ids, self.alphabet), stop, start)
         for level in range(depth):
-            bits = ids >> depth - 1 - level & 1
+            bits = codes >> depth - 1 - level & 1
             first, last = self._descend(level, first, bits), self._descend(level, last, bits)
         return first, last
 
@@ -110,3 +125,18 @@ class WaveletMatrix:
             found = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
             positions[some] += found[found.searchsorted(place * _BLOCK_BITS) + ranks[some]] % _BLOCK_BITS
         return positions
+
+
+def _code_type(depth: int) -> np.dtype:
+    return np.min_scalar_type((1 << depth) - 1)
+
+
+def _partings(plane: np.ndarray, length: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """For stretches that fit the cache: the places of their zeros, then ones, and the runs these move to."""
+    filled, packed = [0, length - int(np.bitwise_count(plane).sum())], plane.reshape(-1).view(np.uint8)
+    for first in range(0, length, _PARTED_AT_ONCE):
+        size = min(_PARTED_AT_ONCE, length - first)
+        bits = np.unpackbits(packed[first // 8 :], count=size, bitorder="little").view(bool)
+        for bit, (places,) in enumerate([(~bits).nonzero(), bits.nonzero()]):
+            yield slice(first, first + size), places, slice(filled[bit], filled[bit] + len(places))
+            filled[bit] += len(places)

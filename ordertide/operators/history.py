@@ -1,7 +1,7 @@
 """What was known about a line's product, retailer and region when the line came."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ class History:
     first line takes the mean of all its lines. ``point_in_time`` uses the past only.
 
     A stream passes its arrival ``order``, and as ``opening`` the totals from before the batch.
+    Lines for which ``counted`` is false get features but are no part of any later line's history.
     """
 
     sample: SkewSample
@@ -60,6 +61,7 @@ class History:
     order: Sequence[str] = TIME_ORDER
     slow_days: int = SLOW_MOVER_DAYS
     promotion_share: float = 0.8
+    counted: Column | None = None
 
     @classmethod
     def of(
@@ -114,7 +116,7 @@ class History:
         prior = region_measures()
         overall, mean = self._mean(prior, "region_value", "region_lines")
         order = self.order if self.point_in_time else ("product_code", *self.order)
-        lines = with_running(sales, ["buyer_region"], order, prior, overall, opening, self.sample)
+        lines = replace(self, order=order)._running(sales, ["buyer_region"], prior, overall, opening)
         return lines.withColumn("region_avg_order_value", mean).drop(*prior, *overall)
 
     def _running(
@@ -125,6 +127,8 @@ class History:
         overall: Mapping[str, Measure],
         opening: DataFrame | None,
     ) -> DataFrame:
+        if self.counted is not None:
+            prior = {name: replace(m, value=F.when(self.counted, m.value)) for name, m in prior.items()}
         return with_running(sales, keys, self.order, prior, overall, opening, self.sample)
 
     def _mean(

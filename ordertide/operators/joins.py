@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordertide.functions.literals import struct_array
+from ordertide.operators.inspection import measured_bytes
 from ordertide.operators.skew import SkewSample
 from ordertide.settings import BROADCAST_BYTES, INLINE_ROWS, setting
 
 _SALT = "_salt"
-_FIELD_BYTES = 16
 
 
 def lookup(
@@ -63,17 +62,6 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
     return not_matching(batch, matching(history.select(*keys), batch, keys), keys)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table, which its size on disk can understate many times over."""
-    sizes = [f"{_FIELD_BYTES * len(rows.schema)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, T.AtomicType):
-            sizes.append(f"{_FIELD_BYTES}L * coalesce(length(to_json(`{field.name}`)), 0)")
-    return rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
-
-
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], key_source: DataFrame
 ) -> DataFrame:

@@ -19,13 +19,13 @@ def log_entries(log: DataFrame) -> DataFrame:
     return log.where(usable).dropDuplicates(["log_id"])
 
 
-def accuracy(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """RMSE, MAE and R2 per key, to four places. R2 is null where the actuals never vary."""
+def accuracy(predictions: DataFrame, keys: Sequence[str] = (), places: int | None = 4) -> DataFrame:
+    """RMSE, MAE and R2 per key, rounded to ``places``. R2 is null where the actuals never vary."""
     error = forecast_error()
     mse = F.avg(error * error)
     r2 = F.when(F.min("actual") < F.max("actual"), 1 - F.try_divide(mse, F.var_pop("actual")))
     scores = {"rmse": F.sqrt(mse), "mae": F.avg(F.abs(error)), "r2": r2}
     return predictions.groupBy(*keys).agg(
         F.count("*").alias("n_scored"),
-        *(F.bround(score, 4).alias(name) for name, score in scores.items()),
+        *((score if places is None else F.bround(score, places)).alias(name) for name, score in scores.items()),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.literals import struct_array
-from ordertide.operators.skew import Pieces, SkewSample
+from ordertide.operators.skew import ListedPieces, SkewSample, TabledPieces
+from ordertide.sources.scratch import materialise
 
 _PIECE = "_piece"
 _CARRIED = "_carried"
@@ -76,6 +77,8 @@ def with_running(
         rows = rows.unionByName(opening, allowMissingColumns=True)
     if pieces:
         rows = pieces.assign(rows, _PIECE)
+    if isinstance(pieces, TabledPieces):
+        rows = _with_carry_rows(rows, keys, prior, overall)
 
     window = Window.partitionBy(*keys, *([_PIECE] if pieces else [])).orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -84,21 +87,38 @@ def with_running(
         {name: measure.aggregate(name).over(before) for name, measure in prior.items()}
         | {name: measure.aggregate(name).over(whole) for name, measure in overall.items()}
     )
-    if pieces:
+    if is_listed := isinstance(pieces, ListedPieces):
         within_piece = within_piece.withColumn(_CARRIED, _carried(rows, pieces, prior, overall))
-    if opening is not None:
+    if _OPENING in rows.columns:
         within_piece = within_piece.where(F.isnull(_OPENING))
 
     def final(name: str) -> Column:
         template = prior[name].combine if name in prior else "coalesce({}, {})"
-        return F.expr(template.format(f"{_CARRIED}.{name}" if pieces else "NULL", name))
+        return F.expr(template.format(f"{_CARRIED}.{name}" if is_listed else "NULL", name))
 
     finals = {name: final(name) for name in (*prior, *overall)}
     return within_piece.withColumns(finals).drop(_PIECE, _CARRIED, _OPENING)
 
 
+def _with_carry_rows(
+    rows: DataFrame, keys: Sequence[str], prior: Mapping[str, Measure], overall: Mapping[str, Measure]
+) -> DataFrame:
+    """Open each piece with a row of what it needs from its key's other pieces, which takes no join."""
+    subtotals = rows.dropna(subset=_PIECE).groupBy(*keys, _PIECE)
+    subtotals = subtotals.agg(*(m.aggregate(name).alias(name) for name, m in {**prior, **overall}.items()))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = subtotals.withColumns(
+        {name: measure.aggregate(name).over(before) for name, measure in prior.items()}
+        | {name: measure.aggregate(name).over(whole) for name, measure in overall.items()}
+    )
+    # The opening row already holds the overall measures of the piece's own rows.
+    rows = rows.withColumns({name: F.when(F.isnull(_PIECE), F.col(name)) for name in overall})
+    return rows.unionByName(materialise(carries).withColumn(_OPENING, F.lit(True)), allowMissingColumns=True)
+
+
 def _carried(
-    rows: DataFrame, pieces: Pieces, prior: Mapping[str, Measure], overall: Mapping[str, Measure]
+    rows: DataFrame, pieces: ListedPieces, prior: Mapping[str, Measure], overall: Mapping[str, Measure]
 ) -> Column:
     """A struct of what a row's piece needs from its key's other pieces; null for a whole key."""
     measures = {**prior, **overall}

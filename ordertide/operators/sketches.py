@@ -1,14 +1,18 @@
 """Estimates in bounded memory, for histories on which the exact forms cost too much."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.literals import small_table
+from ordertide.models.partials import Batches, reduce_partitions
 from ordertide.operators.cleaning import Fence
 from ordertide.operators.distributions import FENCE_WIDTH
 from ordertide.schemas import DOUBLE, INT, LONG, STRING, struct
+from ordertide.settings import FAN_IN, setting
 
 FENCE_STEPS = struct(
     step_no=INT,
@@ -22,16 +26,22 @@ FENCE_STEPS = struct(
 )
 
 
-def estimate_fences(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
-    """Chained fences from quartiles whose ranks are off by at most ``1 / accuracy``.
+def estimate_fences(rows: DataFrame, columns: Sequence[str], sketch_size: int = 16_384) -> DataFrame:
+    """Chained fences from KLL sketches, whose quartiles are off in rank by about ``2 / sketch_size``.
 
+    Every task of the scan sketches its rows. The sketches are merged in groups, then the groups'.
     The counts are exact: the pass that sketches a column also counts what the last fence let in.
     """
-    rows = _one_sketch_per_core(rows)
+    group = F.pmod(F.spark_partition_id(), F.lit(setting(rows.sparkSession, FAN_IN)))
     counts, steps = [], []
     for column in columns:
-        sketch = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], accuracy)
-        count, quartiles = rows.agg(F.count("*"), sketch).collect()[0]
+        values = rows.select(group.alias("group"), F.col(column).cast("double").alias("value"))
+        sketches = values.groupBy("group").agg(
+            F.count("*").alias("lines"), F.kll_sketch_agg_double("value", sketch_size).alias("sketch")
+        )
+        merged, lines = F.kll_merge_agg_double("sketch", sketch_size), F.zeroifnull(F.sum("lines"))
+        estimate = F.when(lines > 0, F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.75])))
+        count, quartiles = sketches.agg(lines, estimate).collect()[0]
         q1, q3 = quartiles or (None, None)
         fence = Fence.around(column, q1, q3, FENCE_WIDTH)
         counts.append(count)
@@ -70,13 +80,29 @@ def estimate_distinct(
 def frequent_keys(rows: DataFrame, columns: Mapping[str, str], min_share: float) -> DataFrame:
     """The values that fill at least ``min_share`` of the rows; ``columns`` names each ``kind``.
 
-    A Misra-Gries summary proposes at most ``2 / min_share`` values per column, among them every
-    frequent one. A second pass counts just those, exactly.
+    Misra-Gries summaries, merged in a tree, propose at most ``2 / min_share`` values per column,
+    among them every frequent one. A second pass counts just those, exactly.
     """
-    summary = _one_sketch_per_core(rows).freqItems(list(columns.values()), min_share / 2)
+    size = math.ceil(2 / min_share)
+
+    def trimmed(counts: Counter) -> Counter:
+        heaviest = counts.most_common(size + 1)
+        floor = heaviest[size][1] if len(heaviest) > size else 0
+        return Counter({value: count - floor for value, count in heaviest if count > floor})
+
+    def summarise(batches: Batches) -> Iterator[list[Counter]]:
+        for batch in batches:
+            tallies = (column.drop_null().value_counts().sort("descending", "counts") for column in batch)
+            tops = (tally[: size + 1].to_pylist() for tally in tallies)
+            yield [trimmed(Counter({row["values"]: row["counts"] for row in top})) for top in tops]
+
+    def merge(left: list[Counter], right: list[Counter]) -> list[Counter]:
+        return [trimmed(one + other) for one, other in zip(left, right)]
+
+    summaries = reduce_partitions(rows.select(*columns.values()), summarise, merge) or [()] * len(columns)
     proposed = [
-        F.when(F.col(column).isin(values), F.col(column)).alias(kind)
-        for (kind, column), values in zip(columns.items(), summary.collect()[0])
+        F.when(F.col(column).isin(list(values)), F.col(column)).alias(kind)
+        for (kind, column), values in zip(columns.items(), summaries)
     ]
     total = rows.count()
     return (
@@ -87,8 +113,3 @@ def frequent_keys(rows: DataFrame, columns: Mapping[str, str], min_share: float)
         .agg(F.count("*").alias("lines_estimate"), F.lit(total).cast(LONG).alias("total_lines"))
         .where(F.try_divide("lines_estimate", "total_lines") >= min_share)
     )
-
-
-def _one_sketch_per_core(rows: DataFrame) -> DataFrame:
-    """One task merges all partial sketches, so their number must not grow with the input."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,7 +1,8 @@
 """Find the keys that are too heavy for one task, and cut them into ordered pieces.
 
-A bounded sample only decides where the cuts fall. Every row is processed, and results do not
-depend on the cuts.
+A sample only decides where the cuts fall. Every row is processed, and results do not depend on the
+cuts. A few cuts become a constant of the plan. More of them stay in tables, so that neither the
+driver's memory nor the plan grows with the data.
 """
 
 from collections import Counter
@@ -9,22 +10,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertide.functions.literals import struct_array
+from ordertide.functions.literals import small_table, struct_array
 from ordertide.functions.numbers import in_lowest_share
-from ordertide.settings import MAX_PIECE_ROWS, MIN_PIECE_ROWS, setting
+from ordertide.operators.inspection import measured_bytes
+from ordertide.settings import BROADCAST_BYTES, INLINE_PIECES, MAX_PIECE_ROWS, MIN_PIECE_ROWS, setting
+from ordertide.sources.scratch import materialise
 
-# Together these bound a sample at about half a million narrow rows, whatever the table's size.
-MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 32
 
 
 @dataclass(frozen=True)
-class Pieces:
-    """Consecutive runs of the heavy keys' rows.
+class ListedPieces:
+    """Consecutive runs of the heavy keys' rows, few enough to list.
 
     ``starts`` holds the key and order values at which each piece begins, sorted, and ``by_key``
     each heavy key's piece numbers. ``may_be_heavy`` is a cheap filter on the key columns alone.
@@ -37,32 +38,71 @@ class Pieces:
     may_be_heavy: Column
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's piece number, which is null for a key that is left whole.
-
-        It is a binary search with one projection per step, so that it stays in generated code.
-        """
+        """Add each row's piece number, which is null for a key that is left whole."""
         rows = rows.withColumns(
-            {
-                "_starts": struct_array(self.starts, self.schema),
-                "_position": F.struct(*self.schema.names),
-                name: F.when(self.may_be_heavy, 0),
-            }
+            {"_starts": struct_array(self.starts, self.schema), name: F.when(self.may_be_heavy, 0)}
         )
-        for power in reversed(range((len(self.starts) - 1).bit_length())):
-            ahead = f"{name} + {1 << power}"
-            rows = rows.withColumn(name, F.expr(f"IF(get(_starts, {ahead}) <= _position, {ahead}, {name})"))
-        same_key = " AND ".join(["TRUE", *(f"get(_starts, {name}).{k} <=> {k}" for k in self.keys)])
-        return rows.withColumn(name, F.expr(f"IF({same_key}, {name}, NULL)")).drop("_starts", "_position")
+        rows = _search(rows, self.schema.names, name, len(self.starts))
+        return rows.withColumn(name, F.when(_same_key(self.keys, name), F.col(name))).drop("_starts")
+
+
+@dataclass(frozen=True)
+class TabledPieces:
+    """Any number of pieces, whose starts form a search tree with one small table per level."""
+
+    keys: Sequence[str]
+    columns: Sequence[str]
+    fan_out: int
+    root: DataFrame
+    levels: list[tuple[DataFrame, bool]]
+
+    @classmethod
+    def of(cls, starts: DataFrame, keys: Sequence[str]) -> "TabledPieces | None":
+        """Number the starts in their order. Each level is measured to see if it may be broadcast."""
+        spark, columns = starts.sparkSession, starts.columns
+        starts = materialise(starts.withColumn("_number", F.row_number().over(Window.orderBy(*columns)) - 1))
+        count, size, fan_out = starts.count(), measured_bytes(starts), setting(spark, INLINE_PIECES)
+        levels, stride = [], 1
+        while stride < max(count, 2):
+            nodes = starts.where(f"_number % {stride} = 0").groupBy(
+                F.expr(f"int(_number DIV {stride * fan_out}) AS _node")
+            )
+            level = nodes.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_starts"))
+            levels.insert(0, (materialise(level), size / stride <= setting(spark, BROADCAST_BYTES)))
+            stride *= fan_out
+        return cls(keys, columns, fan_out, levels[0][0].select("_starts"), levels[1:]) if count else None
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's piece number, which is null for a key that is left whole."""
+
+        def descend(rows: DataFrame) -> DataFrame:
+            rows = _search(rows.withColumn(name, F.lit(0)), self.columns, name, self.fan_out)
+            return rows.withColumn("_node", F.expr(f"_node * {self.fan_out} + {name}"))
+
+        top = struct_array(self.root.first()[0], self.root.schema[0].dataType.elementType)
+        rows = descend(rows.withColumns({"_node": F.lit(0), "_starts": top}))
+        for level, is_small in self.levels:
+            rows = rows.drop("_starts")
+            if is_small:
+                rows = rows.join(F.broadcast(level), "_node", "left")
+            else:
+                # A node spans many pieces, so its rows are spread over as many tasks.
+                salted = rows.withColumn("_salt", F.pmod(F.hash(*self.columns), F.lit(self.fan_out)))
+                copies = level.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self.fan_out - 1))))
+                rows = salted.join(copies, ["_node", "_salt"], "left").drop("_salt")
+            rows = descend(rows)
+        number = F.when(_same_key(self.keys, name), F.col("_node"))
+        return rows.withColumn(name, number).drop("_starts", "_node")
 
 
 @dataclass(frozen=True)
 class SkewSample:
-    """About ``SAMPLES_PER_PIECE`` rows for every task's worth of a table.
+    """About ``SAMPLES_PER_PIECE`` rows for every task's worth of a table: a list if few, else a table.
 
     One sample serves any keys and order among its columns, on the table or on a part of it.
     """
 
-    rows: list[Row]
+    rows: list[Row] | DataFrame
     schema: StructType
 
     @classmethod
@@ -70,26 +110,43 @@ class SkewSample:
         table = table.select(*columns)
         spark, total = table.sparkSession, table.count()
         fair_share = total / (2 * spark.sparkContext.defaultParallelism)
-        piece_rows = max(
-            min(fair_share, setting(spark, MAX_PIECE_ROWS)),
-            setting(spark, MIN_PIECE_ROWS),
-            total / MAX_PIECES,
-        )
+        piece_rows = max(min(fair_share, setting(spark, MAX_PIECE_ROWS)), setting(spark, MIN_PIECE_ROWS))
         if total < 2 * piece_rows:
             return cls([], table.schema)
-        fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
-        return cls(table.sample(fraction, seed=0).collect(), table.schema)
+        drawn = table.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
+        is_small = total / piece_rows <= setting(spark, INLINE_PIECES)
+        return cls(drawn.collect() if is_small else materialise(drawn), table.schema)
 
     def heavy_keys(self, keys: Sequence[str]) -> dict[tuple, int]:
-        """Each key that fills several tasks, with the number of tasks it fills."""
-        counts = Counter(self._values(keys)).items()
+        """The keys that fill several tasks, with the number of tasks that each fills.
+
+        Of a large table only the heaviest are named; Spark's own skew handling splits lesser ones.
+        """
+        if isinstance(self.rows, list):
+            counts = Counter(self._values(keys)).items()
+        else:
+            most = setting(self.rows.sparkSession, INLINE_PIECES)
+            heaviest = self.rows.groupBy(*keys).count().orderBy(F.desc("count")).take(most)
+            counts = [(row[:-1], row[-1]) for row in heaviest]
         return {key: n // SAMPLES_PER_PIECE for key, n in counts if n >= 2 * SAMPLES_PER_PIECE}
 
-    def pieces(self, keys: Sequence[str], order: Sequence[str]) -> Pieces | None:
+    def pieces(self, keys: Sequence[str], order: Sequence[str]) -> ListedPieces | TabledPieces | None:
         """Cut each heavy key along ``order``; None if no key is heavy. No keys means one big key.
 
-        Cuts use all the order columns, so rows that tie on the first one are still spread out.
+        Cuts use all the order columns, so rows that tie on the first one are still spread out. A
+        key's first piece starts at nulls, which sort before all its rows.
         """
+        if isinstance(self.rows, list):
+            return self._listed_pieces(keys, order)
+        whole = Window.partitionBy(*keys)
+        ranked = self.rows.withColumns(
+            {"_rank": F.row_number().over(whole.orderBy(*order)) - 1, "_samples": F.count("*").over(whole)}
+        )
+        cuts = ranked.where(f"_samples >= {2 * SAMPLES_PER_PIECE} AND _rank % {SAMPLES_PER_PIECE} = 0")
+        starts = cuts.selectExpr(*keys, *(f"IF(_rank > 0, {name}, NULL) AS {name}" for name in order))
+        return TabledPieces.of(starts, keys)
+
+    def _listed_pieces(self, keys: Sequence[str], order: Sequence[str]) -> ListedPieces | None:
         heavy, columns = self.heavy_keys(keys), [*keys, *order]
         if not heavy:
             return None
@@ -106,26 +163,46 @@ class SkewSample:
             listed = F.col(name).isin(sorted({value for value in values if value is not None}))
             may_be_heavy &= (listed | F.isnull(name)) if None in values else listed
         schema = StructType([self.schema[name] for name in columns])
-        return Pieces(keys, schema, starts, by_key, may_be_heavy)
+        return ListedPieces(keys, schema, starts, by_key, may_be_heavy)
 
     def _values(self, columns: Sequence[str]) -> list[tuple]:
         places = [self.schema.names.index(name) for name in columns]
         return [tuple(row[place] for place in places) for row in map(tuple, self.rows)]
 
 
-def equal_ranges(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
-    """Cut rows into ``count`` consecutive runs of about equal size.
+def with_range_number(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
+    """Number the rows by which of ``count`` consecutive runs of about equal size they lie in.
 
     The cuts come from hashes of the rows, so the same rows are always cut at the same places.
     """
-    positions = rows.select(*order)
+    positions, lowest = rows.select(*order), (None,) * len(order)
+    schema = positions.schema.toNullable()
     share = 4 * SAMPLES_PER_PIECE * count / max(1, positions.count())
     drawn = positions.where(in_lowest_share(F.xxhash64(*order), share)).distinct()
-    sample = sorted(drawn.collect(), key=_nulls_first)
-    cuts = [sample[len(sample) * part // count] for part in range(1, count)] if sample else []
-    starts = [(None,) * len(order), *cuts]
-    numbered = Pieces((), positions.schema, starts, [], F.lit(True)).assign(rows, "_run")
-    return [numbered.where(F.col("_run") == run).drop("_run") for run in range(count)]
+    if count <= setting(rows.sparkSession, INLINE_PIECES):
+        sample = sorted(drawn.collect(), key=_nulls_first)
+        cuts = [sample[len(sample) * part // count] for part in range(1, count)] if sample else []
+        return ListedPieces((), schema, [lowest, *cuts], [], F.lit(True)).assign(rows, name)
+    runs = drawn.withColumn("_run", F.ntile(count).over(Window.orderBy(*order))).where("_run > 1")
+    cuts = runs.groupBy("_run").agg(F.min(F.struct(*order)).alias("first")).select("first.*")
+    starts = cuts.union(small_table(rows.sparkSession, [lowest], schema))
+    return TabledPieces.of(starts, ()).assign(rows, name)
+
+
+def _search(rows: DataFrame, columns: Sequence[str], place: str, length: int) -> DataFrame:
+    """Advance ``place`` to the last of ``_starts`` that is not after the row.
+
+    It is a binary search with one projection per step, so that it stays in generated code.
+    """
+    rows = rows.withColumn("_position", F.struct(*columns))
+    for power in reversed(range((length - 1).bit_length())):
+        ahead = f"{place} + {1 << power}"
+        rows = rows.withColumn(place, F.expr(f"IF(get(_starts, {ahead}) <= _position, {ahead}, {place})"))
+    return rows.drop("_position")
+
+
+def _same_key(keys: Sequence[str], place: str) -> Column:
+    return F.expr(" AND ".join(["TRUE", *(f"get(_starts, {place}).{key} <=> {key}" for key in keys)]))
 
 
 def _nulls_first(row: tuple) -> list[tuple]:

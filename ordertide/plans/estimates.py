@@ -13,7 +13,7 @@ BUSY_SHARE = 0.005
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the chained outlier fences of quantity, price and order value, without a shuffle."""
+    """Estimate the chained outlier fences of quantity, price and order value, shuffling only sketches."""
     sales = Inputs(spark, data_dir).sales().withColumn("order_value_ghs", order_value())
     return estimate_fences(sales, list(OUTLIER_RULES))
 

@@ -10,16 +10,21 @@ from ordertide.operators.cleaning import Cleaning
 from ordertide.operators.features import DemandContext, model_input_from_cleaned
 from ordertide.operators.preparation import only_sales, with_region
 from ordertide.operators.sentiment import WordWeightScorer, attach_scores, name_scores
+from ordertide.schemas import MODEL_INPUT
 from ordertide.sources.scratch import materialise
-from ordertide.sources.tables import read_table
+from ordertide.sources.tables import Outputs, read_table
 
 
 class Inputs:
-    """Derived tables are computed afresh, without the reports that their own jobs write."""
+    """Derived tables are computed afresh, without the reports that their own jobs write.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``stage_dir``, the output folder of a job that wrote ``model_input``, that table is read instead.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.stage_dir = stage_dir
 
     def table(self, name: str, optional: bool = False) -> DataFrame:
         return read_table(self.spark, self.data_dir, name, optional)
@@ -62,5 +67,7 @@ class Inputs:
 
     def model_input(self, point_in_time: bool = False, carry: Sequence[str] = ()) -> DataFrame:
         """The stored model input. Point-in-time features are null where there is no past."""
+        if self.stage_dir and not (point_in_time or carry):
+            return Outputs(self.spark, self.stage_dir).read("model_input", MODEL_INPUT)
         rows = model_input_from_cleaned(self.cleaned(), self.scorer, point_in_time, carry)
         return materialise(rows)

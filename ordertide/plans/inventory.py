@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.dates import day_of
+from ordertide.functions.numbers import is_finite
 from ordertide.functions.orders import order_value
 from ordertide.operators.cleaning import collapse_duplicates
 from ordertide.plans.inputs import Inputs
@@ -16,7 +17,7 @@ DAYS_PER_YEAR = 365
 
 @dataclass(frozen=True)
 class StockPolicy:
-    """The costs that orders do not show. The defaults are placeholders for a business's own.
+    """What stands in for a product's own costs where these are missing or unusable.
 
     ``order_cost`` is the fixed cost of one restock, in the currency of the prices, and
     ``holding_rate`` the yearly cost of holding stock as a share of its value. A product counts as
@@ -32,6 +33,17 @@ class StockPolicy:
             raise ValueError(f"Every setting must be positive: {self}")
 
 
+def current_costs(entries: DataFrame) -> DataFrame:
+    """Each product's latest cost entry. Amounts that are not positive and finite become null."""
+    amounts = ("unit_cost", "ordering_cost", "holding_rate")
+    latest = entries.groupBy("product_code").agg(F.max_by(F.struct("*"), "cost_id").alias("entry")).select("entry.*")
+    return latest.select(
+        "product_code",
+        *(F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).alias(name) for name in amounts),
+        F.expr("IF(lead_time_days >= 0, lead_time_days, NULL) AS lead_time_days"),
+    )
+
+
 def economic_order_quantity(
     spark: SparkSession, data_dir: str, policy: StockPolicy = StockPolicy()
 ) -> DataFrame:
@@ -40,10 +52,14 @@ def economic_order_quantity(
     That is ``sqrt(2 * annual demand * order cost / holding cost per unit)`` (Harris, 1913). Demand
     runs from the product's first sale to the last day of the history. Lines booked twice count
     once, and bulk orders count in full because stock has to cover them.
+
+    Costs come from ``product_costs``. A missing one is taken from the ``policy``, and the mean price
+    stands in for the unit cost; ``has_own_costs`` is then false. The ``reorder_point`` is the demand
+    during the supplier's lead time, where that is known.
     """
-    day = day_of("order_ts")
+    inputs, day = Inputs(spark, data_dir), day_of("order_ts")
     products = materialise(
-        collapse_duplicates(Inputs(spark, data_dir).sales())
+        collapse_duplicates(inputs.sales())
         .groupBy("product_code")
         .agg(
             F.sum(F.col("order_quantity").cast("double")).alias("units_sold"),
@@ -56,19 +72,24 @@ def economic_order_quantity(
     days = F.greatest(F.datediff(history_end, "first_day") + 1, F.lit(policy.min_days))
     demand = F.col("units_sold") / days * DAYS_PER_YEAR
     unit_price = F.col("revenue") / F.col("units_sold")
-    holding_cost = policy.holding_rate * unit_price
-    best = F.sqrt(F.try_divide(2 * demand * policy.order_cost, holding_cost))
+    order_cost = F.coalesce("ordering_cost", F.lit(policy.order_cost))
+    holding_cost = F.coalesce("holding_rate", F.lit(policy.holding_rate)) * F.coalesce("unit_cost", unit_price)
+    best = F.sqrt(F.try_divide(2 * demand * order_cost, holding_cost))
     quantity = F.greatest(F.round(best).try_cast("bigint"), F.lit(1))
-    return products.select(
+    costs = current_costs(inputs.table("product_costs", optional=True))
+    return products.join(costs, "product_code", "left").select(
         "product_code",
         days.alias("days_on_sale"),
         demand.alias("annual_demand"),
         unit_price.alias("unit_price"),
-        F.lit(policy.order_cost).alias("order_cost"),
+        order_cost.alias("order_cost"),
         holding_cost.alias("holding_cost_per_unit"),
         best.alias("economic_order_quantity"),
         quantity.alias("recommended_quantity"),
         (demand / quantity).alias("orders_per_year"),
         (DAYS_PER_YEAR * quantity.cast("double") / demand).alias("days_between_orders"),
-        (policy.order_cost * demand / quantity + holding_cost * quantity / 2).alias("annual_cost"),
+        (order_cost * demand / quantity + holding_cost * quantity / 2).alias("annual_cost"),
+        F.expr("isnotnull(unit_cost + ordering_cost + holding_rate) AS has_own_costs"),
+        "lead_time_days",
+        (demand / DAYS_PER_YEAR * F.col("lead_time_days")).alias("reorder_point"),
     )

@@ -1,4 +1,9 @@
-"""Jobs that build, update and query the profiles of retailers and products."""
+"""Jobs that build, update and query the profiles of retailers and products.
+
+Jobs start from the saved JSON profiles of the input tables, unless they are given the output folder
+of an earlier job: as ``store_dir`` to read the stores that it updated, or as ``export_dir`` to start
+a new store from what it exported.
+"""
 
 from functools import partial
 
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.concurrency import concurrently
 from ordertide.functions.orders import SLOW_MOVER_DAYS, order_value
 from ordertide.operators.changes import with_change_type
-from ordertide.operators.joins import lookup, unseen
+from ordertide.operators.joins import lookup, not_matching
 from ordertide.operators.ordering import top_rows
 from ordertide.operators.preparation import fill_region, only_sales, with_region
 from ordertide.operators.profiles import (
@@ -26,27 +31,31 @@ from ordertide.schemas import LONG, TIME_ORDER, struct
 from ordertide.sources import profile_json
 from ordertide.sources.profile_store import (
     built_profiles,
+    busiest_retailers,
     imported_profiles,
     profile_changes,
     profile_tables,
     read_profiles,
+    store_summary,
+    stored_documents,
 )
 from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
 
 FIRST_PURCHASE = ("first_ts", "first_line_id")
+EXPORT_FOLDER = "profile_export"
 
 
 def open_profile_store(outputs: Outputs, kind: ProfileKind) -> Store:
     """The store of one kind of profile. ``applied_lines`` lists the feed lines that it holds."""
-    tables = {**profile_tables(kind), "applied_lines": Table(struct(line_id=LONG))}
+    tables = {**profile_tables(kind), "applied_lines": Table.of_keys(struct(line_id=LONG))}
     return Store(outputs.spark, outputs.path(f"{kind.name}_store"), tables)
 
 
 def merge_sales(store: Store, kind: ProfileKind, sales: DataFrame) -> DataFrame:
     """Apply the sales that the store does not hold yet; return all profiles with ``change_type``."""
-    sales = materialise(unseen(sales, store.read("applied_lines"), ["line_id"]))
+    sales = materialise(not_matching(sales, store.read("applied_lines", only=sales), ["line_id"]))
     known = store.read(kind.name, only=sales).select(kind.key, F.lit("updated").alias("change_type"))
     changes = sales.select(kind.key).distinct().join(known, kind.key, "left")
     changes = changes.fillna({"change_type": "inserted"})
@@ -55,6 +64,17 @@ def merge_sales(store: Store, kind: ProfileKind, sales: DataFrame) -> DataFrame:
     return with_change_type(read_profiles(store, kind), changes, [kind.key])
 
 
+def load_saved(kind: ProfileKind, inputs: Inputs, outputs: Outputs, export_dir: str | None = None) -> DataFrame:
+    """The usable saved or exported profiles; the others go to quarantine with their reason."""
+    if export_dir:
+        saved = profile_json.read_export(inputs.spark, kind, f"{export_dir}/{EXPORT_FOLDER}")
+    else:
+        saved = inputs.table(f"saved_{kind.name}", optional=True)
+    parsed = materialise(profile_json.parse_profiles(kind, saved))
+    outputs.write(f"quarantined_{kind.name}", profile_json.unusable(kind, parsed))
+    return profile_json.usable(parsed)
+
+
 def retailer_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,17 +89,17 @@ def product_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def update_retailer_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's sales into the retailer store, which starts from the saved JSON profiles."""
-    return _update(RETAILERS, Inputs(spark, data_dir), Outputs(spark, output_dir))
+    return _update(RETAILERS, Inputs(spark, data_dir), Outputs(spark, output_dir), export_dir)
 
 
 def update_product_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed's sales into the product store, which starts from the saved JSON profiles."""
-    return _update(PRODUCTS, Inputs(spark, data_dir), Outputs(spark, output_dir))
+    return _update(PRODUCTS, Inputs(spark, data_dir), Outputs(spark, output_dir), export_dir)
 
 
 def retailer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +175,11 @@ def top_retailers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rows(retailers, order, TOP_RETAILERS, "rank_no").drop("first_sale")
 
 
-def profile_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_store_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the saved JSON profiles: retailers, products, slow movers and damaged ones."""
     inputs = Inputs(spark, data_dir)
     retailers, products = (
-        _parse_saved(kind, inputs).withColumn("is_retailer", F.lit(kind is RETAILERS))
+        _parse_saved(kind, inputs, store_dir).withColumn("is_retailer", F.lit(kind is RETAILERS))
         for kind in (RETAILERS, PRODUCTS)
     )
     retailer, usable = F.col("is_retailer"), F.isnull("reason")
@@ -172,14 +192,14 @@ def profile_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_saved_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every feed line the saved profiles of its retailer and product, where there are any."""
     inputs = Inputs(spark, data_dir)
 
     def stored_values(kind: ProfileKind, **values: Column) -> DataFrame:
         # A filter would be pushed below the parser and repeat it for every field that it checks.
         known = [F.when(F.isnull("reason"), value).alias(name) for name, value in values.items()]
-        return materialise(_parse_saved(kind, inputs).select(kind.key, *known))
+        return materialise(_parse_saved(kind, inputs, store_dir).select(kind.key, *known))
 
     retailers, products = concurrently(
         spark,
@@ -205,14 +225,16 @@ def lookup_saved_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_snapshot_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Save the usable profiles as a JSON snapshot, restore it, and list every restored value."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
 
     def restored_values(kind: ProfileKind) -> DataFrame:
         folder = outputs.path(f"profile_snapshot/{kind.name}")
-        profile_json.write_snapshot(_load_saved(kind, inputs, outputs), folder)
+        parsed = materialise(_parse_saved(kind, inputs, store_dir))
+        outputs.write(f"quarantined_{kind.name}", profile_json.unusable(kind, parsed))
+        profile_json.write_snapshot(profile_json.usable(parsed), folder)
         return profile_json.document_values(kind, profile_json.read_snapshot(spark, kind, folder))
 
     retailers, products = concurrently(
@@ -221,15 +243,34 @@ def profile_snapshot_round_trip(
     return retailers.union(products)
 
 
-def _parse_saved(kind: ProfileKind, inputs: Inputs) -> DataFrame:
-    return profile_json.parse_profiles(kind, inputs.table(f"saved_{kind.name}", optional=True))
+def export_updated_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Merge the feed into both stores, export them as nested JSON, and list every value read back."""
+    inputs, outputs, kinds = Inputs(spark, data_dir), Outputs(spark, output_dir), (RETAILERS, PRODUCTS)
+    concurrently(spark, *(partial(_update, kind, inputs, outputs, export_dir) for kind in kinds))
+    retailers, products = stores = [open_profile_store(outputs, kind) for kind in kinds]
+    folder = outputs.path(EXPORT_FOLDER)
+    sections = {kind.name: stored_documents(store, kind) for kind, store in zip(kinds, stores)}
+    profile_json.write_export(spark, sections, folder)
+    outputs.write_all(
+        profile_summary=store_summary(retailers, products),
+        slow_movers=products.read(PRODUCTS.name).where("is_slow_mover"),
+        top_retailers=busiest_retailers(retailers),
+    )
 
+    def restored_values(kind: ProfileKind) -> DataFrame:
+        parsed = materialise(profile_json.parse_profiles(kind, profile_json.read_export(spark, kind, folder)))
+        return profile_json.document_values(kind, profile_json.usable(parsed))
 
-def _load_saved(kind: ProfileKind, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The usable saved profiles; the others go to quarantine with their reason."""
-    parsed = materialise(_parse_saved(kind, inputs))
-    outputs.write(f"quarantined_{kind.name}", profile_json.unusable(kind, parsed))
-    return profile_json.usable(parsed)
+    return restored_values(RETAILERS).union(restored_values(PRODUCTS))
+
+
+def _parse_saved(kind: ProfileKind, inputs: Inputs, store_dir: str | None) -> DataFrame:
+    """The documents of the kind's store, if there is one, or else its saved ones, each with a ``reason``."""
+    if store_dir and (store := open_profile_store(Outputs(inputs.spark, store_dir), kind)).version():
+        return stored_documents(store, kind).selectExpr("*", "string(NULL) profile_json", "string(NULL) reason")
+    return profile_json.parse_profiles(kind, inputs.table(f"saved_{kind.name}", optional=True))
 
 
 def _rebuild(kind: ProfileKind, inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -238,8 +279,8 @@ def _rebuild(kind: ProfileKind, inputs: Inputs, outputs: Outputs) -> DataFrame:
     return read_profiles(store, kind)
 
 
-def _update(kind: ProfileKind, inputs: Inputs, outputs: Outputs) -> DataFrame:
+def _update(kind: ProfileKind, inputs: Inputs, outputs: Outputs, export_dir: str | None) -> DataFrame:
     store = open_profile_store(outputs, kind)
     if not store.version():
-        store.replace(imported_profiles(kind, _load_saved(kind, inputs, outputs)))
+        store.replace(imported_profiles(kind, load_saved(kind, inputs, outputs, export_dir)))
     return merge_sales(store, kind, with_region(only_sales(inputs.feed()), inputs.region_map))

@@ -31,10 +31,10 @@ UPDATE_LOG = struct(line_id=LONG, row_index=LONG, actual=DOUBLE, predicted=DOUBL
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage_dir: str | None = None
 ) -> DataFrame:
     """Predict every line with each usable stored linear model, and report the unusable ones."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stage_dir)
     stored, rows = with_problem(inputs.table("saved_models")), inputs.model_input()
     usable = map(LinearModel.from_row, stored.where(F.isnull("reason")).toLocalIterator())
 
@@ -64,22 +64,31 @@ def replay_online_updates(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = CURRENT_ONLINE_MODEL,
+    stage_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Catch the stored online model up on all past lines, predicting each before learning from it.
 
-    It writes the update log, and the final weights as the model's next version.
+    It writes the update log, and the final weights as the model's next version. With ``model_dir``,
+    the output folder of an earlier run, it goes on from the version saved there.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    stored = with_problem(inputs.table("saved_models")).where(F.col("model_name") == model_name)
-    found = stored.where(F.isnull("reason")).first()
-    if found is None:
+    inputs, outputs = Inputs(spark, data_dir, stage_dir), Outputs(spark, output_dir)
+    if model_dir:
+        found = LinearModel.load(spark, f"{model_dir}/models/{model_name}")
+    elif not (found := find_model(inputs.table("saved_models"), model_name)):
         return outputs.write("update_log", empty_table(spark, UPDATE_LOG))
-    model, log = learn_in_order(LinearModel.from_row(found), inputs.model_input())
+    model, log = learn_in_order(found, inputs.model_input())
     successor = replace(model, model_name=next_version(model_name))
     successor.save(spark, outputs.path(f"models/{successor.model_name}"))
     return outputs.write("update_log", log.select(*UPDATE_LOG.names))
 
 
+def find_model(saved_models: DataFrame, model_name: str) -> LinearModel | None:
+    """The saved model of that name, unless it is absent or unusable."""
+    found = with_problem(saved_models).where((F.col("model_name") == model_name) & F.isnull("reason")).first()
+    return found and LinearModel.from_row(found)
+
+
 def next_version(model_name: str) -> str:
     """``online_v2`` gives ``online_v3``; a name without a version counts as the first."""
     stem, version = re.fullmatch(r"(?s)(.*?)(?:_v(\d+))?", model_name).groups("1")

@@ -109,6 +109,14 @@ INPUT_TABLES = {
     "region_map": struct(country=STRING, buyer_region=STRING),
     "sentiment_terms": struct(term=STRING, weight=INT),
     "saved_models": SAVED_MODELS,
+    "product_costs": struct(
+        cost_id=LONG,
+        product_code=STRING,
+        unit_cost=DOUBLE,
+        ordering_cost=DOUBLE,
+        holding_rate=DOUBLE,
+        lead_time_days=INT,
+    ),
 }
 
 PREPARED = struct(

@@ -8,14 +8,20 @@ BROADCAST_BYTES = "spark.ordertide.broadcastBytes"
 INLINE_ROWS = "spark.ordertide.inlineRows"
 MIN_PIECE_ROWS = "spark.ordertide.minPieceRows"
 MAX_PIECE_ROWS = "spark.ordertide.maxPieceRows"
+INLINE_PIECES = "spark.ordertide.inlinePieces"
 FAN_IN = "spark.ordertide.fanIn"
+BUCKET_BYTES = "spark.ordertide.bucketBytes"
+DELIVERY_ROWS = "spark.ordertide.deliveryRows"
 
 DEFAULTS = {
     BROADCAST_BYTES: 16 * 1024 * 1024,
     INLINE_ROWS: 64,
     MIN_PIECE_ROWS: 6_000,
     MAX_PIECE_ROWS: 2_000_000,
+    INLINE_PIECES: 512,
     FAN_IN: 128,
+    BUCKET_BYTES: 32 * 1024 * 1024,
+    DELIVERY_ROWS: 5_000_000,
 }
 
 

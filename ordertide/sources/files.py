@@ -1,10 +1,16 @@
 """Small file operations on whichever file system a path names."""
 
+import json
+import uuid
 from contextlib import closing
+from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
+
 _TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
@@ -30,6 +36,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def replace_table(rows: DataFrame, folder: str, file_format: str = "parquet", **options) -> None:
     """Write a table in place of an earlier one. A folder that holds anything else is refused."""
     for name in list_names(rows.sparkSession, folder):
@@ -52,6 +71,24 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+@dataclass(frozen=True)
+class Manifests:
+    """Numbered JSON files that appear whole or not at all. The last says what a folder holds now."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> dict | None:
+        numbers = [name for name in list_names(self.spark, self.folder) if name.isdigit()]
+        return json.loads(read_marker(self.spark, f"{self.folder}/{numbers[-1]}")) if numbers else None
+
+    def publish(self, number: int, content: dict) -> str:
+        draft, path = f"{self.folder}/_{uuid.uuid4().hex}", f"{self.folder}/{number:010d}"
+        write_marker(self.spark, draft, json.dumps(content))
+        move(self.spark, draft, path)
+        return path
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A URI that means the same place on every executor."""
     file_system, location = hadoop_path(spark, path)

@@ -1,5 +1,8 @@
 """Profiles as nested JSON documents: strict parsing, and snapshots in JSON folders."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +13,7 @@ from ordertide.functions.orders import first_violation
 from ordertide.functions.text import parse_iso_time
 from ordertide.operators.profiles import PRODUCTS, RETAILERS, ProfileKind
 from ordertide.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIME, struct
-from ordertide.sources.files import exists, replace_table
+from ordertide.sources.files import Manifests, exists, replace_table
 
 _COUNTS = T.MapType(STRING, LONG)
 _VARIANT = T.VariantType()
@@ -91,6 +94,24 @@ def read_snapshot(spark: SparkSession, kind: ProfileKind, folder: str) -> DataFr
     return spark.read.schema(schema).options(**_SNAPSHOT, mode="FAILFAST").json(folder)
 
 
+def write_export(spark: SparkSession, sections: Mapping[str, DataFrame], folder: str) -> None:
+    """Write the documents of each kind as JSON lines. They replace an older export together, or not at all."""
+    manifests, edition = Manifests(spark, f"{folder}/commits"), uuid.uuid4().hex
+    for section, documents in sections.items():
+        write_snapshot(documents, f"{folder}/{edition}/{section}")
+    number = (manifests.latest() or {"number": 0})["number"] + 1
+    manifests.publish(number, {"number": number, "edition": edition})
+
+
+def read_export(spark: SparkSession, kind: ProfileKind, folder: str) -> DataFrame:
+    """The latest export in the form of a table of saved profiles: the key and ``profile_json``."""
+    if not (manifest := Manifests(spark, f"{folder}/commits").latest()):
+        raise FileNotFoundError(f"{folder} holds no finished export of profiles")
+    lines = spark.read.text(f"{folder}/{manifest['edition']}/{kind.name}")
+    key = F.from_json("value", struct(**{kind.key: STRING}))[kind.key]
+    return lines.select(key.alias(kind.key), F.col("value").alias("profile_json"))
+
+
 def document_values(kind: ProfileKind, documents: DataFrame) -> DataFrame:
     """One row per single value, list element and object member of each document."""
     entries = [_entries(field) for field in DOCUMENTS[kind.name]]

@@ -2,12 +2,12 @@
 
 ``<kind>`` has one row per key. ``<kind>_partners`` has one per retailer and product, and
 ``<kind>_regions`` one per key and region. The last two hold counts, so a batch adds to them without
-reading what is stored.
+reading what is stored. Should a saved product list a buyer twice, ``repeated_buyers`` remembers where.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.operators.ordering import top_rows
@@ -21,10 +21,16 @@ from ordertide.operators.profiles import (
     region_counts,
 )
 from ordertide.schemas import LONG, STRING, TIME, TIME_ORDER, struct
+from ordertide.sources.profile_json import DOCUMENTS
 from ordertide.sources.store import Store, Table
 
 # Sorts a key's partners in the order in which they were first seen.
 FIRST_SEEN = struct(version=LONG, time=TIME, position=LONG)
+# The fields of each kind's documents that hold its partners and its regions.
+_MEMBER_FIELDS = {
+    RETAILERS.name: ("favourite_products", "preferred_regions"),
+    PRODUCTS.name: ("unique_buyers", "buyer_regions"),
+}
 
 
 def profile_tables(kind: ProfileKind) -> dict[str, Table]:
@@ -36,6 +42,7 @@ def profile_tables(kind: ProfileKind) -> dict[str, Table]:
             partners, [kind.key, kind.partner], {"line_count": F.sum, "first_seen": F.min}
         ),
         f"{kind.name}_regions": Table(regions, [kind.key, "region"], {"line_count": F.sum}),
+        **({"repeated_buyers": Table(partners)} if kind is PRODUCTS else {}),
     }
 
 
@@ -64,23 +71,45 @@ def built_profiles(
 
 def imported_profiles(kind: ProfileKind, documents: DataFrame) -> dict[str, DataFrame]:
     """The rows that usable JSON documents give each of the three tables."""
-    if kind is RETAILERS:
-        regions = "preferred_regions"
-        members = F.posexplode("favourite_products").alias("position", kind.partner, "line_count")
-        partners = documents.select(kind.key, members)
-    else:
-        # Product documents list their buyers without counts, so those start at 0.
-        regions = "buyer_regions"
-        members = F.posexplode(F.array_distinct("unique_buyers")).alias("position", kind.partner)
-        partners = documents.select(kind.key, members, F.lit(0).cast(LONG).alias("line_count"))
+    partners, regions = _MEMBER_FIELDS[kind.name]
     first_seen = F.struct(F.lit(0), F.lit(None), "position").cast(FIRST_SEEN)
-    return {
+    tables = {
         kind.name: documents,
-        f"{kind.name}_partners": partners.withColumn("first_seen", first_seen),
-        f"{kind.name}_regions": documents.select(
-            kind.key, F.explode(regions).alias("region", "line_count")
-        ),
+        f"{kind.name}_regions": documents.select(kind.key, F.explode(regions).alias("region", "line_count")),
     }
+    if kind is RETAILERS:
+        members = documents.select(kind.key, F.posexplode(partners).alias("position", kind.partner, "line_count"))
+        return tables | {f"{kind.name}_partners": members.withColumn("first_seen", first_seen)}
+
+    def buyers(documents: DataFrame) -> DataFrame:
+        # Product documents list their buyers without counts, so those start at 0.
+        members = documents.select(kind.key, F.posexplode(partners).alias("position", kind.partner))
+        return members.withColumns({"line_count": F.lit(0).cast(LONG), "first_seen": first_seen})
+
+    has_repeats = F.size(F.array_distinct(partners)) < F.size(partners)
+    mention = F.row_number().over(Window.partitionBy(kind.key, kind.partner).orderBy("position"))
+    numbered = buyers(documents.where(has_repeats)).withColumn("mention", mention)
+    firsts = buyers(documents.where(~has_repeats)).union(numbered.where("mention = 1").drop("mention"))
+    return tables | {f"{kind.name}_partners": firsts, "repeated_buyers": numbered.where("mention > 1")}
+
+
+def stored_documents(store: Store, kind: ProfileKind) -> DataFrame:
+    """Every stored profile as a nested document. Only here does a row grow with its key's popularity."""
+    partners, regions = _MEMBER_FIELDS[kind.name]
+    members = store.read(f"{kind.name}_partners")
+    in_order = F.sort_array(F.collect_list(F.struct("first_seen", kind.partner, "line_count")))
+    if kind is RETAILERS:
+        nested, nobody = F.map_from_arrays(in_order[kind.partner], in_order["line_count"]), F.create_map()
+    else:
+        members, nested, nobody = members.union(store.read("repeated_buyers")), in_order[kind.partner], F.array()
+    by_region = F.map_from_entries(F.sort_array(F.collect_list(F.struct("region", "line_count"))))
+    return (
+        store.read(kind.name)
+        .join(members.groupBy(kind.key).agg(nested.alias(partners)), kind.key, "left")
+        .join(store.read(f"{kind.name}_regions").groupBy(kind.key).agg(by_region.alias(regions)), kind.key, "left")
+        .withColumns({partners: F.coalesce(partners, nobody), regions: F.coalesce(regions, F.create_map())})
+        .select(kind.key, *DOCUMENTS[kind.name].names)
+    )
 
 
 def read_profiles(store: Store, kind: ProfileKind) -> DataFrame:
@@ -123,10 +152,10 @@ def busiest_retailers(store: Store, count: int = TOP_RETAILERS) -> DataFrame:
     return top_rows(retailers, order, count, "rank_no").drop("first_seen")
 
 
-def store_summary(store: Store) -> DataFrame:
-    """The numbers of retailers, products and slow movers in a store of both kinds."""
-    return store.read(PRODUCTS.name).agg(
-        F.lit(store.read(RETAILERS.name).count()).cast(LONG).alias("retailer_count"),
+def store_summary(retailers: Store, products: Store) -> DataFrame:
+    """The numbers of retailers, products and slow movers in the stores that hold them."""
+    return products.read(PRODUCTS.name).agg(
+        F.lit(retailers.read(RETAILERS.name).count()).cast(LONG).alias("retailer_count"),
         F.count("*").alias("product_count"),
         F.count_if("is_slow_mover").alias("slow_mover_count"),
     )

@@ -1,18 +1,21 @@
 """Parquet tables that change together, all at once or not at all.
 
-A commit writes only the changed rows, each table's to a new folder, and then creates a marker
-file. Readers see only folders that have a marker, so a stop at any point leaves the old state::
+A commit writes only the changed rows, each table's as a new *run*, and then a manifest that lists
+every table's runs. Readers follow the last manifest, so a stop at any point leaves the old state::
 
-    <store>/<table>/<version>.<label>.<attempt>/part-*.parquet
-    <store>/commits/<version>.<label>.<attempt>
+    <store>/<table>/<run>/[store_bucket=<n>/]part-*.parquet
+    <store>/commits/<version>
 
-Nothing is overwritten or removed. A store takes one writer at a time.
+When a table has many runs, its newest ones are merged; a large old run is left alone until they
+rival it. A large run is divided into buckets by a hash of the key, so that looking keys up reads
+only their buckets. A store takes one writer at a time.
 """
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +25,14 @@ from ordertide.concurrency import concurrently
 from ordertide.functions.literals import empty_table
 from ordertide.operators.joins import matching, not_matching
 from ordertide.schemas import LONG, require_schema, struct
-from ordertide.sources.files import list_names, write_marker
+from ordertide.settings import BUCKET_BYTES, setting
+from ordertide.sources.files import Manifests, folder_bytes, hadoop_path, list_names
 
-# Every so many commits the keyed tables are written whole, which bounds the work of reading them.
-SNAPSHOT_INTERVAL = 16
+MAX_RUNS = 8
+RETAINED_COMMITS = 4
 
 _VERSION = "store_version"
-_REPLACEMENT = "replacement"
+_BUCKET = "store_bucket"
 
 
 @dataclass(frozen=True)
@@ -36,94 +40,145 @@ class Table:
     """How committed rows add to a table.
 
     Without ``keys`` they are appended. With ``keys`` a row replaces the stored one, unless
-    ``totals`` gives each other column an aggregate that combines the two.
+    ``totals`` gives each other column an aggregate that combines the two, or ``write_once``
+    promises that no key comes again.
     """
 
     schema: StructType
     keys: Sequence[str] = ()
     totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    write_once: bool = False
 
     @classmethod
     def of_totals(cls, keys: StructType, sums: StructType, maxima: StructType = struct()) -> "Table":
         totals = dict.fromkeys(sums.names, F.sum) | dict.fromkeys(maxima.names, F.max)
         return cls(struct(keys, sums, maxima), keys.names, totals)
 
+    @classmethod
+    def of_keys(cls, keys: StructType) -> "Table":
+        """The keys that have been seen; each is committed once."""
+        return cls(keys, keys.names, write_once=True)
+
+
+class Run(NamedTuple):
+    folder: str
+    size: int
+    bucket_bits: int = 0
+
 
 class Store:
-    """A folder of tables. A folder that does not exist yet is an empty store."""
+    """A folder of tables. A folder that does not exist yet is an empty store.
+
+    Runs and manifests that this object wrote are removed ``RETAINED_COMMITS`` commits after they
+    were superseded. It never removes anything else, such as what an earlier process left.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table]):
         self.spark = spark
         self.folder = folder
         self.tables = tables
+        self._manifests = Manifests(spark, f"{folder}/commits")
+        self._last_needed: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._commits())
+        return self._manifest()["version"]
 
-    def has_commit(self, label: str) -> bool:
-        return label in map(_label, self._commits())
+    def last_number(self, label: str) -> int:
+        """The ``number`` of the last commit with this label, or -1."""
+        return self._manifest()["numbers"].get(label, -1)
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table as of now, whatever is committed later; with ``only``, just that frame's keys."""
-        table = self.tables[name]
-        current = set()
-        for version, commit in enumerate(self._commits()):
-            if _label(commit) == _REPLACEMENT or (table.keys and _is_snapshot(version)):
-                current.clear()
-            current.add(commit)
-        written = sorted(current.intersection(list_names(self.spark, f"{self.folder}/{name}")))
-        if not written:
-            return empty_table(self.spark, table.schema)
+        """A table as of now, whatever is committed next; with ``only``, just that frame's keys."""
+        return self._read(name, [Run(*run) for run in self._manifest()["runs"].get(name, [])], only)
 
-        def scan(folders: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(struct(table.schema, **{_VERSION: LONG}))
-            rows = reader.parquet(*(f"{self.folder}/{name}/{folder}" for folder in folders))
-            return rows if only is None else matching(rows, only, table.keys)
-
-        if table.keys and len(written) > 1:
-            return _merge(table, scan(written[:1]), scan(written[1:]))
-        return scan(written).select(*table.schema.names)
-
-    def commit(self, label: str, changes: Mapping[str, DataFrame]) -> None:
+    def commit(self, label: str, changes: Mapping[str, DataFrame], number: int = 0) -> None:
         """Apply the changes to their tables. A keyed table takes at most one row per key."""
-        version = self.version()
-        commit = f"{version:010d}.{label}.{uuid.uuid4().hex[:12]}"
-        changes = {
-            name: require_schema(rows, self.tables[name].schema, name)
-            for name, rows in changes.items()
-        }
-        if _is_snapshot(version) and label != _REPLACEMENT:
-            keyed = [name for name, table in self.tables.items() if table.keys]
-            changes.update({name: self._snapshot(name, changes.get(name)) for name in keyed})
-
-        def write(name: str) -> None:
-            rows = changes[name].withColumn(_VERSION, F.lit(version).cast(LONG))
-            rows.write.parquet(f"{self.folder}/{name}/{commit}")
-
-        concurrently(self.spark, *(partial(write, name) for name in changes))
-        write_marker(self.spark, f"{self.folder}/commits/{commit}")
+        manifest = self._manifest()
+        self._commit(manifest | {"numbers": manifest["numbers"] | {label: number}}, changes)
 
     def replace(self, contents: Mapping[str, DataFrame]) -> None:
         """Commit rows in place of everything stored. Tables that are not named become empty."""
-        self.commit(_REPLACEMENT, contents)
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/commits")
+        self._commit(self._manifest() | {"runs": {}}, contents)
+
+    def _manifest(self) -> dict:
+        return self._manifests.latest() or {"version": 0, "numbers": {}, "runs": {}}
+
+    def _commit(self, manifest: dict, changes: Mapping[str, DataFrame]) -> None:
+        version = manifest["version"] + 1
+        changes = {name: require_schema(changes[name], self.tables[name].schema, name) for name in changes}
+
+        def extended(name: str) -> list[Run]:
+            stored = [Run(*run) for run in manifest["runs"].get(name, [])]
+            return self._compacted(name, [*stored, self._write(name, changes[name], version)], version)
+
+        written = concurrently(self.spark, *(partial(extended, name) for name in changes))
+        runs = manifest["runs"] | dict(zip(changes, written))
+        published = self._manifests.publish(version, manifest | {"version": version, "runs": runs})
+        self._last_needed[published] = version
+        self._expire({self._path(name, Run(*run)) for name in runs for run in runs[name]}, version)
+
+    def _compacted(self, name: str, runs: list[Run], version: int) -> list[Run]:
+        count = 1 if len(runs) <= MAX_RUNS else 2
+        while 1 < count < len(runs) and runs[-count - 1].size <= 2 * sum(run.size for run in runs[-count:]):
+            count += 1
+        full_buckets = sum(run.size for run in runs[-count:]) // setting(self.spark, BUCKET_BYTES)
+        bits = full_buckets.bit_length() if self.tables[name].keys else 0
+        if count == 1 and not bits:
+            return runs
+        merged = self._read(name, runs[-count:])
+        return [*runs[:-count], self._write(name, merged if bits else merged.hint("rebalance"), version, bits)]
+
+    def _write(self, name: str, rows: DataFrame, version: int, bucket_bits: int = 0) -> Run:
+        run, keys = Run(f"{version:010d}-{uuid.uuid4().hex[:12]}", 0, bucket_bits), self.tables[name].keys
+        rows, path = rows.withColumn(_VERSION, F.lit(version).cast(LONG)), self._path(name, run)
+        if bucket_bits:
+            rows = rows.withColumn(_BUCKET, _bucket(keys, bucket_bits))
+            rows = rows.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *keys)
+        rows.write.parquet(path, partitionBy=_BUCKET if bucket_bits else None)
+        self._last_needed[path] = version
+        return run._replace(size=folder_bytes(self.spark, path))
+
+    def _read(self, name: str, runs: list[Run], only: DataFrame | None = None) -> DataFrame:
+        table, bits = self.tables[name], max((run.bucket_bits for run in runs), default=0)
+        wanted = None
+        if bits and only is not None:
+            wanted = [bucket for (bucket,) in only.select(_bucket(table.keys, bits)).distinct().collect()]
+
+        def folders(run: Run) -> list[str]:
+            if not run.bucket_bits:
+                return [self._path(name, run)]
+            buckets = {entry for entry in list_names(self.spark, self._path(name, run)) if "=" in entry}
+            if wanted is not None:
+                buckets &= {f"{_BUCKET}={bucket >> bits - run.bucket_bits}" for bucket in wanted}
+            return [f"{self._path(name, run)}/{bucket}" for bucket in sorted(buckets)]
+
+        def scan(runs: list[Run]) -> DataFrame:
+            reader = self.spark.read.schema(struct(table.schema, **{_VERSION: LONG}))
+            rows = reader.parquet(*(folder for run in runs for folder in folders(run)))
+            return rows if only is None else matching(rows, only, table.keys)
 
-    def _snapshot(self, name: str, change: DataFrame | None) -> DataFrame:
-        stored = self.read(name)
-        if change is None:
-            return stored
-        return _merge(self.tables[name], stored, change.withColumn(_VERSION, F.lit(0)))
+        if not runs:
+            return empty_table(self.spark, table.schema)
+        if table.keys and len(runs) > 1 and not table.write_once:
+            return _merge(table, scan(runs[:1]), scan(runs[1:]))
+        return scan(runs).select(*table.schema.names)
 
+    def _expire(self, current: set[str], version: int) -> None:
+        for path, needed in list(self._last_needed.items()):
+            if path in current:
+                self._last_needed[path] = version
+            elif version - needed > RETAINED_COMMITS:
+                file_system, location = hadoop_path(self.spark, path)
+                file_system.delete(location, True)
+                del self._last_needed[path]
 
-def _label(commit: str) -> str:
-    return commit.split(".")[1]
+    def _path(self, name: str, run: Run) -> str:
+        return f"{self.folder}/{name}/{run.folder}"
 
 
-def _is_snapshot(version: int) -> bool:
-    return version > 0 and version % SNAPSHOT_INTERVAL == 0
+def _bucket(keys: Sequence[str], bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*(F.col(key).cast("string") for key in keys)), 64 - bits)
 
 
 def _merge(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def run_adaptive_learning(
     log = store.read("update_log")
     outputs.write_all(
         adaptive_accuracy=accuracy(log),
-        profile_summary=profile_store.store_summary(store),
+        profile_summary=profile_store.store_summary(store, store),
         slow_movers=store.read(PRODUCTS.name).where("is_slow_mover"),
         top_retailers=profile_store.busiest_retailers(store),
     )

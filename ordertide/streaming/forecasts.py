@@ -1,8 +1,8 @@
-"""Live forecasts for raw feed lines: screen, derive the features from state, predict, then learn.
+"""Live forecasts for raw feed lines: judge, derive the features from state, predict, then learn.
 
-The model is fitted on point-in-time features, because those are the ones that exist when a line
-arrives. A feed line adds to the demand of the day on which it arrives. Earlier days are then
-final, so no forecast depends on where the batches are cut.
+Every distinct line ends in exactly one of two tables. Each new sale is in ``forecasts``, however
+large or dear; the fences decide only whether the model learns from it. Any other line is in
+``quarantine`` with its reason.
 """
 
 from functools import partial
@@ -12,45 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.concurrency import concurrently
-from ordertide.functions.literals import small_table
-from ordertide.functions.orders import first_violation
 from ordertide.models.online import fit_online, learn_in_order
-from ordertide.operators.cleaning import CODED_COLUMNS, FENCES, Cleaning, Fence, fence_rules
-from ordertide.operators.daily import add_totals, daily_totals, demand_series, with_daily_columns
-from ordertide.operators.encoding import CODES, with_codes
-from ordertide.operators.features import (
-    FILL_VALUES,
-    as_model_columns,
-    feature_means,
-    model_input_from_cleaned,
-)
-from ordertide.operators.history import region_measures
-from ordertide.operators.ordering import with_row_index
-from ordertide.operators.preparation import prepare
-from ordertide.operators.running import totals_by
-from ordertide.operators.sentiment import Scorer, attach_scores, name_scores
+from ordertide.operators.cleaning import Cleaning
+from ordertide.operators.features import feature_means, model_input_from_cleaned
+from ordertide.operators.sentiment import Scorer
 from ordertide.plans.inputs import Inputs
-from ordertide.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LINE, LONG, STRING, TIME, struct
+from ordertide.schemas import BOOLEAN, DOUBLE, LINE, LONG, STRING, TIME, struct
 from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
-from ordertide.streaming import history
+from ordertide.streaming import features
 from ordertide.streaming.adaptive import MODEL_TABLE, current_model
-from ordertide.streaming.orders import first_arrivals
 from ordertide.streaming.runner import Changes, replay_table, start_query
 
 FORECAST_LINE = struct(
-    line_id=LONG, received_at=TIME, order_ts=TIME, product_code=STRING, retailer_id=STRING
+    line_id=LONG, received_at=TIME, order_ts=TIME, product_code=STRING, retailer_id=STRING, accepted=BOOLEAN
 )
 FORECAST_TABLES = {
-    **history.STATE_TABLES,
-    "region_totals": Table.of_totals(
-        keys=struct(buyer_region=STRING), sums=struct(region_lines=LONG, region_value=DOUBLE)
-    ),
-    "daily_totals": Table.of_totals(keys=struct(order_date=DATE), sums=struct(daily_demand=LONG)),
-    "fences": Table(FENCES),
-    "codes": Table(CODES),
-    "fill_values": Table(FILL_VALUES),
+    **features.FEATURE_STATE,
     "model": MODEL_TABLE,
     "forecasts": Table(struct(FORECAST_LINE, actual=DOUBLE, predicted=DOUBLE, error=DOUBLE)),
     "quarantine": Table(struct(LINE, received_at=TIME, rule_name=STRING)),
@@ -58,70 +37,37 @@ FORECAST_TABLES = {
 
 
 def bootstrap_forecasts(lines: DataFrame, region_map: DataFrame, scorer: Scorer, store: Store) -> None:
-    """Fill a store of ``FORECAST_TABLES`` from raw history: its screen, totals and first model."""
-    spark, cleaning = store.spark, Cleaning.fit(lines)
+    """Fill a store of ``FORECAST_TABLES`` from raw history, fitting its model on point-in-time features."""
+    cleaning = Cleaning.fit(lines)
     cleaned, codes = cleaning.coded_survivors(region_map)
-    rows, state = concurrently(
-        spark,
-        lambda: materialise(model_input_from_cleaned(cleaned, scorer, point_in_time=True)),
-        lambda: history.starting_state(lines, cleaned),
-    )
+    rows = materialise(model_input_from_cleaned(cleaned, scorer, point_in_time=True))
     fills = feature_means(rows)
-    store.replace(
-        {
-            **state,
-            **_market_totals(cleaned, "order_ts"),
-            "fences": small_table(spark, cleaning.fences, FENCES),
-            "codes": codes,
-            "fill_values": small_table(spark, fills.items(), FILL_VALUES),
-            "model": fit_online(rows.fillna(fills)).to_table(spark),
-        }
-    )
-
-
-def live_features(store: Store, sales: DataFrame, scorer: Scorer) -> DataFrame:
-    """The model features of stored, prepared feed sales, as known when each arrived."""
-    days = add_totals(store.read("daily_totals"), daily_totals(sales, time="received_at"))
-    regions = store.read("region_totals", only=sales)
-
-    def with_history() -> DataFrame:
-        past = history.arrival_history(sales)
-        lines = past.with_region_average(history.with_known_history(store, sales, past), regions)
-        return with_row_index(lines, ARRIVAL_ORDER, past.sample)
-
-    lines, series, scores, fills = concurrently(
+    model, state = concurrently(
         store.spark,
-        with_history,
-        lambda: materialise(demand_series(days, point_in_time=True)),
-        lambda: name_scores(sales, scorer),
-        lambda: dict(store.read("fill_values").collect()),
+        lambda: fit_online(rows.fillna(fills)),
+        lambda: features.starting_feature_state(lines, cleaned, cleaning.fences, codes, fills),
     )
-    lines = with_daily_columns(attach_scores(lines, scores), series, time="received_at")
-    return as_model_columns(with_codes(lines, store.read("codes"), CODED_COLUMNS)).fillna(fills)
+    store.replace({**state, "model": model.to_table(store.spark)})
 
 
 def start_live_forecasts(
     feed: DataFrame, region_map: DataFrame, scorer: Scorer, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Forecast and learn from each new line that cleaning would keep; quarantine the others."""
+    """Forecast each new sale, and learn from those within the fences; quarantine the other lines."""
     current_model(store)
-    outlier = first_violation(fence_rules(Fence(*row) for row in store.read("fences").collect()))
 
     def changes_for(batch: DataFrame) -> Changes:
-        judged = prepare(history.not_in_history(store, batch), region_map)
-        judged = materialise(judged.withColumn("rule_name", F.coalesce("rule_name", outlier)))
-        lines = materialise(live_features(store, judged.where(F.isnull("rule_name")), scorer))
-        model, log = learn_in_order(current_model(store), lines, FORECAST_LINE.names)
-        sales = lines.withColumn("order_quantity", F.col("order_quantity").cast("bigint"))
+        judged = features.judge_lines(store, batch, region_map)
+        sales = materialise(features.live_features(store, judged.where(F.isnull("rule_name")), scorer))
+        model, log = learn_in_order(current_model(store), sales, FORECAST_LINE.names, learns=F.col("accepted"))
         return {
-            **history.state_changes(sales),
-            **_market_totals(sales, "received_at"),
+            **features.feature_state_changes(sales),
             "model": model.to_table(store.spark),
             "forecasts": log,
             "quarantine": judged.dropna(subset="rule_name"),
         }
 
-    return start_query(first_arrivals(feed), store, changes_for, interval, output_mode="update")
+    return start_query(feed.dropDuplicates(["line_id"]), store, changes_for, interval)
 
 
 def stream_live_order_forecasts(
@@ -137,10 +83,3 @@ def stream_live_order_forecasts(
     )
     replay_table(inputs.table("order_feed"), store, start)
     return store.read("forecasts")
-
-
-def _market_totals(sales: DataFrame, time: str) -> Changes:
-    return {
-        "region_totals": totals_by(sales, ["buyer_region"], region_measures()),
-        "daily_totals": daily_totals(sales, time=time),
-    }

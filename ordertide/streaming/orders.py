@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.functions.orders import first_violation, sale_rules
 from ordertide.operators.cleaning import CONTENT_COLUMNS
-from ordertide.operators.joins import unseen
+from ordertide.operators.joins import not_matching
 from ordertide.operators.ordering import top_rows
 from ordertide.operators.preparation import fill_product_name, prepare
 from ordertide.plans.inputs import Inputs
@@ -23,23 +23,26 @@ from ordertide.schemas import (
     TIME,
     struct,
 )
-from ordertide.sources import exports
+from ordertide.sources import csv_records, exports
 from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
-from ordertide.streaming.runner import Changes, replay, replay_table, start_query
+from ordertide.streaming.runner import DELIVERY, Changes, replay, replay_table, start_query
 
+SAME_FILE = ("file_name", "digest")
 EXPORT_TABLES = {
     "prepared": Table(struct(struct(file_id=LONG), PREPARED)),
     "quarantine": Table(exports.REJECTED_RECORD),
     "quarantined_files": Table(exports.REJECTED_FILE),
-    "loaded_files": Table(struct(file_id=LONG, file_name=STRING, digest=STRING, record_count=LONG)),
+    "loaded_files": Table(
+        struct(file_id=LONG, file_name=STRING, digest=STRING, record_count=LONG), SAME_FILE, write_once=True
+    ),
+    "counters": Table.of_totals(keys=struct(counter=STRING), sums=struct(amount=LONG)),
 }
 CLEAN_TABLES = {
     "clean": Table(struct(LINE, buyer_region=STRING, order_value_ghs=DOUBLE, received_at=TIME)),
     "quarantine": Table(struct(ORDER_FEED, rule_name=STRING)),
 }
-SAME_FILE = ("file_name", "digest")
 
 
 def start_export_ingest(
@@ -47,25 +50,27 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Append the orders of each new CSV file in a folder to a store of ``EXPORT_TABLES``.
 
-    A file with the name and the bytes of an earlier arrival is a resend, and is skipped whole.
+    A file with the name and the bytes of an earlier arrival is a resend, and is skipped whole. Any
+    other file is loaded, however old its modification time is.
     """
 
-    def changes_for(records: DataFrame) -> Changes:
-        loaded = store.read("loaded_files")
-        files = exports.with_digest(materialise(exports.describe_files(records)), landing_dir)
-        originals = top_rows(files, ["arrival", "file_id"], 1, "copy_no", SAME_FILE)
-        fresh = materialise(unseen(materialise(originals), loaded, SAME_FILE))
-        lines_before = loaded.agg(F.zeroifnull(F.sum("record_count"))).first()[0]
+    def changes_for(lines: DataFrame) -> Changes:
+        records = exports.parse_records(lines)
+        files = exports.describe_files(records)
+        originals = materialise(top_rows(files, ["arrival", "file_id"], 1, "copy_no", SAME_FILE))
+        fresh = materialise(not_matching(originals, store.read("loaded_files", only=originals), SAME_FILE))
+        lines_before = dict(store.read("counters").collect()).get("lines") or 0
         judged = exports.JudgedRecords.of(records, fresh, lines_before)
         return {
             "prepared": prepare(judged.accepted(), region_map),
             "quarantine": judged.rejected(),
             "quarantined_files": judged.rejected_files(),
             "loaded_files": fresh,
+            "counters": fresh.selectExpr("'lines' AS counter", "sum(last_line_no) AS amount"),
         }
 
-    records = exports.read_records(store.spark.readStream, landing_dir)
-    return start_query(records, store, changes_for, interval, on_read=exports.with_read_order)
+    lines = csv_records.read_lines(store.spark.readStream, landing_dir)
+    return start_query(lines, store, changes_for, interval, on_read=csv_records.with_read_order)
 
 
 def first_arrivals(feed: DataFrame) -> DataFrame:
@@ -105,8 +110,8 @@ def stream_export_ingest(
     store = Store(spark, Outputs(spark, output_dir).path("export_stream"), EXPORT_TABLES)
     landing_dir = f"{store.folder}/landing"
     start = partial(start_export_ingest, landing_dir, inputs.region_map, store)
-    files = inputs.table("export_files")
-    replay(files, ["received_at", "file_id"], landing_dir, exports.land_exports, start)
+    stage = partial(exports.land_exports, by=DELIVERY)
+    replay(inputs.table("export_files"), ["received_at", "file_id"], landing_dir, stage, start)
     return store.read("prepared").drop("line_id")
 
 

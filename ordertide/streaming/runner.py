@@ -1,5 +1,7 @@
 """Connect a stream to a store exactly once, and replay recorded tables through such a stream."""
 
+import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -8,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertide.operators.inspection import fingerprint
 from ordertide.operators.preparation import only_sales
-from ordertide.operators.skew import equal_ranges
+from ordertide.operators.skew import with_range_number
 from ordertide.schemas import ARRIVAL_ORDER
-from ordertide.settings import is_local
-from ordertide.sources.files import exists, replace_table, write_marker
+from ordertide.settings import DELIVERY_ROWS, is_local, setting
+from ordertide.sources.files import EVERY_FILE, exists, list_names, move, read_marker, write_marker
 from ordertide.sources.scratch import materialise, scratch_scope
 from ordertide.sources.store import Store
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+DELIVERY = "delivery"
 
 # A redelivery may come at any time, so state never expires and has to live off the heap.
 STATE_SETTINGS = {
@@ -49,12 +52,11 @@ def start_query(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
         with scratch_scope(store.spark):
             # Writing the batch runs its stateful operators once, which a repeated batch needs too.
             rows = materialise(on_read(batch) if on_read else batch, store.spark)
-            if not store.has_commit(label):
-                store.commit(label, changes_for(rows))
+            if batch_id > store.last_number("batch"):
+                store.commit("batch", changes_for(rows), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -66,22 +68,29 @@ def replay(
     recorded: DataFrame,
     order: Sequence[str],
     landing_dir: str,
-    land: Callable[[DataFrame, str], None],
+    stage: Callable[[DataFrame, str], None],
     start: Callable[[], StreamingQuery],
-    deliveries: int = DELIVERIES,
 ) -> None:
-    """Land a table in consecutive deliveries, starting the query anew to catch up on each.
+    """Land a table in consecutive deliveries of bounded size, starting the query anew to catch up on each.
 
-    A delivery is complete before the query sees it, so no batch ever overtakes another. A replay
-    that was stopped goes on with the first delivery that had not been taken in.
+    ``stage`` writes all rows in one pass, to a subfolder for each ``DELIVERY``. These are moved in
+    one at a time, so no batch ever overtakes another. A replay that was stopped goes on with the
+    first delivery that had not been taken in.
     """
     spark, name = recorded.sparkSession, fingerprint(recorded.select(*order))
-    for number, delivery in enumerate(equal_ranges(recorded, order, deliveries)):
-        landed, taken_in = (f"{landing_dir}/_{step}-{name}-{number}" for step in ("landed", "read"))
-        if not exists(spark, landed):
-            land(delivery, f"{landing_dir}/{name}-{number}")
-            write_marker(spark, landed)
-        if not exists(spark, taken_in):
+    progress = f"{landing_dir}_progress/{name}"
+    if not (plan := read_marker(spark, f"{progress}/staged")):
+        count = max(MIN_DELIVERIES, math.ceil(recorded.count() / setting(spark, DELIVERY_ROWS)))
+        attempt = uuid.uuid4().hex
+        stage(with_range_number(recorded, order, count, DELIVERY), f"{progress}/{attempt}")
+        staged = [entry.partition("=")[2] for entry in list_names(spark, f"{progress}/{attempt}")]
+        plan = " ".join([attempt, *sorted(filter(None, staged), key=int)])
+        write_marker(spark, f"{progress}/staged", plan)
+    attempt, *numbers = plan.split()
+    for number in numbers:
+        if exists(spark, waiting := f"{progress}/{attempt}/{DELIVERY}={number}"):
+            move(spark, waiting, f"{landing_dir}/{name}-{number}-{uuid.uuid4().hex[:8]}")
+        if not exists(spark, taken_in := f"{progress}/read-{number}"):
             start().awaitTermination()
             write_marker(spark, taken_in)
 
@@ -94,8 +103,12 @@ def replay_table(
 ) -> None:
     """Replay a table as Parquet files, read as a stream with the table's declared schema."""
     landing_dir = f"{store.folder}/landing"
-    reader = store.spark.readStream.schema(recorded.schema).option("recursiveFileLookup", True)
-    replay(recorded, order, landing_dir, replace_table, lambda: start(reader.parquet(landing_dir)))
+    reader = store.spark.readStream.schema(recorded.schema).options(**EVERY_FILE)
+
+    def stage(rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", DELIVERY).write.parquet(folder, partitionBy=DELIVERY)
+
+    replay(recorded, order, landing_dir, stage, lambda: start(reader.parquet(landing_dir)))
 
 
 @contextmanager

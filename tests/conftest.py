@@ -23,11 +23,16 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[8]",
         {
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny queries, on which the optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",
             # A zone with daylight saving shows up any step that shifts wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,21 +1,12 @@
-"""Runs the pretrained scorer where no pretrained network is at hand.
-
-The tables hold no network and the machine is offline, so a one-layer stand-in with the inputs and
-outputs of a BERT classifier is made up from the word weights. The library scores the real product
-names with it exactly as it would with a user's network.
-"""
+"""A made-up one-layer network with the inputs and outputs of a BERT classifier."""
 
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from ordertide.models.pretrained import MODEL_FILE, TOKENIZER_FILE
-from ordertide.plans.sentiment import score_names_pretrained
-from ordertide.sources.files import qualified_uri, worker_path
-from ordertide.sources.scratch import new_folder
-from ordertide.sources.tables import read_table
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]"]
 # ONNX's codes for element types and attribute types.
@@ -23,13 +14,7 @@ FLOAT, INT64 = 1, 7
 INT_ATTRIBUTE, STRING_ATTRIBUTE = 2, 3
 
 
-def score_names_with_stand_in(spark: SparkSession, sf_dir: str) -> DataFrame:
-    folder = new_folder(spark)
-    write_stand_in(dict(read_table(spark, sf_dir, "sentiment_terms").collect()), qualified_uri(spark, folder))
-    return score_names_pretrained(spark, sf_dir, folder)
-
-
-def write_stand_in(weights: Mapping[str, int], uri: str) -> None:
+def write_stand_in(weights: Mapping[str, int], folder: Path) -> None:
     """Write a network whose positive logit is the sum of a text's word weights over 100."""
     words = [*SPECIAL_TOKENS, *sorted(weights)]
     vocabulary = {word: number for number, word in enumerate(words)}
@@ -42,10 +27,8 @@ def write_stand_in(weights: Mapping[str, int], uri: str) -> None:
     # A two-class network has no neutral answer, so half a point decides ties the same way always.
     weights = {**weights, "[CLS]": 0.5}
     logits = np.array([[0.0, weights.get(word, 0) / 100] for word in words], "<f4")
-    file_system, folder = worker_path(uri)
-    for name, content in ((TOKENIZER_FILE, tokenizer.to_str().encode()), (MODEL_FILE, _network(logits))):
-        with file_system.open_output_stream(f"{folder}/{name}") as stream:
-            stream.write(content)
+    (folder / TOKENIZER_FILE).write_text(tokenizer.to_str(), encoding="utf-8")
+    (folder / MODEL_FILE).write_bytes(_network(logits))
 
 
 def _network(logits: np.ndarray) -> bytes:

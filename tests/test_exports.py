@@ -1,5 +1,7 @@
 import csv
 import io
+import os
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -10,7 +12,7 @@ from ordertide.sources.store import Store
 from ordertide.sources.tables import Outputs
 from ordertide.streaming.orders import EXPORT_TABLES, start_export_ingest, stream_export_ingest
 from tests.awkward import HEADER
-from tests.support import assert_same_rows, column, rows_of, table_rows
+from tests.support import assert_same_rows, column, configured, rows_of, table_rows, write_tables
 
 
 def parse_quantity(text):
@@ -124,7 +126,7 @@ def drop_export(path, order):
 def test_any_folder_of_csv_files_can_be_ingested(spark, tmp_path):
     drop_export(tmp_path / "in/north desk/2024 é.csv", "1")
     drop_export(tmp_path / "in/south/2024 é.csv", "2")
-    (tmp_path / "in/other line ends.csv").write_text(f"{HEADER}\r" * 5000)
+    (tmp_path / "in/other line ends.csv").write_text(f"{HEADER}\r" * 40_000)
     outputs = Outputs(spark, f"{tmp_path}/out")
     prepared = ingest_folder(f"{tmp_path}/in", default_region_map(spark), outputs)
     assert sorted(column(prepared, "order_id")) == ["1", "2"]
@@ -134,6 +136,43 @@ def test_any_folder_of_csv_files_can_be_ingested(spark, tmp_path):
     assert spark.read.parquet(outputs.path("quarantined_files")).count() == 1
 
 
+def test_a_large_file_is_read_in_splits_whatever_its_quotes_hold(spark, tmp_path):
+    # Made-up fields, full of the characters that could mislead a reader that starts mid-file.
+    dice, text = random.Random(3), io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(HEADER.split(","))
+    for number in range(300):
+        name, country = ("".join(dice.choices('a,"\n\r', k=dice.choice([1, 4, 9]))) for _ in range(2))
+        name += "\nno quotes for several splits" * 90 * (number == 100)
+        writer.writerow([number, "A", name, 6, "1/2/2023 8:05", 2.5, 501, [country, "France\r"][number % 2]])
+    content = text.getvalue().encode()
+    files = [{"file_id": 1, "file_name": "a.csv", "received_at": datetime(2024, 1, 1), "csv_bytes": content}]
+    data_dir = write_tables(tmp_path, export_files=files)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_same_rows(ingest_order_exports(spark, data_dir), prepared_rows(data_dir, files))
+
+
+def test_a_stream_loads_an_old_file_once_and_survives_ruined_ones(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store", EXPORT_TABLES)
+
+    def catch_up():
+        start_export_ingest(f"{tmp_path}/in", default_region_map(spark), store).awaitTermination()
+
+    drop_export(tmp_path / "in/fresh/a.csv", "1")
+    catch_up()
+    drop_export(old := tmp_path / "in/restored/b.csv", "2")
+    os.utime(old, (old.stat().st_mtime - 400 * 86_400,) * 2)
+    # Both files are ruined on purpose, by line ends that make them one huge record.
+    records = "3,A,MUG,6,12/31/2010 8:26,2.5,501,France\r" * 40_000
+    (tmp_path / "in/all.csv").write_text(f"{HEADER}\r{records}")
+    (tmp_path / "in/body.csv").write_text(f"{HEADER}\n{records}")
+    catch_up()
+    catch_up()
+    assert column(store.read("prepared"), "order_id") == ["1", "2"]
+    assert [row.reason for row in store.read("quarantine").collect()] == ["bad_field_count"]
+    assert [row.path.rpartition("/")[2] for row in store.read("quarantined_files").collect()] == ["all.csv"]
+
+
 def test_a_running_stream_picks_up_plainly_named_files(spark, tmp_path):
     drop_export(tmp_path / "in/day 1/100% é.csv", "1")
     store = Store(spark, f"{tmp_path}/store", EXPORT_TABLES)

@@ -44,6 +44,16 @@ def descend(intercept: float, weights: np.ndarray, inputs: np.ndarray, targets):
     return np.array(predicted), intercept, weights
 
 
+def replayed(data_dir: str, rows: pd.DataFrame):
+    """``descend`` from the stored online model, with its scaler."""
+    (stored,) = (m for m in table_rows(data_dir, "saved_models") if m["model_name"] == "online_v2")
+    terms = pd.DataFrame(stored["terms"])
+    span = terms.scale_max - terms.scale_min
+    low, span = terms.scale_min.where(span.notna(), 0), span.fillna(1).replace(0, 1)
+    inputs = (rows[terms.feature].to_numpy() - low.to_numpy()) / span.to_numpy()
+    return descend(stored["intercept"], terms.weight.values, inputs, rows[TARGET])
+
+
 def first_fit(rows: pd.DataFrame):
     """The parameters after one pass over the train rows, the test rows, and their scaled inputs."""
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -126,12 +136,7 @@ def test_initial_fit_equals_one_sequential_pass(run, rows):
 
 @pytest.mark.job("replay_online_updates")
 def test_replay_equals_one_sequential_pass(spark, run, data_dir, rows):
-    (stored,) = (m for m in table_rows(data_dir, "saved_models") if m["model_name"] == "online_v2")
-    terms = pd.DataFrame(stored["terms"])
-    span = terms.scale_max - terms.scale_min
-    low, span = terms.scale_min.where(span.notna(), 0), span.fillna(1).replace(0, 1)
-    inputs = (rows[terms.feature].to_numpy() - low.to_numpy()) / span.to_numpy()
-    predicted, intercept, weights = descend(stored["intercept"], terms.weight.values, inputs, rows[TARGET])
+    predicted, intercept, weights = replayed(data_dir, rows)
     log = rows[["line_id", "row_index"]].assign(
         actual=rows[TARGET], predicted=predicted, error=abs(predicted - rows[TARGET])
     )
@@ -190,3 +195,16 @@ def test_unusable_saved_models_are_reported(spark, awkward_dir, tmp_path):
         "damaged": "bad_weight",
     }
     assert scoring.replay_online_updates(spark, awkward_dir, model_name="damaged").count() == 0
+
+
+def test_lines_that_are_only_predicted_change_no_weight(spark):
+    table = spark.range(300).selectExpr(
+        "id AS line_id", "id AS row_index", "id % 3 > 0 AS fair", "IF(fair, sin(id), 1e200) AS x", f"2 * x AS {TARGET}"
+    )
+    model, log = learn_in_order(LinearModel("m", 1.0, (Term("x", 0.5),)), table, learns=table.fair)
+    fair = table.where("fair").toPandas()
+    predicted, intercept, (weight,) = descend(1.0, np.array([0.5]), fair[["x"]].to_numpy(), fair[TARGET])
+    assert (model.intercept, model.terms[0].weight) == pytest.approx((intercept, weight))
+    logged = log.toPandas().set_index("line_id").predicted
+    np.testing.assert_allclose(logged[fair.line_id], predicted)
+    assert len(logged) == 300 and logged[0] == pytest.approx(0.5e200)

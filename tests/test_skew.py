@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordertide import settings
 from ordertide.operators.joins import lookup, translate, unseen
 from ordertide.operators.running import greatest, line_count, total, totals_by, with_running
-from ordertide.operators.skew import SkewSample, equal_ranges
+from ordertide.operators.skew import SkewSample, with_range_number
 from ordertide.sources.scratch import materialise
 from tests.support import NO_BROADCAST, assert_same_rows, configured, plan_of, rows_of
 
@@ -29,12 +30,20 @@ def skewed(spark):
     )
 
 
+@pytest.fixture(params=["listed", "tabled", "shuffled"])
+def cuts(request, spark):
+    """Keep the cuts in the plan, in tables that are broadcast, or in tables too large for that."""
+    in_tables = {settings.INLINE_PIECES: "8"}
+    with configured(spark, {"listed": {}, "tabled": in_tables, "shuffled": in_tables | NO_BROADCAST}[request.param]):
+        yield
+
+
 def measures():
     return {"n": line_count(), "sum": total(F.col("amount")), "top": greatest(F.col("amount"))}
 
 
 @pytest.mark.parametrize("keys", [[], ["key"], ["key", "amount"]])
-def test_running_measures_equal_a_plain_window(skewed, keys):
+def test_running_measures_equal_a_plain_window(skewed, cuts, keys):
     whole = Window.partitionBy(*keys)
     before = whole.orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns(
@@ -49,7 +58,7 @@ def test_running_measures_equal_a_plain_window(skewed, keys):
     assert_same_rows(result, rows_of(expected))
 
 
-def test_running_measures_carry_on_from_opening_totals(skewed):
+def test_running_measures_carry_on_from_opening_totals(skewed, cuts):
     earlier, later = skewed.where("time < 0"), skewed.where("time >= 0")
     opening = totals_by(earlier, ["key"], measures())
     expected = with_running(skewed, ["key"], ORDER, measures()).where("time >= 0")
@@ -57,6 +66,18 @@ def test_running_measures_carry_on_from_opening_totals(skewed):
     assert_same_rows(result, rows_of(expected))
 
 
+def test_twenty_thousand_pieces_equal_a_plain_window_and_stay_out_of_the_plan(spark):
+    rows = spark.range(700_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key", "hash(id) AS time")
+    with configured(spark, {settings.MAX_PIECE_ROWS: "32", "spark.sql.shuffle.partitions": "8"}):
+        sample = SkewSample.of(rows, rows.columns)
+        pieces = sample.pieces(["key"], ORDER).assign(rows, "piece")
+        assert pieces.agg(F.max("piece")).first()[0] > 20_000
+        result = with_running(rows, ["key"], ORDER, {"n": line_count()}, sample=sample)
+        plain = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)) - 1
+        assert result.select((F.col("n") == plain).alias("same")).groupBy("same").count().collect() == [(True, 700_000)]
+    assert len(plan_of(result)) < 50_000
+
+
 def test_no_piece_is_much_larger_than_a_fair_share(spark, skewed):
     pieces = SkewSample.of(skewed, skewed.columns).pieces(["key"], ORDER)
     sizes = pieces.assign(skewed, "piece").groupBy("key", "piece").count()
@@ -65,14 +86,15 @@ def test_no_piece_is_much_larger_than_a_fair_share(spark, skewed):
     assert largest <= ROWS / spark.sparkContext.defaultParallelism
 
 
-def test_equal_ranges_follow_the_order_however_rows_are_stored(skewed):
+def test_equal_ranges_follow_the_order_however_rows_are_stored(skewed, cuts):
     def runs(rows):
-        return [sorted(run.select(*ORDER).collect()) for run in equal_ranges(rows, ORDER, 3)]
+        numbered = with_range_number(rows.select(*ORDER), ORDER, 9, "run").collect()
+        return [sorted(row[:2] for row in numbered if row.run == run) for run in range(9)]
 
     found = runs(skewed)
     assert found == runs(skewed.repartition(5))
     assert sum(found, []) == sorted(skewed.select(*ORDER).collect())
-    assert all(abs(len(run) - ROWS / 3) < ROWS / 10 for run in found)
+    assert all(abs(len(run) - ROWS / 9) < ROWS / 30 for run in found)
 
 
 def test_a_dimension_is_broadcast_only_when_it_is_small(spark, skewed):

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from ordertide import settings
 from ordertide.plans.features import refresh_daily_features
 from ordertide.plans.ingestion import merge_feed_into_orders
 from ordertide.schemas import LONG, ORDER_LINES, SchemaError, struct
@@ -16,7 +17,7 @@ from ordertide.sources import store as store_module
 from ordertide.sources.scratch import materialise, scratch_scope, shared_folder
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
-from tests.support import assert_same_rows, frame, line, rows_of
+from tests.support import assert_same_rows, configured, frame, line, rows_of
 
 PAIRS = struct(key=LONG, amount=LONG)
 TABLES = {
@@ -30,8 +31,8 @@ def pairs(spark, keys, amount):
     return frame(spark, [{"key": key, "amount": amount} for key in keys], PAIRS)
 
 
-def test_commits_append_replace_and_add_up_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_INTERVAL", 2)
+def test_commits_append_replace_and_add_up_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_RUNS", 2)
     store = Store(spark, str(tmp_path), TABLES)
     assert store.read("summed").collect() == []
     for amount, keys in ((1, [None, 1]), (10, [1, 2]), (100, []), (1000, [2]), (5, [None, 3])):
@@ -47,6 +48,30 @@ def test_commits_append_replace_and_add_up_across_snapshots(spark, tmp_path, mon
     assert (store.read("appended").count(), earlier.count()) == (0, 7)
 
 
+def test_a_lookup_reads_only_its_bucket_and_small_commits_leave_few_folders(spark, tmp_path):
+    store, one_key = Store(spark, str(tmp_path), TABLES), pairs(spark, [77], 1)
+    with configured(spark, {settings.BUCKET_BYTES: "60000"}):
+        store.replace({"summed": spark.range(100_000).selectExpr("id AS key", "id AS amount")})
+        everything, (bucket,) = store.read("summed").inputFiles(), store.read("summed", one_key).inputFiles()
+        assert len(everything) >= 8
+        for _ in range(50):
+            store.commit("test", {"summed": one_key})
+    assert store.read("summed", one_key).collect() == [(77, 127)]
+    assert store.read("summed", one_key.limit(0)).collect() == []
+    assert store.read("summed").count() == 100_000
+    assert set(everything) & set(store.read("summed", one_key).inputFiles()) == {bucket}
+    assert len(list(tmp_path.glob("summed/*"))) <= 2 * store_module.MAX_RUNS
+    assert len(list(tmp_path.glob("commits/0*"))) == store_module.RETAINED_COMMITS + 1
+
+
+def test_a_store_removes_nothing_that_an_earlier_process_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "RETAINED_COMMITS", 0)
+    Store(spark, str(tmp_path), TABLES).replace({"appended": pairs(spark, [1], 1)})
+    earlier = set(tmp_path.rglob("*"))
+    Store(spark, str(tmp_path), TABLES).replace({})
+    assert earlier < set(tmp_path.rglob("*"))
+
+
 def test_a_failed_commit_leaves_the_old_state(spark, tmp_path):
     store = Store(spark, str(tmp_path), TABLES)
     store.commit("first", {"replaced": pairs(spark, [1], 1)})
@@ -55,7 +80,7 @@ def test_a_failed_commit_leaves_the_old_state(spark, tmp_path):
         store.commit("second", {"replaced": pairs(spark, [1], 2), "summed": failing})
     store.commit("third", {"appended": pairs(spark, [1], 3)})
     assert store.read("replaced").collect() == [(1, 1)]
-    assert not store.has_commit("second")
+    assert (store.last_number("first"), store.last_number("second")) == (0, -1)
 
 
 @pytest.mark.parametrize("job", [merge_feed_into_orders, refresh_daily_features])

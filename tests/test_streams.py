@@ -7,17 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordertide.operators.cleaning import Cleaning
+from ordertide import settings
+from ordertide.catalog import jobs
+from ordertide.operators.cleaning import CONTENT_COLUMNS, Cleaning
 from ordertide.operators.features import model_input_from_cleaned
-from ordertide.operators.preparation import prepare
 from ordertide.operators.profiles import PRODUCTS, RETAILERS
 from ordertide.plans.inputs import Inputs
 from ordertide.schemas import MODEL_FEATURES, ORDER_FEED
+from ordertide.sources.files import Manifests
 from ordertide.sources.profile_store import profile_tables, read_profiles
 from ordertide.sources.store import Store
-from ordertide.streaming import adaptive, forecasts, history, monitors, orders, profiles
+from ordertide.streaming import adaptive, features, forecasts, history, monitors, orders, profiles
 from tests.support import (
     assert_same_rows,
+    configured,
     frame,
     line,
     rows_of,
@@ -44,15 +47,26 @@ class DyingStore(Store):
         super().__init__(*arguments)
         self.attempted = set()
 
-    def commit(self, label, changes):
-        dies = label.startswith("batch") and label not in self.attempted
-        self.attempted.add(label)
-        if not (dies and label == "batch-0"):
-            super().commit(label, changes)
+    def commit(self, label, changes, number=0):
+        dies = number not in self.attempted
+        self.attempted.add(number)
+        if not (dies and number == 0):
+            super().commit(label, changes, number)
         if dies:
             raise RuntimeError("stopped")
 
 
+def new_sale_ids(data_dir):
+    """The first arrival of each sale, among the feed lines whose id the history lacks."""
+    known, firsts = {row["line_id"] for row in table_rows(data_dir, "order_lines")}, {}
+    sales = {row["line_id"] for row in stated_rows(data_dir, "feed_sales")} - known
+    for row in sorted(table_rows(data_dir, "order_feed"), key=lambda r: (r["received_at"], r["line_id"])):
+        if row["line_id"] in sales:
+            named = row | {"product_name": "Unknown"} if row["product_name"] is None else row
+            firsts.setdefault(tuple(named[name] for name in CONTENT_COLUMNS), row["line_id"])
+    return sorted(firsts.values())
+
+
 def open_stream(name, inputs, folder):
     """How to start a stream on a feed, and how to read its result."""
     regions = {"region_map": inputs.region_map}
@@ -77,6 +91,13 @@ def open_stream(name, inputs, folder):
     return partial(start, store=store, **needs), partial(store.read, result)
 
 
+def assert_every_line_is_accounted_for(store, data_dir):
+    forecast, set_aside = (rows_of(store.read(name)) for name in ("forecasts", "quarantine"))
+    arrived = {row["line_id"] for row in table_rows(data_dir, "order_feed")}
+    assert sorted(row["line_id"] for row in forecast + set_aside) == sorted(arrived)
+    assert not any(row["rule_name"].endswith("outlier") for row in set_aside)
+
+
 def run_with_stops(spark, name, data_dir, folder):
     """Two uneven deliveries, the second with redeliveries. The query dies once on each."""
     start, result = open_stream(name, Inputs(spark, data_dir), f"{folder}/store")
@@ -88,6 +109,8 @@ def run_with_stops(spark, name, data_dir, folder):
         with pytest.raises(StreamingQueryException, match="stopped"):
             start(stream).awaitTermination()
         start(stream).awaitTermination()
+    if name == LIVE_FORECASTS:
+        assert_every_line_is_accounted_for(Store(spark, f"{folder}/store", forecasts.FORECAST_TABLES), data_dir)
     return rows_of(result())
 
 
@@ -104,10 +127,13 @@ def interrupted(spark, sample_dir, awkward_dir, tmp_path_factory):
 
 @pytest.mark.job(LIVE_FORECASTS)
 @pytest.mark.parametrize("data_dir", ["sample"], indirect=True)
-def test_live_forecasts_beat_the_mean_and_survive_stops(run, interrupted):
+def test_live_forecasts_beat_the_mean_and_survive_stops(spark, run, data_dir, interrupted):
     log = pd.DataFrame(run.rows)
-    assert log.line_id.is_unique
-    assert (log.error**2).mean() < 0.9 * log.actual.var()
+    assert sorted(log.line_id) == new_sale_ids(data_dir)
+    store = Store(spark, f"{run.output_dir}/forecast_stream", forecasts.FORECAST_TABLES)
+    assert_every_line_is_accounted_for(store, data_dir)
+    accepted = log[log.accepted]
+    assert len(accepted) < len(log) and (accepted.error**2).mean() < 0.9 * accepted.actual.var()
     assert_same_rows(interrupted[LIVE_FORECASTS].result(), run.rows)
 
 
@@ -123,6 +149,40 @@ def test_a_finished_replay_is_not_applied_again(spark, sample_dir, tmp_path):
     assert "RocksDB" in (tmp_path / "drift_stream/checkpoint/offsets/0").read_text()
 
 
+def test_replays_that_die_in_their_second_batch_resume_to_the_same_rows(spark, sample_dir, tmp_path, monkeypatch):
+    publish, stopped = Manifests.publish, set()
+
+    def die_once(self, number, content):
+        # By now the batch's tables are written, and only its manifest is missing.
+        if "broken" in self.folder and content["numbers"].get("batch") == 1 and self.folder not in stopped:
+            stopped.add(self.folder)
+            raise RuntimeError("stopped")
+        return publish(self, number, content)
+
+    def resumed(name):
+        session, output_dir = spark.newSession(), f"{tmp_path}/broken/{name}"
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            catalog[name](session, sample_dir, output_dir)
+        return rows_of(catalog[name](session, sample_dir, output_dir))
+
+    def unbroken(name):
+        return rows_of(catalog[name](spark.newSession(), sample_dir))
+
+    monkeypatch.setattr(Manifests, "publish", die_once)
+    catalog = jobs()
+    names = ["run_adaptive_learning", "stream_profile_lookups", "stream_export_ingest", "stream_error_drift"]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for found, expected in zip(pool.map(resumed, names), pool.map(unbroken, names)):
+            assert_same_rows(found, expected)
+
+
+def test_a_longer_feed_comes_in_more_deliveries(spark, awkward_dir, tmp_path):
+    with configured(spark, {settings.DELIVERY_ROWS: "300"}):
+        result = monitors.stream_error_drift(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(result, stated_rows(awkward_dir, "stream_error_drift"))
+    assert Store(spark, f"{tmp_path}/drift_stream", monitors.DRIFT_TABLES).version() == 5
+
+
 def test_learning_is_refused_before_the_initial_fit(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/store", adaptive.ADAPTIVE_TABLES)
     with pytest.raises(adaptive.NotFittedError):
@@ -147,8 +207,8 @@ def test_live_features_equal_the_batch_ones_for_punctual_lines(spark, awkward_di
     ]
     inputs, store = Inputs(spark, awkward_dir), Store(spark, str(tmp_path), forecasts.FORECAST_TABLES)
     forecasts.bootstrap_forecasts(frame(spark, lines[:200]), inputs.region_map, inputs.scorer, store)
-    arrived = prepare(frame(spark, lines[200:], ORDER_FEED), inputs.region_map)
-    live = forecasts.live_features(store, arrived, inputs.scorer)
+    arrived = features.judge_lines(store, frame(spark, lines[200:], ORDER_FEED), inputs.region_map)
+    live = features.live_features(store, arrived, inputs.scorer)
 
     cleaned, _ = Cleaning.fit(frame(spark, lines)).coded_survivors(inputs.region_map)
     batch = model_input_from_cleaned(cleaned, inputs.scorer, point_in_time=True).where("line_id >= 200")
