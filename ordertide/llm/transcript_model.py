@@ -2,8 +2,9 @@
 
 A line's hidden state is a role and a phase of that role's turn: a *heading* is a speaker marker
 alone on its line, an *opening* begins a turn with text, a *body* line goes on with it, and a *gap*
-is a blank line after it. A line shows its marker, length, first character and last character. The
-model can thus place a turn whose marker is missing or unknown, and pass over a marker that is quoted.
+is a blank line after it. A line shows its marker and indentation, and the length, first character
+and last character of its other text. The model can thus place a turn whose marker is missing or
+unknown, and pass over a marker that is quoted.
 """
 
 import re
@@ -27,9 +28,16 @@ _TIME = r"(?:\[\d\d?:\d\d(?::\d\d)?\] )?"
 _STYLES = ("{}:", r"\[{}\]:?", r"<\|?{}\|?>", r"\*\*{}(?::\*\*|\*\*:)", "#+ {}(?::|$)")
 _MARKER = re.compile(rf"\s*{_TIME}(?:{'|'.join(style.format(_NAME) for style in _STYLES)})(?: |$)")
 _SPEAKER_CODES = {name: 2 + code for code, names in enumerate(SPEAKERS.values()) for name in names}
+_INDENTED = 2 + len(SPEAKERS)
 _BLANK, _BARE_MARKER, _TEXT = range(3)
-_SHAPES = {"heading": [_BARE_MARKER], "opening": [_TEXT], "body": [_BLANK, _BARE_MARKER, _TEXT], "gap": [_BLANK]}
+_SHAPES = {
+    "heading": [_BARE_MARKER],
+    "opening": [_TEXT],
+    "body": [_BLANK, _BARE_MARKER, _TEXT],
+    "gap": [_BLANK],
+}
 _ENDINGS = ".?!:,"
+_UNSEEN = 0.1
 FEATURES, VALUES = 5, 12
 
 
@@ -40,13 +48,15 @@ def split_marker(line: str) -> tuple[str | None, str]:
 
 
 def line_features(line: str) -> tuple[int, ...]:
+    """Features count as independent, so only one of them tells who the marker names and where it stands."""
     speaker, text = split_marker(line)
-    text, first = text.rstrip(), line[:1]
+    text = text.strip()
+    named, first = _SPEAKER_CODES.get(speaker.lower(), 1) if speaker else 0, text[:1]
     return (
         _TEXT if text else _BARE_MARKER if speaker else _BLANK,
-        _SPEAKER_CODES.get(speaker.lower(), 1) if speaker else 0,
+        named + _INDENTED * line[:1].isspace(),
         min(len(text).bit_length(), VALUES - 1),
-        [first.isupper(), first.islower(), first.isdigit(), first.isspace(), True].index(True),
+        [first.isupper(), first.islower(), first.isdigit(), True].index(True),
         _ENDINGS.find(text[-1:] or " ") + 1,
     )
 
@@ -83,12 +93,12 @@ class TranscriptModel:
     def from_counts(cls, transitions: np.ndarray, emissions: np.ndarray) -> "TranscriptModel":
         """Add a weak prior to the counts, under which markers mean what they say."""
         may_follow = np.array([[_may_follow(before, after) for after in STATES] for before in STATES])
-        prior = np.full(emissions.shape, 0.1)
+        prior = np.full(emissions.shape, _UNSEEN)
         for state, (role, phase) in enumerate(STATES):
             prior[0, :, state] = np.isin(np.arange(VALUES), _SHAPES[phase])
-            marks = phase in ("heading", "opening")
-            prior[1, _SPEAKER_CODES[role] if marks else 0, state] = 10
-        transitions, emissions = (transitions + 1) * may_follow, emissions + prior
+            named = _SPEAKER_CODES[role] if phase in ("heading", "opening") else 0
+            prior[1, [named, named + _INDENTED], state] = 10, 1
+        transitions, emissions = (transitions + _UNSEEN) * may_follow, emissions + prior
         with np.errstate(divide="ignore"):
             shares = (counts / counts.sum(axis=1, keepdims=True) for counts in (transitions, emissions))
             return cls(*(np.round(65_536 * np.log(share)) for share in shares))
