@@ -5,6 +5,7 @@ chains, one of random strings and one of ordinary identifiers: it is a secret if
 it better. Chains are counted and tokens are scored inside the JVM, and a scan shuffles nothing.
 """
 
+import codecs
 import json
 import math
 import operator
@@ -28,6 +29,7 @@ _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.dig
 _ALPHABET = "".join(_CHARACTER_CLASSES)
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 _SCAN_BLOCK = 128
+_CODE_PHRASES = 1_000
 
 # Words common in source code, so that a corpus of prose still teaches what identifiers look like.
 _CODE_WORDS = """abstract account adapter add application array attribute buffer build cache callback
@@ -84,15 +86,18 @@ def labelled_samples(
 ) -> DataFrame:
     """Training samples for a corpus that has no labelled secrets.
 
-    Ordinary samples are the words of ``sample_rows`` documents, joined in the usual identifier
-    styles. Random samples are ``random_rows`` digests, each written in the usual key alphabets.
+    Ordinary samples are the words of ``sample_rows`` documents and common words of source code,
+    joined in each of the usual identifier styles. Random samples are ``random_rows`` digests, each
+    written in the usual key alphabets.
     """
     spark = documents.sparkSession
     drawn = sample_exactly(documents.select("doc_id").dropna(), sample_rows, seed, "doc_id")
-    texts = documents.join(F.broadcast(drawn), "doc_id", "left_semi").select("text")
-    texts = texts.union(spark.range(1, numPartitions=1).select(F.lit(f"{_CODE_WORDS} " * 16)))
-    phrases = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]++(?:[\s,.]++[A-Za-z]++){2}\b"), 0)
-    words, draw = F.split(F.lower("phrase"), r"[\s,.]+"), F.pmod(F.xxhash64("phrase"), F.lit(8 * 2100))
+    triples = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]++(?:[\s,.]++[A-Za-z]++){2}\b"), 0)
+    written = documents.join(F.broadcast(drawn), "doc_id", "left_semi").select(F.explode(triples))
+    known = F.split(F.lit(_CODE_WORDS), r"\s+")
+    picks = (F.get(known, F.pmod(F.hash(F.lit(seed + at), "id"), F.size(known))) for at in range(3))
+    phrases = written.union(spark.range(_CODE_PHRASES).select(F.concat_ws(" ", *picks))).toDF("phrase")
+    words, draw = F.split(F.lower("phrase"), r"[\s,.]+"), F.pmod(F.xxhash64("phrase"), F.lit(2100))
     capitalised = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
     styles = [
         F.array_join(words, ""),
@@ -102,15 +107,14 @@ def labelled_samples(
         F.upper(F.array_join(words, "_")),
         capitalised,
         F.concat(F.lit("get"), capitalised, (draw % 100).cast("string")),
-        F.concat_ws("-", words, (draw % 2100).cast("string")),
+        F.concat_ws("-", words, draw.cast("string")),
     ]
-    styled = F.coalesce(*(F.when(draw % len(styles) == at, style) for at, style in enumerate(styles)))
-    ordinary = texts.select(F.explode(phrases).alias("phrase")).select(styled, F.lit(False))
+    ordinary = phrases.select(F.explode(F.array(*styles)), F.lit(False))
 
     digest = F.sha2(F.concat_ws(":", F.lit(seed), "id"), 256)
     base64 = F.base64(F.unhex(digest))
-    letters = F.translate(base64, "+/", "")
-    keys = [F.substring(digest, 1, 16), base64, F.translate(base64, "+/", "-_"), F.upper(letters), F.lower(letters)]
+    letters, url_safe = F.translate(base64, "+/", ""), F.translate(base64, "+/", "-_")
+    keys = [F.substring(digest, 1, 16), base64, url_safe, F.upper(letters), F.lower(letters)]
     random = spark.range(random_rows).select(F.explode(F.array(*keys)), F.lit(True))
     return ordinary.union(random).toDF("sample", "is_random")
 
@@ -145,7 +149,7 @@ def redacted(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Col
         # Four bytes a character make a cut cost its own length, not that of the text before it.
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             gap = between(reached[at], span["start"])
