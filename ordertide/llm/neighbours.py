@@ -2,13 +2,12 @@
 
 Equal vectors are one node, so copies neither crowd a shard nor trap a search. Nodes are dealt to
 shards by a hash of their content, which keeps shards even however the vectors cluster. Every block
-of queries searches every shard, and the best results of all shards are merged.
+of queries searches every shard. A task takes one block and a *shelf* of several shards, so that a
+block travels once per shelf and only each query's best results on the shelf are shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from ordertide.operators.ordering import top_rows
 from ordertide.sources.scratch import materialise, new_folder
 
 _GROUPS = "dimension int, number int, groups long, ids binary, vectors binary"
+_FOUND = pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
 
 
@@ -49,8 +49,9 @@ class NeighbourIndex:
         rows = _usable(vectors)
         nodes = materialise(rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
         content = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("content")
-        members = rows.select("vec_id", content).join(nodes.select(F.expr("vec_id AS node"), content), "content")
-        members.select("node", "vec_id").distinct().write.parquet(f"{index.folder}/members")
+        named = nodes.select(F.col("vec_id").alias("node"), content)
+        members = rows.select("vec_id", content).join(named, "content").select("node", "vec_id")
+        members.distinct().write.parquet(f"{index.folder}/members")
 
         def with_graph(table: pa.Table) -> pa.Table:
             shard = _pack(table)
@@ -62,24 +63,41 @@ class NeighbourIndex:
         return index
 
     def search(
-        self, queries: DataFrame, k: int, beam: int = 96, block_rows: int = 4096, exclude_own: bool = True
+        self,
+        queries: DataFrame,
+        k: int,
+        beam: int = 96,
+        block_rows: int = 16_384,
+        shelf_shards: int = 8,
+        exclude_own: bool = True,
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         ``queries`` has the columns of the indexed table, and its unusable rows get no result. The
         score is the cosine of the original vectors in double precision; ties go to the smaller id.
-        Rows that share an id count as one, with their best score.
+        Rows that share an id count as one, with their best score. Other columns are ignored, and an
+        empty index finds nothing. ``block_rows`` and ``shelf_shards`` bound a task's memory and
+        change no result.
         """
         blocks = materialise(_grouped(_usable(queries), block_rows).applyInArrow(_pack, _GROUPS))
         shards = self.spark.read.parquet(f"{self.folder}/shards")
-        asked = _repeated(blocks, shards, "block", "shard").withColumnsRenamed(
-            {"ids": "query_ids", "vectors": "query_vectors"}
-        )
-        keys, tasks = ["dimension", "shard", "block"], max(1, shards.count())
-        work = _repeated(shards, blocks, "shard", "block").repartition(tasks, *keys)
-        # One more than k, because the best node may hold nothing but the query itself.
-        found = work.join(asked.repartition(tasks, *keys).hint("shuffle_hash"), keys).mapInArrow(
-            partial(_search_shards, count=k + 1, beam=max(beam, k + 1)), "query_id long, node long, score double"
+        shard_count, block_count = _most_groups(shards), _most_groups(blocks)
+        cores = self.spark.sparkContext.defaultParallelism
+        shelves = max(math.ceil(shard_count / shelf_shards), min(shard_count, cores // block_count))
+
+        def dealt(groups: DataFrame, shelf: Column, block: Column) -> GroupedData:
+            copies = groups.select("*", shelf.alias("shelf"), block.alias("block"))
+            numbered = copies.withColumn("task", F.col("shelf") * block_count + F.col("block"))
+            return numbered.repartitionById(shelves * block_count, "task").groupBy("task", "dimension")
+
+        def search_shelf(shelf: pa.Table, block: pa.Table) -> pa.Table:
+            # One more than k, because the best node may hold nothing but the query itself.
+            return _search_shelf(shelf, block, k + 1, max(beam, k + 1))
+
+        found = (
+            dealt(shards, F.col("number") % shelves, _each_below(block_count))
+            .cogroup(dealt(blocks, _each_below(shelves), F.col("number")))
+            .applyInArrow(search_shelf, "query_id long, node long, score double")
         )
         best = materialise(_nearest(found, "node", k + 1).drop("rank"))
         members = self.spark.read.parquet(f"{self.folder}/members")
@@ -100,17 +118,17 @@ def _grouped(vectors: DataFrame, group_rows: int) -> GroupedData:
     """Deal the vectors of each length into groups of about ``group_rows``, one group to a task."""
     sized = vectors.withColumn("dimension", F.size("embedding"))
     counts = materialise(sized.groupBy("dimension").agg(F.ceil(F.count("*") / group_rows).alias("groups")))
-    tasks = counts.agg(F.max("groups")).first()[0] or 1
     drawn = lookup(sized, counts, ["dimension"]).withColumn("draw", F.xxhash64("vec_id", "embedding"))
     numbered = drawn.withColumn("number", F.pmod("draw", "groups").cast("int"))
-    return numbered.repartitionById(tasks, "number").groupBy("dimension", "number")
+    return numbered.repartitionById(_most_groups(counts), "number").groupBy("dimension", "number")
+
+
+def _most_groups(table: DataFrame) -> int:
+    return table.agg(F.max("groups")).first()[0] or 1
 
 
-def _repeated(groups: DataFrame, others: DataFrame, own: str, other: str) -> DataFrame:
-    """Each group once for every group of the other side that has its dimension."""
-    counts = others.groupBy("dimension").agg(F.max("groups").cast("int").alias("others"))
-    paired = lookup(groups.withColumnRenamed("number", own), counts, ["dimension"])
-    return paired.withColumn(other, F.explode(F.sequence(F.lit(0), F.col("others") - 1))).drop("groups", "others")
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _nearest(rows: DataFrame, name: str, count: int) -> DataFrame:
@@ -126,10 +144,10 @@ def _pack(table: pa.Table) -> pa.Table:
     return packed.append_column("vectors", pa.array([values.tobytes()]))
 
 
-def _unpack(table: pa.Table | pa.RecordBatch, row: int, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
+def _unpack(table: pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
     """A group's ids and vectors. Scaling by powers of two changes no cosine, and rules out overflow."""
-    ids = np.frombuffer(table[f"{prefix}ids"][row].as_buffer(), np.int64)
-    data, dimension = table[f"{prefix}vectors"][row].as_buffer(), table["dimension"][row].as_py()
+    ids = np.frombuffer(table["ids"][row].as_buffer(), np.int64)
+    data, dimension = table["vectors"][row].as_buffer(), table["dimension"][row].as_py()
     vectors = np.frombuffer(data, f"f{data.size // (len(ids) * dimension)}").reshape(len(ids), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return ids, np.ldexp(vectors.astype(np.float64), -exponents)
@@ -139,21 +157,31 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], count: int, beam: int) -> Iterator[pa.RecordBatch]:
-    for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-        (ids, vectors), (query_ids, all_queries) = _unpack(batch, row), _unpack(batch, row, "query_")
-        graph = np.frombuffer(batch["graph"][row].as_buffer(), np.int32).reshape(len(ids), -1)
-        points, norms = _unit(vectors), np.linalg.norm(vectors, axis=1)
-        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
-            queries = all_queries[first : first + _QUERIES_AT_ONCE]
-            nodes = beam_search(points, graph, _unit(queries), min(beam, len(ids)))
-            products = np.stack([(vectors[column] * queries).sum(axis=1) for column in nodes.T], axis=1)
-            scores = products / (norms[nodes] * np.linalg.norm(queries, axis=1, keepdims=True))
-            best = np.lexsort((ids[nodes], -scores))[:, :count]
-            yield pa.record_batch(
-                {
-                    "query_id": query_ids[first : first + len(queries)].repeat(best.shape[1]),
-                    "node": ids[np.take_along_axis(nodes, best, axis=1)].ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
+def _search_shelf(shelf: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
+    """Each query's ``count`` best nodes in all shards of a shelf, by their exact cosines."""
+    if not len(shelf) or not len(block):
+        return _FOUND.empty_table()
+    query_ids, queries = _unpack(block, 0)
+    by_shard = [_search_shard(shelf, row, queries, count, beam) for row in range(len(shelf))]
+    nodes, scores = _best(*map(np.hstack, zip(*by_shard)), count)
+    return pa.table([query_ids.repeat(nodes.shape[1]), nodes.ravel(), scores.ravel()], schema=_FOUND)
+
+
+def _search_shard(
+    shelf: pa.Table, row: int, all_queries: np.ndarray, count: int, beam: int
+) -> tuple[np.ndarray, ...]:
+    ids, vectors = _unpack(shelf, row)
+    graph = np.frombuffer(shelf["graph"][row].as_buffer(), np.int32).reshape(len(ids), -1)
+    points, norms, found = _unit(vectors), np.linalg.norm(vectors, axis=1), []
+    for first in range(0, len(all_queries), _QUERIES_AT_ONCE):
+        queries = all_queries[first : first + _QUERIES_AT_ONCE]
+        nodes = beam_search(points, graph, _unit(queries), min(beam, len(ids)))
+        products = np.stack([(vectors[column] * queries).sum(axis=1) for column in nodes.T], axis=1)
+        scores = products / (norms[nodes] * np.linalg.norm(queries, axis=1, keepdims=True))
+        found.append(_best(ids[nodes], scores, count))
+    return tuple(map(np.vstack, zip(*found)))
+
+
+def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((nodes, -scores))[:, :count]
+    return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)
