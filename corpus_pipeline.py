@@ -5,6 +5,10 @@ the last return the columns they were given, extra ones included. A null text co
 stays null, rows without an id are judged like any other, and no rows give no rows.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from ordertide.llm.jobs import WORD_VOCABULARY, trained_quality_network
 from ordertide.llm.quality import keep_good_documents
 from ordertide.llm.secret_scan import MarkovRatio, labelled_samples, redact_secrets
 from ordertide.llm.simhash import drop_near_duplicates
-from ordertide.sources.scratch import new_folder
+from ordertide.session import build_session
+from ordertide.sources.files import exists, move
+from ordertide.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +65,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes a new Parquet table, which the next one reads."""
+    """Apply all stages to ``documents``. Each writes a Parquet table, which the next one reads.
+
+    A table gets its stage's name only once it is whole, and a stage whose table is there is not run
+    again. So a stopped run goes on where it was, and other input needs a new ``output_dir``.
+    """
     folder, docs = output_dir or new_folder(spark), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table, draft = f"{folder}/{name}", f"{folder}/unfinished-{name}-{uuid.uuid4().hex}"
+        if not exists(spark, table):
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            move(spark, draft, table)
+        docs = spark.read.parquet(table)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for each stage's table; a stopped run resumes there")
+    arguments, spark = parser.parse_args(argv), build_session()
+    run(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{arguments.output}/{name}').count()} documents")
+
+
+if __name__ == "__main__":
+    main()
