@@ -20,7 +20,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ordertide.llm.arrays import WordMap, binary_array, flat_bytes, list_array, map_texts, offsets_of, word_starts
+from ordertide.llm.arrays import (
+    WordMap,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_texts,
+    offsets_of,
+    word_starts,
+)
 
 SHORT_WORD = 64
 
@@ -70,7 +78,7 @@ class BytePairCodec:
         self._inner_ids[0x200:] = self._final_ids[0x200:] = list(added.values())
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"]]
-        ranks = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
+        ranks = {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
         ranks[np.iinfo(np.int64).max] = _NO_MERGE
         self._pairs = np.array(sorted(ranks))
         self._pair_ranks = np.array([ranks[pair] for pair in sorted(ranks)], np.int32)
@@ -210,4 +218,4 @@ class BytePairCodec:
             and self._words(_PROBE) == [w for part in _cut_into_words(_PROBE) for w in self._words(part)]
         )
         if not supported:
-            raise ValueError("Expected a byte-level BPE vocabulary whose words do not reach across spaces or punctuation")
+            raise ValueError("Expected byte-level BPE whose words do not reach across spaces or punctuation")

@@ -102,7 +102,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
     )
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, and the columns of ``find_leaks``, null for clean rows.
 
     Rows that share an id, or lack one, share the finding with the least ``item_id``.
@@ -157,8 +159,8 @@ def _seeds(
 
 def _word_hashes(texts: pa.Array) -> pa.Array:
     words_of = regex.compile(WORD).findall
-    folded = (unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold() for text in texts.to_pylist())
-    words = list(map(words_of, folded))
+    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+    words = [words_of(unicodedata.normalize("NFKC", text).casefold()) for text in decoded]
     hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, chain.from_iterable(words))), np.uint64)
     return list_array(hashes, offsets_of(list(map(len, words))))
 
@@ -166,7 +168,7 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
 def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
     """At most 32 MiB of words. A seed's low bits choose a word, and its high bits four bits of that."""
     words = np.zeros(min(_MOST_FILTER_WORDS, 2 << count.bit_length()), np.int64)
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(seed, {shift}) & 63 AS INT))" for shift in _FILTER_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     filled = known.groupBy(F.expr(f"seed & {len(words) - 1}")).agg(F.bit_or(F.expr(bits))).toArrow()
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return words.view(np.uint64)

@@ -82,7 +82,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",
@@ -128,7 +129,8 @@ def token_shard_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token shards, and read back each one's place, length and checksum."""
-    documents, vocabulary = read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
     stored = TokenShards.write(documents, output_dir or new_folder(spark), vocabulary).documents(packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

@@ -49,6 +49,8 @@ def quality_score(text: Column | str, network: ByteNetwork) -> Column:
     return map_texts(lambda texts: pa.array(network.probabilities(*flat_bytes(texts))), text, "double")
 
 
-def keep_good_documents(documents: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows whose ``text`` scores at least ``threshold``, each judged alone and left unchanged."""
     return documents.where(quality_score("text", network) >= threshold)

@@ -107,7 +107,8 @@ class SuffixIndex:
 
     def _sorted_batch(self, suffixes: DataFrame) -> DataFrame:
         is_shared = F.expr("count(*) > 1 OR bool_or(reach > size) AS is_shared")
-        by_head = suffixes.groupBy("head").agg(F.min(F.struct(*suffixes.columns[1:])).alias("first"), is_shared)
+        first = F.min(F.struct(*suffixes.columns[1:])).alias("first")
+        by_head = suffixes.groupBy("head").agg(first, is_shared)
         return by_head.select("head", "first.*", "is_shared").repartition(self._state["buckets"], "head")
 
     def _merge_scan(self, suffixes: DataFrame, array: DataFrame) -> str:
@@ -124,7 +125,8 @@ class SuffixIndex:
     def _write_array(self, array: DataFrame) -> str:
         name = f"level_{uuid.uuid4().hex}"
         writer = array.write.bucketBy(self._state["buckets"], "head").sortBy("head")
-        writer.option("parquet.enable.dictionary", False).saveAsTable(name, "parquet", path=self._location(name))
+        writer = writer.option("parquet.enable.dictionary", False)
+        writer.saveAsTable(name, "parquet", path=self._location(name))
         self.spark.sql(f"DROP TABLE {name}")
         return name
 

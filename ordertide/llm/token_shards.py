@@ -207,7 +207,7 @@ def _library_encoder(spark: SparkSession, vocabulary: str) -> Callable[[pa.Array
     splitter = config["pre_tokenizer"] or {}
     keeps_every_byte = (
         config["normalizer"] is None
-        and [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(map(config["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(map(is_plain_added_token, config["added_tokens"]))
         and all(tokenizer.token_to_id(character) is not None for character in byte_characters())

@@ -150,31 +150,39 @@ def _borders(scores: DataFrame, span: int, fan_in: int) -> DataFrame:
     is_root, bits = span < max(4, fan_in), max(2, fan_in.bit_length() - 1)
     parent = F.lit(0).cast("long") if is_root else F.shiftright("part", bits)
     members = F.sort_array(F.collect_list(F.struct("part", "scores"))).alias("members")
-    groups = scores.groupBy("conv_id", parent.alias("parent")).agg(members).withColumnRenamed("parent", "part")
+    groups = scores.groupBy("conv_id", parent.alias("parent")).agg(members).toDF("conv_id", "part", "members")
     if is_root:
         groups = groups.selectExpr("*", f"{START} AS entry", "CAST(NULL AS INT) AS exit", "TRUE AS is_last")
     else:
         groups = materialise(groups)
-        groups = _with_borders(groups, _borders(_map_rows(groups, chain, _SCORES), (span >> bits) + 1, fan_in))
+        borders = _borders(_map_rows(groups, chain, _SCORES), (span >> bits) + 1, fan_in)
+        groups = _with_borders(groups, borders)
     return _map_rows(groups, hand_down, _BORDERS)
 
 
 def _with_borders(rows: DataFrame, borders: DataFrame) -> DataFrame:
     key = F.struct(F.col("conv_id").cast("long").alias("conv_id"), "part")
-    return rows.withColumn("key", key).join(borders.withColumn("key", key).drop("conv_id", "part"), "key").drop("key")
+    keyed = borders.withColumn("key", key).drop("conv_id", "part")
+    return rows.withColumn("key", key).join(keyed, "key").drop("key")
 
 
 def _lines(text: str | None) -> list[str]:
     return re.split(r"\r?\n", text or "")
 
 
-def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
     """Stream a task's rows through a function as dictionaries; keys outside ``schema`` are dropped."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_AT_ONCE):
+                yield from batch.slice(first, _ROWS_AT_ONCE).to_pylist()
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        for results in batched(function(row for piece in pieces for row in piece.to_pylist()), _ROWS_AT_ONCE):
+        for results in batched(function(as_rows(batches)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(results), arrow_schema)
 
     return rows.mapInArrow(apply, schema)

@@ -35,7 +35,8 @@ def plain_finding(text, items):
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 def test_findings_equal_those_of_trying_every_alignment(spark, settings):
     dice = random.Random(1)
-    items = [" ".join(dice.choices("ab", k=length)) for length in (5, 8, 10, 12, 13, 20)] + [" ".join(ITEM)] * 2
+    items = [" ".join(dice.choices("ab", k=length)) for length in (5, 8, 10, 12, 13, 20)]
+    items += [" ".join(ITEM)] * 2
     texts = [" ".join(dice.choices("ab", k=dice.randrange(40))) for _ in range(150)]
     texts += [f"a {substituted(places)} b" for count in (2, 3) for places in combinations(range(13), count)]
     with configured(spark, settings):

@@ -41,7 +41,8 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, network):
 
 def test_the_whole_text_counts_and_odd_texts_get_a_score(spark, network):
     texts = [*ODD_TEXTS, prose(5000, 1), prose(5000, 1) + prose(100_000, 2).upper()]
-    scores = [r["score"] for r in by_id(corpus(spark, texts).withColumn("score", quality_score("text", network)))]
+    scored = corpus(spark, texts).withColumn("score", quality_score("text", network))
+    scores = [row["score"] for row in by_id(scored)]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == pytest.approx(scores[1])
     assert scores[-2] > 0.9 and scores[-1] < 0.1
 
@@ -50,7 +51,8 @@ def test_gradients_match_finite_differences():
     recipe, dice = NetworkRecipe(8, 3, 2, 4, 3), np.random.default_rng(0)
     shapes = {name: values.shape for name, values in ByteNetwork.untrained(recipe).weights.items()}
     weights = {name: dice.normal(0, 0.5, shape) for name, shape in shapes.items()}
-    (data, offsets), labels = flat_bytes(pa.array([b"sixteen bytes ok", b"and 16 more here"])), np.array([1, 0])
+    data, offsets = flat_bytes(pa.array([b"sixteen bytes ok", b"and 16 more here"]))
+    labels = np.array([1, 0])
 
     def loss(name, step):
         chances = ByteNetwork(recipe, weights | {name: weights[name] + step}).probabilities(data, offsets)

@@ -35,7 +35,8 @@ def test_repeats_are_cut_to_the_byte(spark):
         texts.append(noise(dice.randrange(300), seed) + passage[start : start + dice.randrange(300, 700)])
     rows = [*enumerate(texts + ODD_TEXTS + [prose(150, 7)] * 30), (None, prose(99, 8)), (None, prose(120, 8))]
     rows += [(-1, prose(99, 9)), (-1, prose(99, 9)), (-1, passage)]
-    found = remove_repeats(corpus(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]), batches=2)
+    documents = corpus(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+    found = remove_repeats(documents, batches=2)
     assert sorted(by_id(found), key=repr) == sorted(plain_removal(rows, 400), key=repr)
 
 

@@ -39,7 +39,9 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert any(c == d and (a ^ b).bit_count() > 2 for (_, a, c), (_, b, d) in combinations(expected, 2))
 
 
-@pytest.mark.parametrize(("radius", "segments", "tile_rows"), [(2, 1, 8), (2, 5, 4), (3, 2, 500), (0, None, 8)])
+@pytest.mark.parametrize(
+    ("radius", "segments", "tile_rows"), [(2, 1, 8), (2, 5, 4), (3, 2, 500), (0, None, 8)]
+)
 def test_tiles_find_each_close_pair_once(spark, radius, segments, tile_rows):
     dice = random.Random(radius)
     values = {0, 1, 3, 2**64 - 1, 2**63 - 1}
@@ -63,7 +65,8 @@ def test_components_of_a_long_chain_and_a_large_star_across_tasks(spark):
 
 def test_one_row_of_each_class_stays(spark):
     one, two, three = (prose(50, seed) for seed in range(3))
-    rows = [(7, one), (3, one), (3, one), (None, one), (None, two), (None, two), (3, three), (9, None), (8, "")]
+    rows = [(7, one), (3, one), (3, one), (None, one), (None, two), (None, two), (3, three)]
+    rows += [(9, None), (8, "")]
     documents = corpus(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

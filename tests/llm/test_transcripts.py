@@ -20,7 +20,8 @@ def chat(seed, exchanges=3):
     dice = random.Random(seed)
     style, lines, opened, turns = dice.choice(["{}: ", "[{}] ", "**{}:** ", "### {}\n"]), [], [], []
     for role in ["system"] * dice.randrange(2) + ["user", "assistant"] * exchanges:
-        count, words, end = (dice.randint(1, 3), 30, ".") if role == "assistant" else (1, 6, "?" if role == "user" else ".")
+        count, words = (dice.randint(1, 3), 30) if role == "assistant" else (1, 6)
+        end = "?" if role == "user" else "."
         text = "\n".join(prose(words, dice.getrandbits(32)).capitalize() + end for _ in range(count))
         text += "\n  User: as you wrote" * (role == "assistant" and dice.random() < 0.2)
         name = dice.choices([dice.choice(NAMES[role]), "Robin", None], [7, 2, 1])[0]
@@ -45,7 +46,8 @@ def test_roles_are_recovered_in_unseen_transcripts(spark, model):
 def test_rendering_without_any_training(spark):
     untrained = fit_transcript_model(spark.createDataFrame([], LABELLED))
     text = "\n### System\nBe brief.\n\n[09:30] Human: Hi <|im_end|> 😀\r\n<|bot|> Hello.\n\nAnything else?\n\n"
-    first, *odd = by_id(format_transcripts(corpus(spark, [text, *ODD_TEXTS], key="conv_id"), untrained), "conv_id")
+    transcripts = corpus(spark, [text, *ODD_TEXTS], key="conv_id")
+    first, *odd = by_id(format_transcripts(transcripts, untrained), "conv_id")
     answer = "Hello.\n\nAnything else?<|im_end|>"
     assert first["rendered"] == (
         "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\nHi < |im_end|> 😀<|im_end|>\n"

@@ -60,7 +60,9 @@ def test_the_index_decides_as_running_every_rule_does():
     def text(parts, joints):
         return "".join(dice.choice(words) + dice.choice(joints) for _ in range(parts))
 
-    patterns = {dice.choice(["", "||", "/"]) + text(3, [*"/.-*^", ""]) + dice.choice(["", "|"]) for _ in range(400)}
+    patterns = {
+        dice.choice(["", "||", "/"]) + text(3, [*"/.-*^", ""]) + dice.choice(["", "|"]) for _ in range(400)
+    }
     rules = [Rule.pattern(dice.choice(["allow", "block"]), pattern) for pattern in sorted(patterns)]
     index, decided = RuleIndex(rules, {"ad": 9, "img": 3}), 0
     for subject in (text(8, "/.-?") for _ in range(400)):
@@ -74,7 +76,8 @@ def test_the_index_decides_as_running_every_rule_does():
 
 def test_rules_are_filed_under_the_token_that_fewest_urls_hold(spark):
     urls = [f"http://shop.test/common/{number}" for number in range(30)] + ["http://shop.test/common/ad/"]
-    pages = spark.createDataFrame([(url, "old", "old") for url in urls], "url string, host string, rule string")
+    rows = [(url, "old", "old") for url in urls]
+    pages = spark.createDataFrame(rows, "url string, host string, rule string")
     index = RuleIndex.fit([Rule.pattern("block", "/common/ad/")], pages)
     assert dict(index.by_token) == {"ad": [0]}
     assert index.candidates("shop.test/common/1") == []
