@@ -43,7 +43,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     taken = inspect.signature(job).parameters
     if unused := sorted(folders.keys() - taken.keys()):
         raise SystemExit(f"{arguments.job} takes no {', '.join(unused)}")
-    result = job(spark, arguments.data, **folders, **({"output_dir": arguments.output} if "output_dir" in taken else {}))
+    if "output_dir" in taken:
+        folders["output_dir"] = arguments.output
+    result = job(spark, arguments.data, **folders)
     if arguments.output:
         return Outputs(spark, arguments.output).write(f"results/{arguments.job}", result)
     return result
@@ -71,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the Parquet input tables")
     run.add_argument("--output", help="folder for the result, reports and models")
     for name, content in EARLIER_OUTPUTS.items():
-        run.add_argument(f"--{name.replace('_', '-')}", help=f"an earlier job's output folder, for its {content}")
+        run.add_argument(f"--{name.replace('_', '-')}", help=f"an earlier output folder, for its {content}")
 
     stages = commands.add_parser("stages", help="go from a folder of CSV exports to model results")
     stages.add_argument("exports", help="folder of CSV exports")

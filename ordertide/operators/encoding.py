@@ -51,14 +51,19 @@ def with_codes(
     return lines
 
 
-def with_other_codes(rows: DataFrame, codes: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_other_codes(
+    rows: DataFrame, codes: DataFrame, others: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Turn model input coded by ``codes`` into that of another fit; null where it never saw the category."""
     pairs = codes.alias("own").join(
-        others.alias("other"), F.expr("own.column_name = other.column_name AND own.category <=> other.category")
+        others.alias("other"),
+        F.expr("own.column_name = other.column_name AND own.category <=> other.category"),
     )
     for column in columns:
         coded, table = f"{column}_encoded", pairs.where(F.col("own.column_name") == column)
-        table = table.selectExpr("double(own.sorted_code) AS own_code", f"double(other.sorted_code) AS {coded}")
+        table = table.selectExpr(
+            "double(own.sorted_code) AS own_code", f"double(other.sorted_code) AS {coded}"
+        )
         rows = translate(rows.withColumnRenamed(coded, "own_code"), table, "own_code", coded).drop("own_code")
     return rows
 

@@ -27,5 +27,8 @@ def accuracy(predictions: DataFrame, keys: Sequence[str] = (), places: int | Non
     scores = {"rmse": F.sqrt(mse), "mae": F.avg(F.abs(error)), "r2": r2}
     return predictions.groupBy(*keys).agg(
         F.count("*").alias("n_scored"),
-        *((score if places is None else F.bround(score, places)).alias(name) for name, score in scores.items()),
+        *(
+            (score if places is None else F.bround(score, places)).alias(name)
+            for name, score in scores.items()
+        ),
     )

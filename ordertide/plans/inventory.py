@@ -36,8 +36,8 @@ class StockPolicy:
 def current_costs(entries: DataFrame) -> DataFrame:
     """Each product's latest cost entry. Amounts that are not positive and finite become null."""
     amounts = ("unit_cost", "ordering_cost", "holding_rate")
-    latest = entries.groupBy("product_code").agg(F.max_by(F.struct("*"), "cost_id").alias("entry")).select("entry.*")
-    return latest.select(
+    latest = entries.groupBy("product_code").agg(F.max_by(F.struct("*"), "cost_id").alias("entry"))
+    return latest.select("entry.*").select(
         "product_code",
         *(F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).alias(name) for name in amounts),
         F.expr("IF(lead_time_days >= 0, lead_time_days, NULL) AS lead_time_days"),
@@ -73,7 +73,8 @@ def economic_order_quantity(
     demand = F.col("units_sold") / days * DAYS_PER_YEAR
     unit_price = F.col("revenue") / F.col("units_sold")
     order_cost = F.coalesce("ordering_cost", F.lit(policy.order_cost))
-    holding_cost = F.coalesce("holding_rate", F.lit(policy.holding_rate)) * F.coalesce("unit_cost", unit_price)
+    holding_rate = F.coalesce("holding_rate", F.lit(policy.holding_rate))
+    holding_cost = holding_rate * F.coalesce("unit_cost", unit_price)
     best = F.sqrt(F.try_divide(2 * demand * order_cost, holding_cost))
     quantity = F.greatest(F.round(best).try_cast("bigint"), F.lit(1))
     costs = current_costs(inputs.table("product_costs", optional=True))

@@ -64,7 +64,9 @@ def merge_sales(store: Store, kind: ProfileKind, sales: DataFrame) -> DataFrame:
     return with_change_type(read_profiles(store, kind), changes, [kind.key])
 
 
-def load_saved(kind: ProfileKind, inputs: Inputs, outputs: Outputs, export_dir: str | None = None) -> DataFrame:
+def load_saved(
+    kind: ProfileKind, inputs: Inputs, outputs: Outputs, export_dir: str | None = None
+) -> DataFrame:
     """The usable saved or exported profiles; the others go to quarantine with their reason."""
     if export_dir:
         saved = profile_json.read_export(inputs.spark, kind, f"{export_dir}/{EXPORT_FOLDER}")
@@ -269,7 +271,8 @@ def export_updated_profiles(
 def _parse_saved(kind: ProfileKind, inputs: Inputs, store_dir: str | None) -> DataFrame:
     """The documents of the kind's store, if there is one, or else its saved ones, each with a ``reason``."""
     if store_dir and (store := open_profile_store(Outputs(inputs.spark, store_dir), kind)).version():
-        return stored_documents(store, kind).selectExpr("*", "string(NULL) profile_json", "string(NULL) reason")
+        stored = stored_documents(store, kind)
+        return stored.selectExpr("*", "string(NULL) profile_json", "string(NULL) reason")
     return profile_json.parse_profiles(kind, inputs.table(f"saved_{kind.name}", optional=True))
 
 

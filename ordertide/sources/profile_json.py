@@ -95,7 +95,7 @@ def read_snapshot(spark: SparkSession, kind: ProfileKind, folder: str) -> DataFr
 
 
 def write_export(spark: SparkSession, sections: Mapping[str, DataFrame], folder: str) -> None:
-    """Write the documents of each kind as JSON lines. They replace an older export together, or not at all."""
+    """Write each kind's documents as JSON lines, which replace an older export together or not at all."""
     manifests, edition = Manifests(spark, f"{folder}/commits"), uuid.uuid4().hex
     for section, documents in sections.items():
         write_snapshot(documents, f"{folder}/{edition}/{section}")

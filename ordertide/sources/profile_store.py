@@ -78,7 +78,8 @@ def imported_profiles(kind: ProfileKind, documents: DataFrame) -> dict[str, Data
         f"{kind.name}_regions": documents.select(kind.key, F.explode(regions).alias("region", "line_count")),
     }
     if kind is RETAILERS:
-        members = documents.select(kind.key, F.posexplode(partners).alias("position", kind.partner, "line_count"))
+        member = F.posexplode(partners).alias("position", kind.partner, "line_count")
+        members = documents.select(kind.key, member)
         return tables | {f"{kind.name}_partners": members.withColumn("first_seen", first_seen)}
 
     def buyers(documents: DataFrame) -> DataFrame:
@@ -101,12 +102,17 @@ def stored_documents(store: Store, kind: ProfileKind) -> DataFrame:
     if kind is RETAILERS:
         nested, nobody = F.map_from_arrays(in_order[kind.partner], in_order["line_count"]), F.create_map()
     else:
-        members, nested, nobody = members.union(store.read("repeated_buyers")), in_order[kind.partner], F.array()
+        members = members.union(store.read("repeated_buyers"))
+        nested, nobody = in_order[kind.partner], F.array()
     by_region = F.map_from_entries(F.sort_array(F.collect_list(F.struct("region", "line_count"))))
     return (
         store.read(kind.name)
         .join(members.groupBy(kind.key).agg(nested.alias(partners)), kind.key, "left")
-        .join(store.read(f"{kind.name}_regions").groupBy(kind.key).agg(by_region.alias(regions)), kind.key, "left")
+        .join(
+            store.read(f"{kind.name}_regions").groupBy(kind.key).agg(by_region.alias(regions)),
+            kind.key,
+            "left",
+        )
         .withColumns({partners: F.coalesce(partners, nobody), regions: F.coalesce(regions, F.create_map())})
         .select(kind.key, *DOCUMENTS[kind.name].names)
     )

@@ -127,7 +127,8 @@ class Store:
         if count == 1 and not bits:
             return runs
         merged = self._read(name, runs[-count:])
-        return [*runs[:-count], self._write(name, merged if bits else merged.hint("rebalance"), version, bits)]
+        laid_out = merged if bits else merged.hint("rebalance")
+        return [*runs[:-count], self._write(name, laid_out, version, bits)]
 
     def _write(self, name: str, rows: DataFrame, version: int, bucket_bits: int = 0) -> Run:
         run, keys = Run(f"{version:010d}-{uuid.uuid4().hex[:12]}", 0, bucket_bits), self.tables[name].keys

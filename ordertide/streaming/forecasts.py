@@ -59,7 +59,9 @@ def start_live_forecasts(
     def changes_for(batch: DataFrame) -> Changes:
         judged = features.judge_lines(store, batch, region_map)
         sales = materialise(features.live_features(store, judged.where(F.isnull("rule_name")), scorer))
-        model, log = learn_in_order(current_model(store), sales, FORECAST_LINE.names, learns=F.col("accepted"))
+        model, log = learn_in_order(
+            current_model(store), sales, FORECAST_LINE.names, learns=F.col("accepted")
+        )
         return {
             **features.feature_state_changes(sales),
             "model": model.to_table(store.spark),

@@ -70,7 +70,8 @@ def start_profile_lookups(
             partial(profile_changes, store, PRODUCTS, sales, ARRIVAL_ORDER),
         )
         counts = new_buyers.groupBy(PRODUCTS.key).agg(F.count("*").alias("buyer_count"))
-        return {**retailers, **products, "buyer_counts": counts, "answers": by_retailer.join(by_product, "line_id")}
+        answers = by_retailer.join(by_product, "line_id")
+        return {**retailers, **products, "buyer_counts": counts, "answers": answers}
 
     return start_query(feed.drop("product_name").dropDuplicates(["line_id"]), store, changes_for, interval)
 
@@ -80,25 +81,27 @@ def stream_profile_lookups(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     store = Store(spark, outputs.path("lookup_stream"), LOOKUP_TABLES)
     if not store.version():
-        saved = concurrently(spark, *(partial(load_saved, kind, inputs, outputs) for kind in (RETAILERS, PRODUCTS)))
-        bootstrap_lookups(*saved, store)
+        loads = (partial(load_saved, kind, inputs, outputs) for kind in (RETAILERS, PRODUCTS))
+        bootstrap_lookups(*concurrently(spark, *loads), store)
     start = partial(start_profile_lookups, region_map=inputs.region_map, store=store)
     replay_table(inputs.table("order_feed"), store, start)
     return store.read("answers")
 
 
 def _with_sales_so_far(store: Store, kind: ProfileKind, batch: DataFrame, last_time: str) -> DataFrame:
-    """Each line with its key's stored profile, the ``sales`` and ``units`` up to and with it, and its ``gap``."""
+    """Each line with its stored profile, its ``gap``, and the ``sales`` and ``units`` up to and with it."""
     is_sale = F.col("is_sale")
     lines = batch.withColumn("is_sale", first_violation(sale_rules()).isNull())
     lines = lines.select(kind.key, *ARRIVAL_ORDER, "order_ts", "order_quantity", is_sale)
-    own = {"sales": is_sale.cast(LONG), "units": F.when(is_sale, F.col("order_quantity")).otherwise(0).cast(DOUBLE)}
+    units = F.when(is_sale, F.col("order_quantity")).otherwise(0)
+    own = {"sales": is_sale.cast(LONG), "units": units.cast(DOUBLE)}
     measures = {name: total(value) for name, value in own.items()}
     measures["last_sale"] = greatest(F.when(is_sale, F.struct(*ARRIVAL_ORDER, "order_ts")))
     lines = with_running(lines, [kind.key], ARRIVAL_ORDER, measures)
     lines = lookup(lines, materialise(store.read(kind.name, only=batch)), [kind.key], key_source=batch)
     gap = F.zeroifnull(elapsed_days(F.col("order_ts"), F.coalesce("last_sale.order_ts", last_time)))
-    return lines.withColumns({name: F.col(name) + value for name, value in own.items()} | {"gap": F.when(is_sale, gap)})
+    so_far = {name: F.col(name) + value for name, value in own.items()}
+    return lines.withColumns(so_far | {"gap": F.when(is_sale, gap)})
 
 
 def _retailer_answers(store: Store, batch: DataFrame) -> DataFrame:
@@ -127,17 +130,19 @@ def _retailer_answers(store: Store, batch: DataFrame) -> DataFrame:
 
 def _product_answers(store: Store, batch: DataFrame, new_buyers: DataFrame) -> DataFrame:
     firsts = new_buyers.selectExpr("first_line_id AS line_id", "1L AS new_buyer")
-    lines = materialise(_with_sales_so_far(store, PRODUCTS, batch, "last_sale_date").join(firsts, "line_id", "left"))
+    lines = _with_sales_so_far(store, PRODUCTS, batch, "last_sale_date")
+    lines = materialise(lines.join(firsts, "line_id", "left"))
     measures = {
         "buyer_count": total(F.col("new_buyer")),
         "last_gap": greatest(F.when(F.col("is_sale"), F.struct(*ARRIVAL_ORDER, "gap"))),
     }
     opening = store.read("buyer_counts", only=batch).withColumn("last_gap", F.lit(None))
     found = (F.col("sales") > 0) | F.isnotnull("total_orders")
+    is_slow = F.coalesce("gap", "last_gap.gap") >= SLOW_MOVER_DAYS
     return with_running(lines, [PRODUCTS.key], ARRIVAL_ORDER, measures, opening=opening).select(
         "line_id",
         found.alias("product_found"),
         F.when(found, F.zeroifnull("total_orders") + F.col("sales")).alias("total_orders"),
         F.when(found, F.col("buyer_count") + F.zeroifnull("new_buyer")).alias("buyer_count"),
-        F.coalesce(F.coalesce("gap", "last_gap.gap") >= SLOW_MOVER_DAYS, "is_slow_mover").alias("is_slow_mover"),
+        F.coalesce(is_slow, "is_slow_mover").alias("is_slow_mover"),
     )

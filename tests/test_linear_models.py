@@ -199,7 +199,11 @@ def test_unusable_saved_models_are_reported(spark, awkward_dir, tmp_path):
 
 def test_lines_that_are_only_predicted_change_no_weight(spark):
     table = spark.range(300).selectExpr(
-        "id AS line_id", "id AS row_index", "id % 3 > 0 AS fair", "IF(fair, sin(id), 1e200) AS x", f"2 * x AS {TARGET}"
+        "id AS line_id",
+        "id AS row_index",
+        "id % 3 > 0 AS fair",
+        "IF(fair, sin(id), 1e200) AS x",
+        f"2 * x AS {TARGET}",
     )
     model, log = learn_in_order(LinearModel("m", 1.0, (Term("x", 0.5),)), table, learns=table.fair)
     fair = table.where("fair").toPandas()

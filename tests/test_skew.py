@@ -34,7 +34,8 @@ def skewed(spark):
 def cuts(request, spark):
     """Keep the cuts in the plan, in tables that are broadcast, or in tables too large for that."""
     in_tables = {settings.INLINE_PIECES: "8"}
-    with configured(spark, {"listed": {}, "tabled": in_tables, "shuffled": in_tables | NO_BROADCAST}[request.param]):
+    layouts = {"listed": {}, "tabled": in_tables, "shuffled": in_tables | NO_BROADCAST}
+    with configured(spark, layouts[request.param]):
         yield
 
 
@@ -74,7 +75,8 @@ def test_twenty_thousand_pieces_equal_a_plain_window_and_stay_out_of_the_plan(sp
         assert pieces.agg(F.max("piece")).first()[0] > 20_000
         result = with_running(rows, ["key"], ORDER, {"n": line_count()}, sample=sample)
         plain = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)) - 1
-        assert result.select((F.col("n") == plain).alias("same")).groupBy("same").count().collect() == [(True, 700_000)]
+        compared = result.select((F.col("n") == plain).alias("same"))
+        assert compared.groupBy("same").count().collect() == [(True, 700_000)]
     assert len(plan_of(result)) < 50_000
 
 

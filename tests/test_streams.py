@@ -110,7 +110,8 @@ def run_with_stops(spark, name, data_dir, folder):
             start(stream).awaitTermination()
         start(stream).awaitTermination()
     if name == LIVE_FORECASTS:
-        assert_every_line_is_accounted_for(Store(spark, f"{folder}/store", forecasts.FORECAST_TABLES), data_dir)
+        written = Store(spark, f"{folder}/store", forecasts.FORECAST_TABLES)
+        assert_every_line_is_accounted_for(written, data_dir)
     return rows_of(result())
 
 
@@ -149,7 +150,9 @@ def test_a_finished_replay_is_not_applied_again(spark, sample_dir, tmp_path):
     assert "RocksDB" in (tmp_path / "drift_stream/checkpoint/offsets/0").read_text()
 
 
-def test_replays_that_die_in_their_second_batch_resume_to_the_same_rows(spark, sample_dir, tmp_path, monkeypatch):
+def test_replays_that_die_in_their_second_batch_resume_to_the_same_rows(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     publish, stopped = Manifests.publish, set()
 
     def die_once(self, number, content):
