@@ -22,6 +22,8 @@ from ordertide.sources.scratch import materialise
 
 SAMPLES_PER_PIECE = 32
 
+_SHORT_SEARCH = 32
+
 
 @dataclass(frozen=True)
 class ListedPieces:
@@ -192,12 +194,16 @@ def with_range_number(rows: DataFrame, order: Sequence[str], count: int, name: s
 def _search(rows: DataFrame, columns: Sequence[str], place: str, length: int) -> DataFrame:
     """Advance ``place`` to the last of ``_starts`` that is not after the row.
 
-    It is a binary search with one projection per step, so that it stays in generated code.
+    It is a binary search with one projection per step, so that it stays in generated code. A filter
+    on ``place`` that Spark pushed through these would triple in size at each. So a long search ends
+    in a generator of one row, which no such filter can pass.
     """
     rows = rows.withColumn("_position", F.struct(*columns))
     for power in reversed(range((length - 1).bit_length())):
         ahead = f"{place} + {1 << power}"
         rows = rows.withColumn(place, F.expr(f"IF(get(_starts, {ahead}) <= _position, {ahead}, {place})"))
+    if length > _SHORT_SEARCH:
+        rows = rows.withColumn(place, F.explode(F.array(place)))
     return rows.drop("_position")
 
 

@@ -80,6 +80,12 @@ def test_twenty_thousand_pieces_equal_a_plain_window_and_stay_out_of_the_plan(sp
     assert len(plan_of(result)) < 50_000
 
 
+def test_a_filter_on_the_piece_does_not_multiply_the_search(skewed):
+    first_run = with_range_number(skewed, ["id"], 500, "run").where("run = 0")
+    assert plan_of(first_run).count("<=") < 50
+    assert sorted(row.id for row in first_run.collect()) == list(range(ROWS // 500))
+
+
 def test_no_piece_is_much_larger_than_a_fair_share(spark, skewed):
     pieces = SkewSample.of(skewed, skewed.columns).pieces(["key"], ORDER)
     sizes = pieces.assign(skewed, "piece").groupBy("key", "piece").count()
