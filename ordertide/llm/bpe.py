@@ -116,6 +116,20 @@ class BytePairCodec:
 
         return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
+    def round_trip(self, text: Column | str) -> tuple[Column, Column]:
+        """A text's array of ids and their decoded text, as ``encode`` and ``decode`` give them.
+
+        Selected together they take one Python worker per task, where those two take one each.
+        """
+        by_word = WordMap(self.encode_words, pa.int32())
+
+        def encode_and_spell(texts: pa.Array) -> pa.Array:
+            ids = list_array(*by_word(texts))
+            return pa.StructArray.from_arrays([ids, self._spell(ids)], ["ids", "spelled"])
+
+        both = map_texts(encode_and_spell, text, "struct<ids: array<int>, spelled: binary>")
+        return both["ids"], F.make_valid_utf8(both["spelled"].cast("string"))
+
     def encode_words(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each of some binary texts."""
         words, counts = [], []

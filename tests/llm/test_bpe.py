@@ -37,6 +37,19 @@ def test_odd_and_long_texts_encode_and_decode_as_the_library_does(spark, codecs)
     assert corpus(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 
+def test_a_round_trip_encodes_once_and_agrees_with_the_library(spark, codecs, capsys):
+    codec, library = codecs
+    texts, (ids, decoded) = [*ODD_TEXTS, prose(40_000, 1)], codec.round_trip("text")
+    result = corpus(spark, texts).withColumns({"ids": ids, "spelled": decoded})
+    result.explain()
+    assert capsys.readouterr().out.count("by_slice(") == 1
+    rows = by_id(result)
+    assert [row["ids"] for row in rows] == [library_ids(library, text) for text in texts]
+    assert all(row["spelled"] == library.decode(row["ids"], skip_special_tokens=False) for row in rows)
+    assert corpus(spark, [None]).select(ids, decoded).collect() == [([], "")]
+    assert corpus(spark, []).select(ids, decoded).collect() == []
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("  \n'stA1.,\xa0 ́"))))
 def test_any_text_encodes_as_the_library_does_however_few_words_are_remembered(codecs, texts):
