@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordertide.llm.arrays import (
+    SLICE_BYTES,
     WordMap,
     binary_array,
     flat_bytes,
+    flat_values,
     list_array,
     offsets_of,
     slices,
@@ -72,28 +74,33 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, documents: DataFrame, folder: str, vocabulary: str, end_id: int = 0, shard_bytes: int = 8 << 20
+        cls, documents: DataFrame, folder: str, vocabulary: str, end_id: int = 0, shard_tokens: int = 8 << 20
     ) -> "TokenShards":
         """Encode each whole ``text`` with a ``tokenizers`` file, add ``end_id``, and write a new folder.
 
         Documents stand in the order of ``doc_id``, null first, then of their text; repeated rows are
-        written each time. A null text is empty. A shard holds whole documents, with about
-        ``shard_bytes`` of text at most.
+        written each time. A null text is empty. A shard holds whole documents, and ends with the one
+        that brings it to ``shard_tokens`` ids. Larger shards make fewer files and need more memory.
         """
         encode = _library_encoder(documents.sparkSession, Path(vocabulary).read_text(encoding="utf-8"))
 
+        def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+            ids, offsets = encode(_as_valid_utf8(batch["text"]))
+            ended = list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+            return pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ended})
+
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start = 0
-            for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], shard_bytes)):
-                ids, offsets = encode(_as_valid_utf8(batch["text"]))
-                matrix = WaveletMatrix.of(np.insert(ids, offsets[1:], end_id))
+            start, pieces = 0, (batch[rows] for batch in batches for rows in slices(batch["text"]))
+            for batch in _fill_shards(map(encoded, pieces), shard_tokens):
+                ids, offsets = flat_values(batch["token_ids"])
+                matrix = WaveletMatrix.of(ids)
                 yield pa.record_batch(
                     {
                         "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                         "start": [start],
                         "n_tokens": [matrix.length],
                         "doc_ids": list_array(batch["doc_id"], np.array([0, len(batch)])),
-                        "doc_tokens": [np.diff(offsets) + 1],
+                        "doc_tokens": [np.diff(offsets)],
                         **{name: [data] for name, data in matrix.buffers().items()},
                     }
                 )
@@ -178,11 +185,28 @@ class TokenShards:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    yield pa.record_batch(function(Shard.from_row(batch, row)))
+                    found = pa.table(function(Shard.from_row(batch, row)))
+                    yield from found.to_batches(1 + len(found) * SLICE_BYTES // (found.nbytes + SLICE_BYTES))
 
         return self._shards().mapInArrow(apply, schema)
 
 
+def _fill_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Regroup encoded documents into one batch per shard, however they were batched before."""
+    held, room = [], shard_tokens
+    for batch in batches:
+        while len(batch):
+            ends = batch["token_ids"].value_lengths().to_numpy().cumsum()
+            taken = min(len(batch), int(ends.searchsorted(room)) + 1)
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - ends[taken - 1]
+            if room <= 0:
+                full, held, room = pa.concat_batches(held), [], shard_tokens
+                yield full
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _as_valid_utf8(texts: pa.Array) -> pa.Array:
     try:
         return texts.cast(pa.large_string())

@@ -10,7 +10,7 @@ from ordertide.llm.corpus import tokenizer_file
 from ordertide.llm.token_shards import Shard, TokenShards
 from ordertide.llm.wavelet import WaveletMatrix
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, configured, table_rows
 
 
 def laid_out(documents, vocabulary):
@@ -40,7 +40,7 @@ def test_shards_give_back_and_search_what_was_written(spark, tmp_path, vocabular
     expected = list(laid_out(zip(ids, texts), vocabulary))
     sequence = [token for row in expected for token in row["token_ids"]]
     path = tokenizer_file(vocabulary)
-    shards = TokenShards.write(corpus(spark, texts, ids), str(tmp_path), path, shard_bytes=1000)
+    shards = TokenShards.write(corpus(spark, texts, ids), str(tmp_path), path, shard_tokens=300)
     assert by_id(shards.documents(), "start") == expected
 
     files = list(tmp_path.glob("shards/*.parquet"))
@@ -58,6 +58,16 @@ def test_shards_give_back_and_search_what_was_written(spark, tmp_path, vocabular
     assert sorted(shards.access(positions).collect()) == list(enumerate(sequence))[::7]
 
 
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_shards_fill_up_whatever_the_size_of_arrow_batches(spark, tmp_path, batch_rows):
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    documents, path = corpus(spark, ["one two three"] * 25), tokenizer_file(jobs.BYTE_VOCABULARY)
+    with configured(spark, {**settings, "spark.sql.shuffle.partitions": "1"}):
+        TokenShards.write(documents, str(tmp_path), path, shard_tokens=40)
+    shards = [Shard.from_row(pq.read_table(file)) for file in tmp_path.glob("shards/*.parquet")]
+    assert sorted((shard.start, shard.matrix.length) for shard in shards) == [(0, 40), (40, 40), (80, 20)]
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     shards = TokenShards.write(corpus(spark, []), str(tmp_path), tokenizer_file(jobs.BYTE_VOCABULARY))
     assert shards.documents().collect() == []
