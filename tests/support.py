@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -111,6 +112,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_of(result: DataFrame, name: str) -> int:
+    """The number of shuffles in a plan that carry the named column."""
+    carried = re.findall(r"\) Exchange\nInput.*", plan_of(result))
+    return sum(bool(re.search(rf"\b{name}#", columns)) for columns in carried)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
