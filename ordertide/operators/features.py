@@ -81,22 +81,20 @@ def model_input_from_cleaned(
 ) -> DataFrame:
     """The model input in one plan, without writing the two stage tables in between.
 
-    Lines are numbered before the daily columns widen them. Point-in-time features are null where
-    there is no past; all others are complete. ``carry`` keeps more of the cleaned columns.
+    Names give way to their scores before the first shuffle, and lines are numbered before the flags
+    and daily columns widen them. Point-in-time features are null where there is no past; all others
+    are complete. ``carry`` keeps more of the cleaned columns.
     """
-
-    def numbered() -> DataFrame:
-        history = History.of(cleaned, point_in_time)
-        lines = history.with_everything(cleaned).where(after_warm_up(cleaned))
-        return split_by_time(lines, THREE_WAY, history.sample)
-
-    lines, series, scores = concurrently(
+    history, is_warm, series, scores = concurrently(
         cleaned.sparkSession,
-        numbered,
+        partial(History.of, cleaned, point_in_time),
+        partial(after_warm_up, cleaned),
         partial(_stored_series, cleaned, point_in_time),
         partial(name_scores, cleaned, scorer),
     )
-    lines = with_daily_columns(attach_scores(lines, scores), series)
+    lines = history.with_totals(attach_scores(cleaned, scores, scorer), cleaned)
+    lines = split_by_time(lines.where(is_warm), THREE_WAY, history.sample, cleaned.where(is_warm))
+    lines = with_daily_columns(history.with_flags(lines), series)
     lines = as_model_columns(lines.withColumns(calendar_columns("order_ts")))
     return lines.selectExpr(*MODEL_INPUT.names, *carry)
 

@@ -3,19 +3,35 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.concurrency import concurrently
 from ordertide.functions.dates import day_of
 from ordertide.functions.numbers import SLACK
 from ordertide.functions.orders import SLOW_MOVER_DAYS, order_value
-from ordertide.operators.running import Measure, greatest, line_count, total, with_running
+from ordertide.operators.running import (
+    Measure,
+    Tally,
+    greatest,
+    line_count,
+    of_subtotals,
+    total,
+    totals_by,
+    with_running,
+    with_tallies,
+)
 from ordertide.operators.skew import SkewSample
 from ordertide.schemas import TIME_ORDER
+from ordertide.sources.scratch import materialise
 
 BUYER = ("product_code", "retailer_id")
 NEVER_SOLD_DAYS = 999
 
+# A heavy product's sales are cut into consecutive periods. Any other product has a single one.
+_PERIOD, _WHOLE = "_period", -1
+_PRODUCT_PERIOD = ("product_code", _PERIOD)
+
 
 def product_measures() -> dict[str, Measure]:
     """A product's running state. It needs the flag that ``History.with_new_buyer_flag`` adds."""
@@ -72,8 +88,46 @@ class History:
 
     def with_everything(self, sales: DataFrame) -> DataFrame:
         """Add the promotion, product, region and retailer features to sales with a region."""
-        lines = self.with_product_history(self.with_new_buyer_flag(sales))
-        return self.with_retailer_history(self.with_region_average(lines))
+        return self.with_flags(self.with_totals(sales))
+
+    def with_totals(self, sales: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add the features that depend on other lines. ``source`` is as for ``with_running``.
+
+        First purchases, product history and the region average by product share one shuffle. It
+        adds the most columns, so it comes last. With ``counted``, each has a shuffle of its own.
+        """
+        if self.counted is not None:
+            lines = self.with_product_history(self.with_new_buyer_flag(sales))
+            return self.with_retailer_history(self.with_region_average(lines))
+        source = sales if source is None else source
+        periods = self.sample.pieces(["product_code"], self.order)
+
+        def placed(lines: DataFrame) -> DataFrame:
+            if not periods:
+                return lines.withColumn(_PERIOD, F.lit(_WHOLE))
+            return periods.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
+
+        def by_other_keys() -> DataFrame:
+            lines = self.with_region_average(sales, source=source) if self.point_in_time else sales
+            return placed(self.with_retailer_history(lines, source=source))
+
+        scanned = placed(source)
+        lines, regions, products = concurrently(
+            sales.sparkSession,
+            by_other_keys,
+            lambda: [] if self.point_in_time else [self._region_tally(scanned)],
+            lambda: self._product_tallies(scanned),
+        )
+        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products])
+        for tally in regions:
+            _, mean = self._mean(tally.prior, "region_value", "region_lines")
+            lines = lines.withColumn("region_avg_order_value", mean).drop(*tally.prior, *tally.overall)
+        lines = lines.withColumn("is_new_buyer", F.expr("purchases = 0")).drop(_PERIOD, "purchases")
+        return _with_idle_days(_with_mean_price(lines))
+
+    def with_flags(self, lines: DataFrame) -> DataFrame:
+        """Add the features that follow from a line's own columns after ``with_totals``."""
+        return lines.withColumns(self._promotion_columns() | self._slow_mover_column())
 
     def with_new_buyer_flag(self, sales: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Flag a retailer's first purchase of a product, unless the pair is ``known`` already.
@@ -94,21 +148,20 @@ class History:
         The columns of ``with_promotions`` come too, since they share the shuffle.
         """
         lines = self._by_product(flagged, product_measures(), opening)
-        idle = F.coalesce(F.datediff(day_of("order_ts"), "last_order_date"), F.lit(NEVER_SOLD_DAYS))
-        # In arrival order a late line may be older than its product's latest known sale.
-        idle = F.greatest(idle, F.lit(0))
-        slow = (idle >= self.slow_days).cast("int")
-        recency = {"days_since_last_order": idle, "is_slow_mover": slow}
-        return lines.withColumns(recency).drop("last_order_date")
-
-    def with_retailer_history(self, sales: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+        return _with_idle_days(lines).withColumns(self._slow_mover_column())
+
+    def with_retailer_history(
+        self, sales: DataFrame, opening: DataFrame | None = None, source: DataFrame | None = None
+    ) -> DataFrame:
         """Add the retailer's line count, mean quantity and spend so far."""
         prior = retailer_measures()
         overall, mean = self._mean(prior, "retailer_quantity", "retailer_order_count")
-        lines = self._running(sales, ["retailer_id"], prior, overall, opening)
+        lines = self._running(sales, ["retailer_id"], prior, overall, opening, source)
         return lines.withColumn("retailer_avg_quantity", mean).drop("retailer_quantity", *overall)
 
-    def with_region_average(self, sales: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    def with_region_average(
+        self, sales: DataFrame, opening: DataFrame | None = None, source: DataFrame | None = None
+    ) -> DataFrame:
         """Add the mean value of the region's preceding lines.
 
         By default lines are taken product by product, so a preceding line may be a later one.
@@ -116,9 +169,37 @@ class History:
         prior = region_measures()
         overall, mean = self._mean(prior, "region_value", "region_lines")
         order = self.order if self.point_in_time else ("product_code", *self.order)
-        lines = replace(self, order=order)._running(sales, ["buyer_region"], prior, overall, opening)
+        lines = replace(self, order=order)._running(sales, ["buyer_region"], prior, overall, opening, source)
         return lines.withColumn("region_avg_order_value", mean).drop(*prior, *overall)
 
+    def _region_tally(self, sales: DataFrame) -> Tally:
+        """A region's lines of one product and period go on from its totals over the earlier ones."""
+        keys, prior = ["buyer_region"], region_measures()
+        overall, _ = self._mean(prior, "region_value", "region_lines")
+        cells = materialise(totals_by(sales, [*keys, *_PRODUCT_PERIOD], prior))
+        summed = of_subtotals(prior)
+        summed_overall, _ = self._mean(summed, "region_value", "region_lines")
+        opening = with_running(cells, keys, _PRODUCT_PERIOD, summed, summed_overall, source=cells)
+        # Only a region's first line takes the mean of all.
+        needed = {name: F.when(F.col("region_lines") == 0, F.col(name)) for name in overall}
+        return Tally(keys, opening.withColumns(needed), prior, overall)
+
+    def _product_tallies(self, sales: DataFrame) -> list[Tally]:
+        """A retailer's purchases of a product, then its history, each going on from earlier periods."""
+        buyers = {"product_unique_buyers": total(F.expr("bigint(purchases = 0)"))}
+        prior, overall = self._with_prices(product_measures() | buyers)
+        additive = {name: measure for name, measure in (prior | overall).items() if name not in buyers}
+        visits = totals_by(sales.where(F.col(_PERIOD) != _WHOLE), [*BUYER, _PERIOD], additive)
+        earlier = F.row_number().over(Window.partitionBy(*BUYER).orderBy(_PERIOD)) - 1
+        visits = materialise(visits.withColumn("purchases", earlier))
+        periods = totals_by(visits, _PRODUCT_PERIOD, of_subtotals(additive) | buyers)
+        summed, uncut = map(of_subtotals, (prior, overall)), SkewSample([], periods.schema)
+        opening = with_running(periods, ["product_code"], [_PERIOD], *summed, sample=uncut)
+        return [
+            Tally(["retailer_id"], visits.where("purchases > 0"), {"purchases": line_count()}),
+            Tally([], opening, prior, overall),
+        ]
+
     def _running(
         self,
         sales: DataFrame,
@@ -126,10 +207,11 @@ class History:
         prior: Mapping[str, Measure],
         overall: Mapping[str, Measure],
         opening: DataFrame | None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         if self.counted is not None:
             prior = {name: replace(m, value=F.when(self.counted, m.value)) for name, m in prior.items()}
-        return with_running(sales, keys, self.order, prior, overall, opening, self.sample)
+        return with_running(sales, keys, self.order, prior, overall, opening, self.sample, source)
 
     def _mean(
         self, prior: Mapping[str, Measure], amount: str, lines: str
@@ -144,17 +226,34 @@ class History:
     def _by_product(
         self, sales: DataFrame, history: dict[str, Measure], opening: DataFrame | None
     ) -> DataFrame:
+        lines = self._running(sales, ["product_code"], *self._with_prices(history), opening)
+        return _with_mean_price(lines).withColumns(self._promotion_columns())
+
+    def _with_prices(self, history: dict[str, Measure]) -> tuple[dict[str, Measure], dict[str, Measure]]:
+        """A product's measures over its earlier lines, and over all of them."""
         prices = price_measures()
-        prior, overall = (history | prices, {}) if self.point_in_time else (history, prices)
-        lines = self._running(sales, ["product_code"], prior, overall, opening)
-        # Rounding in a long sum can lift the mean above a price that never changed.
-        mean = F.least(F.try_divide("price_sum", "price_count"), "top_price")
-        price = F.col("price_per_unit")
+        return (history | prices, {}) if self.point_in_time else (history, prices)
+
+    def _promotion_columns(self) -> dict[str, Column]:
+        price, mean = F.col("price_per_unit"), F.col("mean_price")
         promoted = F.when(price < self.promotion_share * mean - SLACK, 1).otherwise(0)
-        promotion = {
-            "mean_price": mean,
+        return {
             "is_promoted": promoted,
             "price_x_promotion": price * promoted,
             "discount_depth": F.when(price < mean - SLACK, (mean - price) / mean).otherwise(0.0),
         }
-        return lines.withColumns(promotion).drop(*prices)
+
+    def _slow_mover_column(self) -> dict[str, Column]:
+        return {"is_slow_mover": (F.col("days_since_last_order") >= self.slow_days).cast("int")}
+
+
+def _with_mean_price(lines: DataFrame) -> DataFrame:
+    # Rounding in a long sum can lift the mean above a price that never changed.
+    mean = F.least(F.try_divide("price_sum", "price_count"), "top_price")
+    return lines.withColumn("mean_price", mean).drop(*price_measures())
+
+
+def _with_idle_days(lines: DataFrame) -> DataFrame:
+    idle = F.coalesce(F.datediff(day_of("order_ts"), "last_order_date"), F.lit(NEVER_SOLD_DAYS))
+    # In arrival order a late line may be older than its product's latest known sale.
+    return lines.withColumn("days_since_last_order", F.greatest(idle, F.lit(0))).drop("last_order_date")

@@ -23,20 +23,26 @@ _POSITION = struct(order_ts=TIME, line_id=LONG)
 
 
 def with_row_index(
-    rows: DataFrame, order: Sequence[str] = TIME_ORDER, sample: SkewSample | None = None
+    rows: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    sample: SkewSample | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``row_index``, counted from 0 without gaps, and the table's ``row_total``."""
     prior, overall = {"row_index": line_count()}, {"row_total": line_count()}
-    return with_running(rows, [], order, prior, overall, sample=sample)
+    return with_running(rows, [], order, prior, overall, sample=sample, source=source)
 
 
 def split_by_time(
-    rows: DataFrame, scheme: Mapping[str, float], sample: SkewSample | None = None
+    rows: DataFrame,
+    scheme: Mapping[str, float],
+    sample: SkewSample | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``row_index`` and ``split``. Cuts are rounded down, and a day may straddle one."""
     index, total = F.col("row_index"), F.col("row_total")
     inside = [F.when(index < F.floor(total * end), name) for name, end in scheme.items()]
-    indexed = with_row_index(rows, TIME_ORDER, sample)
+    indexed = with_row_index(rows, TIME_ORDER, sample, source)
     return indexed.withColumn("split", F.coalesce(*inside, F.lit("test"))).drop("row_total")
 
 

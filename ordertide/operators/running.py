@@ -6,7 +6,7 @@ one pre-aggregated pass, which gives a row per piece. The rows themselves are sh
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import Any
 
@@ -32,6 +32,20 @@ class Measure:
     fold: Callable[[Iterable], Any]
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Running measures per ``keys`` within a group of rows.
+
+    ``opening`` has at most one row per group and key: the ``prior`` measures of the rows that come
+    before it, and ``overall`` measures to use in place of its own.
+    """
+
+    keys: Sequence[str]
+    opening: DataFrame
+    prior: Mapping[str, Measure]
+    overall: Mapping[str, Measure] = field(default_factory=dict)
+
+
 def total(value: Column) -> Measure:
     """A sum, which is 0 over no rows."""
     return Measure(value, F.sum, "coalesce({}, 0) + coalesce({}, 0)", sum)
@@ -53,6 +67,39 @@ def totals_by(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
     )
 
 
+def of_subtotals(measures: Mapping[str, Measure]) -> dict[str, Measure]:
+    """The same measures, for rows that ``totals_by`` has already summed."""
+    return {name: Measure(F.col(name), m.aggregate, m.combine, m.fold) for name, m in measures.items()}
+
+
+def with_tallies(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], tallies: Sequence[Tally]
+) -> DataFrame:
+    """Add the measures of several tallies with one shuffle. A tally may use those before it.
+
+    Each ``group`` must fit a task, and ``order`` must be free of nulls.
+    """
+    slots = {f"{_OPENING}_{number}": tally for number, tally in enumerate(tallies)}
+    for slot, tally in slots.items():
+        carried = F.struct(*tally.prior, *tally.overall).alias(slot)
+        rows = rows.unionByName(tally.opening.select(*group, *tally.keys, carried), allowMissingColumns=True)
+    rows, is_own = rows.repartition(*group), F.isnotnull(order[0])
+    for slot, tally in slots.items():
+        opening, window = F.col(slot), Window.partitionBy(*group, *tally.keys).orderBy(*order)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns = {
+            name: measure.aggregate(F.when(is_own, measure.value).otherwise(opening[name])).over(before)
+            for name, measure in tally.prior.items()
+        }
+        for name, measure in tally.overall.items():
+            own = measure.aggregate(F.when(is_own, measure.value)).over(whole)
+            columns[name] = F.coalesce(F.max(opening[name]).over(whole), own)
+        filled = {name: F.expr(measure.combine.format("NULL", name)) for name, measure in tally.prior.items()}
+        rows = rows.withColumns(columns).where(opening.isNull()).drop(slot).withColumns(filled)
+    return rows
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,26 +108,44 @@ def with_running(
     overall: Mapping[str, Measure] | None = None,
     opening: DataFrame | None = None,
     sample: SkewSample | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add measures over each row's strictly earlier rows of its key, and over all of them.
 
     ``order`` must be free of nulls. ``opening`` holds the keys and the ``prior`` measures of rows
     that came before this table. ``rows`` is read more than once, so it should be cheap to scan;
-    passing a ``sample`` of it saves two of those reads.
+    passing a ``sample`` of it saves two of those reads. With a ``source``, which holds the same
+    rows before costly columns were added, it is read only once.
     """
     prior, overall = prior or {}, overall or {}
-    pieces = (sample or SkewSample.of(rows, [*keys, *order])).pieces(keys, order)
-    rows = rows.withColumns({name: measure.value for name, measure in {**prior, **overall}.items()})
-    if opening is not None:
-        # Opening rows have a null order, so they sort ahead of their key's other rows.
-        opening = opening.select(*keys, *prior, F.lit(True).alias(_OPENING))
-        rows = rows.unionByName(opening, allowMissingColumns=True)
-    if pieces:
-        rows = pieces.assign(rows, _PIECE)
+    scanned = rows if source is None else source
+    pieces = (sample or SkewSample.of(scanned, [*keys, *order])).pieces(keys, order)
+    group = [*keys, *([_PIECE] if pieces else [])]
+    values = {name: measure.value for name, measure in {**prior, **overall}.items()}
+
+    def placed(table: DataFrame) -> DataFrame:
+        return pieces.assign(table, _PIECE) if pieces else table
+
+    def measured(table: DataFrame) -> DataFrame:
+        table = table.withColumns(values)
+        if opening is not None:
+            # Opening rows have a null order, so they sort ahead of their key's other rows.
+            first = opening.select(*keys, *prior, F.lit(True).alias(_OPENING))
+            table = table.unionByName(first, allowMissingColumns=True)
+        return placed(table)
+
+    scanned = measured(scanned)
+    if source is None:
+        rows = scanned
+    elif group and opening is None and not isinstance(pieces, TabledPieces):
+        # The values follow from other columns, so they need not widen the shuffle.
+        rows = placed(rows).repartition(*group).withColumns(values)
+    else:
+        rows = measured(rows)
     if isinstance(pieces, TabledPieces):
-        rows = _with_carry_rows(rows, keys, prior, overall)
+        rows = _with_carry_rows(rows, scanned, keys, prior, overall)
 
-    window = Window.partitionBy(*keys, *([_PIECE] if pieces else [])).orderBy(*order)
+    window = Window.partitionBy(*group).orderBy(*order)
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within_piece = rows.withColumns(
@@ -88,7 +153,7 @@ def with_running(
         | {name: measure.aggregate(name).over(whole) for name, measure in overall.items()}
     )
     if is_listed := isinstance(pieces, ListedPieces):
-        within_piece = within_piece.withColumn(_CARRIED, _carried(rows, pieces, prior, overall))
+        within_piece = within_piece.withColumn(_CARRIED, _carried(scanned, pieces, prior, overall))
     if _OPENING in rows.columns:
         within_piece = within_piece.where(F.isnull(_OPENING))
 
@@ -101,10 +166,14 @@ def with_running(
 
 
 def _with_carry_rows(
-    rows: DataFrame, keys: Sequence[str], prior: Mapping[str, Measure], overall: Mapping[str, Measure]
+    rows: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    prior: Mapping[str, Measure],
+    overall: Mapping[str, Measure],
 ) -> DataFrame:
     """Open each piece with a row of what it needs from its key's other pieces, which takes no join."""
-    subtotals = rows.dropna(subset=_PIECE).groupBy(*keys, _PIECE)
+    subtotals = source.dropna(subset=_PIECE).groupBy(*keys, _PIECE)
     subtotals = subtotals.agg(*(m.aggregate(name).alias(name) for name, m in {**prior, **overall}.items()))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,8 @@ from ordertide.sources.scratch import materialise
 SAMPLES_PER_PIECE = 32
 
 _SHORT_SEARCH = 32
+# A window holds its piece twice, so pieces stay this small for as long as their cuts can be listed.
+_ROOMY_PIECE_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,9 @@ class SkewSample:
         table = table.select(*columns)
         spark, total = table.sparkSession, table.count()
         fair_share = total / (2 * spark.sparkContext.defaultParallelism)
-        piece_rows = max(min(fair_share, setting(spark, MAX_PIECE_ROWS)), setting(spark, MIN_PIECE_ROWS))
+        roomy = max(_ROOMY_PIECE_ROWS, total // max(1, setting(spark, INLINE_PIECES)) + 1)
+        largest = min(fair_share, roomy, setting(spark, MAX_PIECE_ROWS))
+        piece_rows = max(largest, setting(spark, MIN_PIECE_ROWS))
         if total < 2 * piece_rows:
             return cls([], table.schema)
         drawn = table.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ordertide.concurrency import concurrently
 from ordertide.functions.literals import empty_table
 from ordertide.schemas import INPUT_TABLES, require_schema
-from ordertide.sources.files import exists, replace_table
+from ordertide.sources.files import PARQUET_CODEC, exists, replace_table
 from ordertide.sources.scratch import new_folder
 from ordertide.sources.stage_csv import read_stage_csv, write_stage_csv
 
@@ -42,7 +42,7 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        replace_table(rows, self.path(name))
+        replace_table(rows, self.path(name), compression=PARQUET_CODEC)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
