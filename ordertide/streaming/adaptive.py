@@ -20,6 +20,7 @@ from ordertide.operators.running import line_count, with_running
 from ordertide.plans.inputs import Inputs
 from ordertide.schemas import DOUBLE, LONG, SAVED_MODELS, TIME, TIME_ORDER, struct
 from ordertide.sources import profile_store
+from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 from ordertide.sources.tables import Outputs
 from ordertide.streaming.runner import Changes, replay_table, start_query
@@ -73,7 +74,7 @@ def start_adaptive_learning(
     current_model(store)
 
     def learn(batch: DataFrame) -> Changes:
-        counted = _with_profile_lines(store, batch)
+        counted = materialise(_with_profile_lines(store, batch))
         carry = ["line_id", "retailer_lines", "product_lines"]
         model, log = learn_in_order(current_model(store), counted, carry)
         log = log.withColumn("logged_at", F.localtimestamp())

@@ -5,12 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from ordertide.models.least_squares import fit_least_squares
 from ordertide.models.linear import LinearModel, Term
 from ordertide.models.online import learn_in_order
 from ordertide.plans import scoring
 from ordertide.schemas import MODEL_FEATURES, ORDER_LINES, TARGET
+from ordertide.sources.scratch import materialise
 from tests.support import assert_same_rows, rows_of, stated_rows, table_rows, write_tables
 
 FEATURES = list(MODEL_FEATURES)
@@ -212,3 +214,30 @@ def test_lines_that_are_only_predicted_change_no_weight(spark):
     logged = log.toPandas().set_index("line_id").predicted
     np.testing.assert_allclose(logged[fair.line_id], predicted)
     assert len(logged) == 300 and logged[0] == pytest.approx(0.5e200)
+
+
+@pytest.mark.parametrize(("is_scattered", "shuffled_blocks"), [(False, 2), (True, 11)])
+def test_blocks_that_are_stored_together_are_not_shuffled(spark, monkeypatch, is_scattered, shuffled_blocks):
+    table = spark.range(1050, numPartitions=3).selectExpr(
+        "id AS line_id", "id AS row_index", "id % 7 / 7 AS a", f"3 * a + id % 2 AS {TARGET}"
+    )
+    table = materialise(table.repartition(4, "line_id")) if is_scattered else table
+    shuffled, apply = [], GroupedData.applyInArrow
+
+    def counted(blocks, *work):
+        shuffled.append(blocks.count().count())
+        return apply(blocks, *work)
+
+    monkeypatch.setattr("ordertide.models.online.MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr("ordertide.models.online.MIN_BLOCK_ROWS", 50)
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    model, log = learn_in_order(LinearModel("online", 0.0, (Term("a", 0.0, 0.0, 1.0),)), table)
+    assert shuffled == [shuffled_blocks] * 2
+
+    intercept, weight, expected = 0.0, 0.0, []
+    for row in table.orderBy("row_index").collect():
+        expected.append(intercept + weight * row.a)
+        step = 0.01 * (expected[-1] - row[TARGET])
+        intercept, weight = intercept - step, weight * (1 - 0.01 * 0.0001) - step * row.a
+    assert [row.predicted for row in log.orderBy("row_index").collect()] == pytest.approx(expected, abs=1e-9)
+    assert (model.intercept, model.terms[0].weight) == pytest.approx((intercept, weight), abs=1e-9)
