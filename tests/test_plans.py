@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ordertide.catalog import jobs
-from tests.support import NO_BROADCAST, assert_same_rows, configured, plan_of, stated_rows
+from tests.support import NO_BROADCAST, assert_same_rows, configured, plan_of, shuffles_of, stated_rows
 
 JOBS = jobs()
 
@@ -46,3 +46,10 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
 def test_jobs_work_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, large_scale_paths, name):
     with configured(spark, NO_BROADCAST):
         assert_same_rows(JOBS[name](spark, awkward_dir), stated_rows(awkward_dir, name))
+
+
+def test_the_leakage_audit_pairs_lines_without_their_daily_columns(spark, awkward_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        audit = JOBS["feature_leakage_audit"](spark, awkward_dir)
+        assert shuffles_of(audit, "line_id") == 6
+        assert shuffles_of(audit, r"\w*lag_7") == 0
