@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertide.functions.numbers import finite_or_null
+from ordertide.settings import CSV_FILE_ROWS, setting
 from ordertide.sources.files import replace_table
 
 _DIALECT = {
@@ -25,7 +26,9 @@ _DIALECT = {
 def write_stage_csv(rows: DataFrame, folder: str) -> None:
     """Write null as an empty field and empty text as ``""``. Non-finite numbers become null."""
     numbers = {name: finite_or_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-    replace_table(rows.withColumns(numbers), folder, "csv", **_DIALECT)
+    # Quoted line breaks keep a reader from splitting a file, so no file may be large.
+    file_rows = setting(rows.sparkSession, CSV_FILE_ROWS)
+    replace_table(rows.withColumns(numbers), folder, "csv", maxRecordsPerFile=file_rows, **_DIALECT)
 
 
 def read_stage_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

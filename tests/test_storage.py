@@ -137,3 +137,10 @@ def test_stage_csv_keeps_any_text_and_every_bit(spark):
     outputs = Outputs(spark)
     outputs.write_csv("stage", frame(spark, rows[:5]))
     assert_same_rows(outputs.write_csv("stage", frame(spark, rows)), rows, tolerance=0)
+
+
+def test_stage_csv_is_cut_into_files_that_tasks_can_share(spark):
+    with configured(spark, {settings.CSV_FILE_ROWS: "100"}):
+        stored = Outputs(spark).write_csv("stage", spark.range(950, numPartitions=1))
+    assert len(stored.inputFiles()) == 10
+    assert sorted(row.id for row in stored.collect()) == list(range(950))
