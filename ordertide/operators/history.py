@@ -93,14 +93,16 @@ class History:
     def with_totals(self, sales: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Add the features that depend on other lines. ``source`` is as for ``with_running``.
 
-        First purchases, product history and the region average by product share one shuffle. It
-        adds the most columns, so it comes last. With ``counted``, each has a shuffle of its own.
+        First purchases and product history share one shuffle, which adds the most columns and so
+        comes last. The region average by product joins them if the table is large enough to repay
+        the passes for its opening totals. With ``counted``, each has a shuffle of its own.
         """
         if self.counted is not None:
             lines = self.with_product_history(self.with_new_buyer_flag(sales))
             return self.with_retailer_history(self.with_region_average(lines))
         source = sales if source is None else source
         periods = self.sample.pieces(["product_code"], self.order)
+        is_region_shared = self.sample.is_large and not self.point_in_time
 
         def placed(lines: DataFrame) -> DataFrame:
             if not periods:
@@ -108,14 +110,14 @@ class History:
             return periods.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
 
         def by_other_keys() -> DataFrame:
-            lines = self.with_region_average(sales, source=source) if self.point_in_time else sales
+            lines = sales if is_region_shared else self.with_region_average(sales, source=source)
             return placed(self.with_retailer_history(lines, source=source))
 
         scanned = placed(source)
         lines, regions, products = concurrently(
             sales.sparkSession,
             by_other_keys,
-            lambda: [] if self.point_in_time else [self._region_tally(scanned)],
+            lambda: [self._region_tally(scanned)] if is_region_shared else [],
             lambda: self._product_tallies(scanned),
         )
         lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products])

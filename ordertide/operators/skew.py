@@ -104,10 +104,12 @@ class SkewSample:
     """About ``SAMPLES_PER_PIECE`` rows for every task's worth of a table: a list if few, else a table.
 
     One sample serves any keys and order among its columns, on the table or on a part of it.
+    ``is_large`` tells whether the table has more rows than one task should hold.
     """
 
     rows: list[Row] | DataFrame
     schema: StructType
+    is_large: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[Column | str]) -> "SkewSample":
@@ -115,13 +117,13 @@ class SkewSample:
         spark, total = table.sparkSession, table.count()
         fair_share = total / (2 * spark.sparkContext.defaultParallelism)
         roomy = max(_ROOMY_PIECE_ROWS, total // max(1, setting(spark, INLINE_PIECES)) + 1)
-        largest = min(fair_share, roomy, setting(spark, MAX_PIECE_ROWS))
-        piece_rows = max(largest, setting(spark, MIN_PIECE_ROWS))
+        largest = min(roomy, setting(spark, MAX_PIECE_ROWS))
+        piece_rows = max(min(fair_share, largest), setting(spark, MIN_PIECE_ROWS))
         if total < 2 * piece_rows:
-            return cls([], table.schema)
+            return cls([], table.schema, total > largest)
         drawn = table.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
         is_small = total / piece_rows <= setting(spark, INLINE_PIECES)
-        return cls(drawn.collect() if is_small else materialise(drawn), table.schema)
+        return cls(drawn.collect() if is_small else materialise(drawn), table.schema, total > largest)
 
     def heavy_keys(self, keys: Sequence[str]) -> dict[tuple, int]:
         """The keys that fill several tasks, with the number of tasks that each fills.

@@ -48,7 +48,7 @@ def test_jobs_work_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir,
         assert_same_rows(JOBS[name](spark, awkward_dir), stated_rows(awkward_dir, name))
 
 
-def test_the_leakage_audit_pairs_lines_without_their_daily_columns(spark, awkward_dir):
+def test_the_leakage_audit_pairs_lines_without_their_daily_columns(spark, awkward_dir, large_scale_paths):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         audit = JOBS["feature_leakage_audit"](spark, awkward_dir)
         assert shuffles_of(audit, "line_id") == 6
