@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from ordertide.llm import jobs
+from ordertide.llm import jobs, repeats
 from ordertide.llm.repeats import cut_spans, remove_repeats, repeated_spans
 from ordertide.llm.suffix_index import SuffixIndex
+from ordertide.sources.scratch import materialise
 from tests.llm.support import ODD_TEXTS, by_id, corpus, noise, prose
 from tests.support import NO_BROADCAST, assert_same_rows, configured, table_rows
 
@@ -60,6 +61,24 @@ def test_batches_added_in_separate_runs_merge_like_a_binary_counter(spark, tmp_p
         SuffixIndex(spark, folder, min_bytes=400)
 
 
+def test_near_copies_are_compared_without_a_row_for_every_window(spark, tmp_path, monkeypatch):
+    # Made-up near copies: one passage, with a different marker put into each copy at some place.
+    dice, passage, stored = random.Random(3), noise(900, 3), []
+    texts = [f"{passage[:at]}<{n}>{passage[at:]}" for n, at in enumerate(dice.choices(range(900), k=150))]
+    documents, index = corpus(spark, texts), SuffixIndex(spark, str(tmp_path))
+    index.add(documents)
+
+    def counted(rows):
+        rows = materialise(rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeats, "materialise", counted)
+    spans = repeated_spans(documents, index.matches(), group_rows=40)
+    assert by_id(cut_spans(documents, spans)) == list(plain_removal(enumerate(texts), 400))
+    assert max(stored) <= 4 * index.matches().count()
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(corpus(spark, []), batches=2).collect() == []
 
