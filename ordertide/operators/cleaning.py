@@ -15,6 +15,7 @@ from ordertide.operators.encoding import fit_codes, with_codes
 from ordertide.operators.joins import not_matching
 from ordertide.operators.preparation import fill_product_name, only_sales, prepare
 from ordertide.schemas import CLEANED, DOUBLE, INT, LONG, ORDER_LINES, STRING, struct
+from ordertide.settings import BROADCAST_BYTES, setting
 from ordertide.sources.scratch import materialise
 
 # The columns that are fenced, in order, and the rule under which a line outside is removed.
@@ -37,6 +38,9 @@ AUDIT = struct(
     upper_fence=DOUBLE,
 )
 
+# What one word of a Bloom filter takes in a broadcast, with its number.
+_WORD_BYTES = 32
+
 
 class Fence(NamedTuple):
     """The inclusive range that a column must lie in. A fence fitted on no rows lets all pass."""
@@ -70,11 +74,17 @@ def within(lines: DataFrame, fences: Iterable[Fence]) -> DataFrame:
 
 
 def collapse_duplicates(lines: DataFrame) -> DataFrame:
-    """Of lines equal in all but ``line_id``, the one with the lowest id, and their ``copies``."""
-    first = lines.groupBy(*CONTENT_COLUMNS).agg(
-        F.min("line_id").alias("line_id"), F.count("*").alias("copies")
-    )
-    return first.select(*ORDER_LINES.names, "copies")
+    """Of lines equal in all but ``line_id``, the one with the lowest id, and their ``copies``.
+
+    Only lines that may have a copy are shuffled and compared in full. ``lines`` is read three times,
+    so it should be cheap to scan.
+    """
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    flagged = _with_repeat_flag(lines.withColumn("price_per_unit", F.col("price_per_unit") + 0.0))
+    groups = flagged.where("may_repeat").groupBy(*CONTENT_COLUMNS)
+    first = groups.agg(F.min("line_id").alias("line_id"), F.count("*").alias("copies"))
+    single = flagged.where("NOT may_repeat").selectExpr(*ORDER_LINES.names, "1L AS copies")
+    return single.unionByName(first)
 
 
 def count_amounts(lines: DataFrame) -> DataFrame:
@@ -158,3 +168,19 @@ class Cleaning:
     def _fenced(self) -> DataFrame:
         rules = fence_rules(self.fences)
         return self.distinct_sales.withColumn("rule_name", first_violation(rules))
+
+
+def _with_repeat_flag(lines: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, which holds for every line that has a copy, and for a few others.
+
+    The content hashes that come twice fill a Bloom filter, which never outgrows a broadcast.
+    """
+    words = max(1, setting(lines.sparkSession, BROADCAST_BYTES) // _WORD_BYTES)
+    word = F.expr(f"pmod(shiftright(_hash, 12), {words})")
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
+    hashed = lines.withColumn("_hash", F.xxhash64(*CONTENT_COLUMNS))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    marks = materialise(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    may_repeat = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.withColumn("may_repeat", may_repeat).drop("_hash", "_word", "_marks")

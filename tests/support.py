@@ -118,6 +118,20 @@ def shuffles_of(result: DataFrame, name: str) -> int:
     return sum(bool(re.search(rf"\b{name}#", columns)) for columns in carried)
 
 
+def shuffled_rows(result: DataFrame, name: str) -> int:
+    """Compute a result and count the rows of its shuffles that carry the named column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and re.search(rf"\b{name}#", node.output().toString())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
