@@ -92,7 +92,7 @@ def model_input_from_cleaned(
         partial(_stored_series, cleaned, point_in_time),
         partial(name_scores, cleaned, scorer),
     )
-    lines = history.with_totals(attach_scores(cleaned, scores, scorer), cleaned)
+    lines = history.with_totals(attach_scores(cleaned, scores, scorer), cleaned, numbered=is_warm)
     lines = split_by_time(lines.where(is_warm), THREE_WAY, history.sample, cleaned.where(is_warm))
     lines = with_daily_columns(history.with_flags(lines), series)
     lines = as_model_columns(lines.withColumns(calendar_columns("order_ts")))

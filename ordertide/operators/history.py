@@ -1,6 +1,6 @@
 """What was known about a line's product, retailer and region when the line came."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,9 @@ NEVER_SOLD_DAYS = 999
 # A heavy product's sales are cut into consecutive periods. Any other product has a single one.
 _PERIOD, _WHOLE = "_period", -1
 _PRODUCT_PERIOD = ("product_code", _PERIOD)
+# The amount and the line count of each running mean.
+_REGION_MEAN = ("region_value", "region_lines")
+_RETAILER_MEAN = ("retailer_quantity", "retailer_order_count")
 
 
 def product_measures() -> dict[str, Measure]:
@@ -90,42 +93,31 @@ class History:
         """Add the promotion, product, region and retailer features to sales with a region."""
         return self.with_flags(self.with_totals(sales))
 
-    def with_totals(self, sales: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    def with_totals(
+        self, sales: DataFrame, source: DataFrame | None = None, numbered: Column | None = None
+    ) -> DataFrame:
         """Add the features that depend on other lines. ``source`` is as for ``with_running``.
 
         First purchases and product history share one shuffle, which adds the most columns and so
         comes last. The region average by product joins them if the table is large enough to repay
         the passes for its opening totals. With ``counted``, each has a shuffle of its own.
+
+        ``numbered`` marks lines that will be numbered in order. On a large table they get their
+        ``row_index`` and ``row_total`` here, by a shuffle that serves all other keys as well.
         """
         if self.counted is not None:
             lines = self.with_product_history(self.with_new_buyer_flag(sales))
             return self.with_retailer_history(self.with_region_average(lines))
         source = sales if source is None else source
-        periods = self.sample.pieces(["product_code"], self.order)
-        is_region_shared = self.sample.is_large and not self.point_in_time
-
-        def placed(lines: DataFrame) -> DataFrame:
-            if not periods:
-                return lines.withColumn(_PERIOD, F.lit(_WHOLE))
-            return periods.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
+        if numbered is not None and self.sample.is_large:
+            lines = self._with_product_totals(lambda: sales, source)
+            return self._with_period_totals(lines, source, numbered)
 
         def by_other_keys() -> DataFrame:
-            lines = sales if is_region_shared else self.with_region_average(sales, source=source)
-            return placed(self.with_retailer_history(lines, source=source))
+            lines = sales if self._is_region_shared else self.with_region_average(sales, source=source)
+            return self.with_retailer_history(lines, source=source)
 
-        scanned = placed(source)
-        lines, regions, products = concurrently(
-            sales.sparkSession,
-            by_other_keys,
-            lambda: [self._region_tally(scanned)] if is_region_shared else [],
-            lambda: self._product_tallies(scanned),
-        )
-        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products])
-        for tally in regions:
-            _, mean = self._mean(tally.prior, "region_value", "region_lines")
-            lines = lines.withColumn("region_avg_order_value", mean).drop(*tally.prior, *tally.overall)
-        lines = lines.withColumn("is_new_buyer", F.expr("purchases = 0")).drop(_PERIOD, "purchases")
-        return _with_idle_days(_with_mean_price(lines))
+        return self._with_product_totals(by_other_keys, source)
 
     def with_flags(self, lines: DataFrame) -> DataFrame:
         """Add the features that follow from a line's own columns after ``with_totals``."""
@@ -157,9 +149,9 @@ class History:
     ) -> DataFrame:
         """Add the retailer's line count, mean quantity and spend so far."""
         prior = retailer_measures()
-        overall, mean = self._mean(prior, "retailer_quantity", "retailer_order_count")
+        overall, _ = self._mean(prior, *_RETAILER_MEAN)
         lines = self._running(sales, ["retailer_id"], prior, overall, opening, source)
-        return lines.withColumn("retailer_avg_quantity", mean).drop("retailer_quantity", *overall)
+        return self._with_retailer_mean(lines)
 
     def with_region_average(
         self, sales: DataFrame, opening: DataFrame | None = None, source: DataFrame | None = None
@@ -169,22 +161,89 @@ class History:
         By default lines are taken product by product, so a preceding line may be a later one.
         """
         prior = region_measures()
-        overall, mean = self._mean(prior, "region_value", "region_lines")
+        overall, _ = self._mean(prior, *_REGION_MEAN)
         order = self.order if self.point_in_time else ("product_code", *self.order)
         lines = replace(self, order=order)._running(sales, ["buyer_region"], prior, overall, opening, source)
-        return lines.withColumn("region_avg_order_value", mean).drop(*prior, *overall)
+        return self._with_region_mean(lines)
+
+    @property
+    def _is_region_shared(self) -> bool:
+        return self.sample.is_large and not self.point_in_time
+
+    def _periods(self, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that gives lines their period within these keys."""
+        if pieces := self.sample.pieces(keys, self.order):
+            return lambda lines: pieces.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
+        return lambda lines: lines.withColumn(_PERIOD, F.lit(_WHOLE))
+
+    def _with_product_totals(self, sales: Callable[[], DataFrame], source: DataFrame) -> DataFrame:
+        """The shuffle by product. The ``sales`` are prepared while its opening totals are."""
+        placed = self._periods(["product_code"])
+        scanned = placed(source)
+        lines, regions, products = concurrently(
+            source.sparkSession,
+            lambda: placed(sales()),
+            lambda: [self._region_tally(scanned)] if self._is_region_shared else [],
+            lambda: self._product_tallies(scanned),
+        )
+        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products])
+        if regions:
+            lines = self._with_region_mean(lines)
+        lines = lines.withColumn("is_new_buyer", F.expr("purchases = 0")).drop(_PERIOD, "purchases")
+        return _with_idle_days(_with_mean_price(lines))
+
+    def _with_period_totals(self, sales: DataFrame, source: DataFrame, numbered: Column) -> DataFrame:
+        """The shuffle by periods of the whole table, in which each key goes on from the earlier ones."""
+        placed = self._periods([])
+        scanned = placed(source)
+        uncut = SkewSample([], scanned.schema)
+
+        def tally(key: str, prior: Mapping[str, Measure], mean: tuple[str, str]) -> Tally:
+            cells = totals_by(scanned, [key, _PERIOD], prior)
+            return self._mean_tally(cells, key, [_PERIOD], prior, mean, uncut)
+
+        tallies = [tally("retailer_id", retailer_measures(), _RETAILER_MEAN)]
+        if self.point_in_time:
+            tallies.append(tally("buyer_region", region_measures(), _REGION_MEAN))
+        index, count = ({name: total(numbered.cast("bigint"))} for name in ("row_index", "row_total"))
+        sizes = totals_by(scanned, [_PERIOD], index | count)
+        starts = with_running(sizes, [], [_PERIOD], of_subtotals(index), of_subtotals(count), sample=uncut)
+        tallies.append(Tally([], starts, index, count))
+        lines = with_tallies(placed(sales), [_PERIOD], self.order, tallies)
+        lines = self._with_retailer_mean(lines.drop(_PERIOD))
+        return self._with_region_mean(lines) if self.point_in_time else lines
+
+    def _with_retailer_mean(self, lines: DataFrame) -> DataFrame:
+        overall, mean = self._mean(retailer_measures(), *_RETAILER_MEAN)
+        return lines.withColumn("retailer_avg_quantity", mean).drop("retailer_quantity", *overall)
+
+    def _with_region_mean(self, lines: DataFrame) -> DataFrame:
+        overall, mean = self._mean(region_measures(), *_REGION_MEAN)
+        return lines.withColumn("region_avg_order_value", mean).drop(*_REGION_MEAN, *overall)
 
     def _region_tally(self, sales: DataFrame) -> Tally:
         """A region's lines of one product and period go on from its totals over the earlier ones."""
-        keys, prior = ["buyer_region"], region_measures()
-        overall, _ = self._mean(prior, "region_value", "region_lines")
-        cells = materialise(totals_by(sales, [*keys, *_PRODUCT_PERIOD], prior))
-        summed = of_subtotals(prior)
-        summed_overall, _ = self._mean(summed, "region_value", "region_lines")
-        opening = with_running(cells, keys, _PRODUCT_PERIOD, summed, summed_overall, source=cells)
-        # Only a region's first line takes the mean of all.
-        needed = {name: F.when(F.col("region_lines") == 0, F.col(name)) for name in overall}
-        return Tally(keys, opening.withColumns(needed), prior, overall)
+        key, prior = "buyer_region", region_measures()
+        cells = materialise(totals_by(sales, [key, *_PRODUCT_PERIOD], prior))
+        return self._mean_tally(cells, key, _PRODUCT_PERIOD, prior, _REGION_MEAN)
+
+    def _mean_tally(
+        self,
+        cells: DataFrame,
+        key: str,
+        group: Sequence[str],
+        prior: Mapping[str, Measure],
+        mean: tuple[str, str],
+        sample: SkewSample | None = None,
+    ) -> Tally:
+        """A key's running mean, from ``cells`` that hold its totals in each of the consecutive groups."""
+        summed, (amount, lines) = of_subtotals(prior), mean
+        overall, _ = self._mean(prior, amount, lines)
+        summed_overall, _ = self._mean(summed, amount, lines)
+        opening = with_running(cells, [key], group, summed, summed_overall, sample=sample, source=cells)
+        # Only a key's first line takes the mean of all.
+        needed = {name: F.when(F.col(lines) == 0, F.col(name)) for name in overall}
+        return Tally([key], opening.withColumns(needed), prior, overall)
 
     def _product_tallies(self, sales: DataFrame) -> list[Tally]:
         """A retailer's purchases of a product, then its history, each going on from earlier periods."""

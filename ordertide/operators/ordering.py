@@ -39,10 +39,14 @@ def split_by_time(
     sample: SkewSample | None = None,
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``row_index`` and ``split``. Cuts are rounded down, and a day may straddle one."""
+    """Add ``row_index`` and ``split``. Cuts are rounded down, and a day may straddle one.
+
+    Rows that have both columns of ``with_row_index`` are not numbered again.
+    """
     index, total = F.col("row_index"), F.col("row_total")
     inside = [F.when(index < F.floor(total * end), name) for name, end in scheme.items()]
-    indexed = with_row_index(rows, TIME_ORDER, sample, source)
+    is_numbered = {"row_index", "row_total"} <= set(rows.columns)
+    indexed = rows if is_numbered else with_row_index(rows, TIME_ORDER, sample, source)
     return indexed.withColumn("split", F.coalesce(*inside, F.lit("test"))).drop("row_total")
 
 

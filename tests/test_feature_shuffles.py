@@ -1,9 +1,11 @@
 """Features that share a shuffle equal those that are computed one by one."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide import settings
 from ordertide.operators.history import History
+from ordertide.operators.ordering import THREE_WAY, split_by_time
 from ordertide.sources.scratch import materialise
 from tests.support import assert_same_rows, configured, rows_of, shuffles_of
 
@@ -38,3 +40,18 @@ def test_all_features_take_few_shuffles(
         assert shuffles_of(together, "line_id") == shuffles
         assert sorted(together.columns) == sorted(apart.columns)
         assert_same_rows(together.select(*apart.columns), rows_of(apart))
+
+
+@pytest.mark.parametrize(("point_in_time", "listed_pieces"), [(False, 512), (True, 512), (True, 8)])
+def test_numbering_the_lines_takes_no_shuffle_of_its_own(
+    spark, sales, large_scale_paths, point_in_time, listed_pieces
+):
+    kept = F.expr("order_ts >= timestamp_ntz '2024-03-01'")
+    apart = materialise(History.of(sales, point_in_time).with_totals(sales).where(kept))
+    apart = split_by_time(apart, THREE_WAY)
+    with configured(spark, {settings.INLINE_PIECES: str(listed_pieces)}):
+        together = History.of(sales, point_in_time).with_totals(sales, numbered=kept)
+        together = split_by_time(together.where(kept), THREE_WAY)
+        assert shuffles_of(together, "line_id") == 2
+        assert sorted(together.columns) == sorted(apart.columns)
+        assert_same_rows(together.select(*apart.columns), rows_of(apart))
