@@ -8,7 +8,7 @@ every table's runs. Readers follow the last manifest, so a stop at any point lea
 
 When a table has many runs, its newest ones are merged; a large old run is left alone until they
 rival it. A large run is divided into buckets by a hash of the key, so that looking keys up reads
-only their buckets. A store takes one writer at a time.
+only their buckets. Without keys a large run is never rewritten. A store takes one writer at a time.
 """
 
 import uuid
@@ -134,16 +134,20 @@ class Store:
         self._expire({self._path(name, Run(*run)) for name in runs for run in runs[name]}, version)
 
     def _compacted(self, name: str, runs: list[Run], version: int) -> list[Run]:
+        keys, bucket_bytes = self.tables[name].keys, setting(self.spark, BUCKET_BYTES)
+        final = [] if keys else [run for run in runs if run.size >= bucket_bytes]
+        runs = runs if keys else [run for run in runs if run.size < bucket_bytes]
         count = 1 if len(runs) <= MAX_RUNS else 2
         while 1 < count < len(runs) and runs[-count - 1].size <= 2 * sum(run.size for run in runs[-count:]):
             count += 1
-        full_buckets = sum(run.size for run in runs[-count:]) // setting(self.spark, BUCKET_BYTES)
-        bits = full_buckets.bit_length() if self.tables[name].keys else 0
+        full_buckets = sum(run.size for run in runs[-count:]) // bucket_bytes
+        bits = full_buckets.bit_length() if keys else 0
         if count == 1 and not bits:
-            return runs
+            return [*final, *runs]
         merged = self._read(name, runs[-count:])
-        laid_out = merged if bits else merged.hint("rebalance")
-        return [*runs[:-count], self._write(name, laid_out, version, bits)]
+        if not bits:
+            merged = merged.hint("rebalance") if keys else merged.coalesce(full_buckets + 1)
+        return [*final, *runs[:-count], self._write(name, merged, version, bits)]
 
     def _write(self, name: str, rows: DataFrame, version: int, bucket_bits: int = 0) -> Run:
         run, keys = Run(f"{version:010d}-{uuid.uuid4().hex[:12]}", 0, bucket_bits), self.tables[name].keys

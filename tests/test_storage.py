@@ -64,6 +64,20 @@ def test_a_lookup_reads_only_its_bucket_and_small_commits_leave_few_folders(spar
     assert len(list(tmp_path.glob("commits/0*"))) == store_module.RETAINED_COMMITS + 1
 
 
+def test_large_appended_runs_are_never_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_RUNS", 2)
+    store, large = Store(spark, str(tmp_path), TABLES), set()
+    with configured(spark, {settings.BUCKET_BYTES: "20000"}):
+        for _ in range(3):
+            store.commit("test", {"appended": spark.range(9000).selectExpr("id AS key", "id AS amount")})
+            large |= set(store.read("appended").inputFiles())
+        for key in range(5):
+            store.commit("test", {"appended": pairs(spark, [key], 1)})
+    files = set(store.read("appended").inputFiles())
+    assert large < files and len(files - large) <= 2
+    assert store.read("appended").count() == 27_005
+
+
 def test_a_store_removes_nothing_that_an_earlier_process_wrote(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "RETAINED_COMMITS", 0)
     Store(spark, str(tmp_path), TABLES).replace({"appended": pairs(spark, [1], 1)})
