@@ -55,3 +55,15 @@ def test_numbering_the_lines_takes_no_shuffle_of_its_own(
         assert shuffles_of(together, "line_id") == 2
         assert sorted(together.columns) == sorted(apart.columns)
         assert_same_rows(together.select(*apart.columns), rows_of(apart))
+
+
+@pytest.mark.parametrize(("in_order", "shuffles"), [(True, 0), (False, 1)])
+def test_features_stored_by_time_are_split_where_they_lie(
+    spark, sales, large_scale_paths, in_order, shuffles
+):
+    history = History.of(sales)
+    expected = split_by_time(materialise(history.with_everything(sales)), THREE_WAY)
+    split = split_by_time(materialise(history.with_everything(sales, in_order)), THREE_WAY, is_parquet=True)
+    assert shuffles_of(split, "product_revenue") == shuffles
+    assert sorted(split.columns) == sorted(expected.columns)
+    assert_same_rows(split.select(*expected.columns), rows_of(expected))
