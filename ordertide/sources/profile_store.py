@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.operators.joins import matching
 from ordertide.operators.ordering import top_rows
 from ordertide.operators.profiles import (
     PRODUCTS,
@@ -22,6 +23,7 @@ from ordertide.operators.profiles import (
 )
 from ordertide.schemas import LONG, STRING, TIME, TIME_ORDER, struct
 from ordertide.sources.profile_json import DOCUMENTS
+from ordertide.sources.scratch import materialise
 from ordertide.sources.store import Store, Table
 
 # Sorts a key's partners in the order in which they were first seen.
@@ -151,9 +153,12 @@ def read_profiles(store: Store, kind: ProfileKind) -> DataFrame:
 
 def busiest_retailers(store: Store, count: int = TOP_RETAILERS) -> DataFrame:
     """The stored retailer profiles with the most lines; a tie goes to the one seen first."""
-    partners = store.read(f"{RETAILERS.name}_partners").groupBy(RETAILERS.key)
-    first_seen = partners.agg(F.min("first_seen").alias("first_seen"))
-    retailers = store.read(RETAILERS.name).join(first_seen, RETAILERS.key, "left")
+    retailers = store.read(RETAILERS.name)
+    highest = retailers.select("order_count").orderBy(F.desc("order_count")).limit(count)
+    contenders = materialise(matching(retailers, highest, ["order_count"]))
+    partners = matching(store.read(f"{RETAILERS.name}_partners"), contenders, [RETAILERS.key])
+    first_seen = partners.groupBy(RETAILERS.key).agg(F.min("first_seen").alias("first_seen"))
+    retailers = contenders.join(first_seen, RETAILERS.key, "left")
     order = [F.desc("order_count"), "first_seen", RETAILERS.key]
     return top_rows(retailers, order, count, "rank_no").drop("first_seen")
 

@@ -74,10 +74,11 @@ def start_adaptive_learning(
     current_model(store)
 
     def learn(batch: DataFrame) -> Changes:
-        counted = materialise(_with_profile_lines(store, batch))
-        carry = ["line_id", "retailer_lines", "product_lines"]
-        model, log = learn_in_order(current_model(store), counted, carry)
-        log = log.withColumn("logged_at", F.localtimestamp())
+        # Stored in order, the features are shuffled once for both passes of the learning.
+        model, log = learn_in_order(current_model(store), materialise(batch.sort("row_index")))
+        keys = batch.select("row_index", RETAILERS.key, PRODUCTS.key, *TIME_ORDER)
+        counts = _with_profile_lines(store, keys).select("row_index", "retailer_lines", "product_lines")
+        log = log.join(counts, "row_index").withColumn("logged_at", F.localtimestamp())
         return {"model": model.to_table(store.spark), "update_log": log}
 
     def changes_for(batch: DataFrame) -> Changes:
