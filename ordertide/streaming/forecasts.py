@@ -58,12 +58,13 @@ def start_live_forecasts(
 
     def changes_for(batch: DataFrame) -> Changes:
         judged = features.judge_lines(store, batch, region_map)
-        sales = materialise(features.live_features(store, judged.where(F.isnull("rule_name")), scorer))
+        new = judged.where(F.isnull("rule_name"))
+        sales = materialise(features.live_features(store, new, scorer))
         model, log = learn_in_order(
             current_model(store), sales, FORECAST_LINE.names, learns=F.col("accepted")
         )
         return {
-            **features.feature_state_changes(sales),
+            **features.feature_state_changes(new, sales),
             "model": model.to_table(store.spark),
             "forecasts": log,
             "quarantine": judged.dropna(subset="rule_name"),
