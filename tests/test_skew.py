@@ -125,3 +125,8 @@ def test_a_dimension_is_broadcast_only_when_it_is_small(spark, skewed):
 def test_unseen_keeps_the_keys_that_history_lacks(spark, skewed):
     batch = spark.range(ROWS - 2, ROWS + 2)
     assert sorted(row.id for row in unseen(batch, skewed, ["id"]).collect()) == [ROWS, ROWS + 1]
+
+
+def test_a_filter_on_the_piece_does_not_repeat_the_search(skewed):
+    numbered = with_range_number(skewed, ORDER, 9, "piece")
+    assert len(plan_of(numbered.where("piece > 0"))) < 2 * len(plan_of(numbered))
