@@ -193,7 +193,7 @@ class History:
             lambda: [self._region_tally(scanned)] if self._is_region_shared else [],
             lambda: self._product_tallies(scanned),
         )
-        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products])
+        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products], self.sample.tasks)
         if regions:
             lines = self._with_region_mean(lines)
         lines = lines.withColumn("is_new_buyer", F.expr("purchases = 0")).drop(_PERIOD, "purchases")
@@ -216,7 +216,7 @@ class History:
         sizes = totals_by(scanned, [_PERIOD], index | count)
         starts = with_running(sizes, [], [_PERIOD], of_subtotals(index), of_subtotals(count), sample=uncut)
         tallies.append(Tally([], starts, index, count))
-        lines = with_tallies(placed(sales), [_PERIOD], self.order, tallies)
+        lines = with_tallies(placed(sales), [_PERIOD], self.order, tallies, self.sample.tasks, in_turn=True)
         lines = self._with_retailer_mean(lines.drop(_PERIOD))
         return self._with_region_mean(lines) if self.point_in_time else lines
 

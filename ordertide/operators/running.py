@@ -73,17 +73,30 @@ def of_subtotals(measures: Mapping[str, Measure]) -> dict[str, Measure]:
 
 
 def with_tallies(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], tallies: Sequence[Tally]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    tallies: Sequence[Tally],
+    tasks: int | None = None,
+    in_turn: bool = False,
 ) -> DataFrame:
     """Add the measures of several tallies with one shuffle. A tally may use those before it.
 
     Each ``group`` must fit a task, and ``order`` must be free of nulls.
+
+    Without a number of ``tasks``, Spark sizes them by compressed bytes, of which the sorts hold many
+    times as much. ``in_turn`` is for groups that are consecutive numbers: they are dealt to the
+    ``tasks`` one by one, whereas a hash would give some tasks several and others none.
     """
     slots = {f"{_OPENING}_{number}": tally for number, tally in enumerate(tallies)}
     for slot, tally in slots.items():
         carried = F.struct(*tally.prior, *tally.overall).alias(slot)
         rows = rows.unionByName(tally.opening.select(*group, *tally.keys, carried), allowMissingColumns=True)
-    rows, is_own = rows.repartition(*group), F.isnotnull(order[0])
+    if tasks is None:
+        rows = rows.repartition(*group)
+    else:
+        rows = rows.repartitionById(tasks, *group) if in_turn else rows.repartition(tasks, *group)
+    is_own = F.isnotnull(order[0])
     for slot, tally in slots.items():
         opening, window = F.col(slot), Window.partitionBy(*group, *tally.keys).orderBy(*order)
         before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ cuts. A few cuts become a constant of the plan. More of them stay in tables, so
 driver's memory nor the plan grows with the data.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -104,12 +105,16 @@ class SkewSample:
     """About ``SAMPLES_PER_PIECE`` rows for every task's worth of a table: a list if few, else a table.
 
     One sample serves any keys and order among its columns, on the table or on a part of it.
-    ``is_large`` tells whether the table has more rows than one task should hold.
+    ``tasks`` is the number of tasks that the table fills, if it has more rows than one should hold.
     """
 
     rows: list[Row] | DataFrame
     schema: StructType
-    is_large: bool = False
+    tasks: int | None = None
+
+    @property
+    def is_large(self) -> bool:
+        return self.tasks is not None
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[Column | str]) -> "SkewSample":
@@ -119,11 +124,12 @@ class SkewSample:
         roomy = max(_ROOMY_PIECE_ROWS, total // max(1, setting(spark, INLINE_PIECES)) + 1)
         largest = min(roomy, setting(spark, MAX_PIECE_ROWS))
         piece_rows = max(min(fair_share, largest), setting(spark, MIN_PIECE_ROWS))
+        tasks = math.ceil(total / piece_rows) if total > largest else None
         if total < 2 * piece_rows:
-            return cls([], table.schema, total > largest)
+            return cls([], table.schema, tasks)
         drawn = table.sample(min(1.0, SAMPLES_PER_PIECE / piece_rows), seed=0)
         is_small = total / piece_rows <= setting(spark, INLINE_PIECES)
-        return cls(drawn.collect() if is_small else materialise(drawn), table.schema, total > largest)
+        return cls(drawn.collect() if is_small else materialise(drawn), table.schema, tasks)
 
     def heavy_keys(self, keys: Sequence[str]) -> dict[tuple, int]:
         """The keys that fill several tasks, with the number of tasks that each fills.
