@@ -35,7 +35,7 @@ def score_with_saved_models(
 ) -> DataFrame:
     """Predict every line with each usable stored linear model, and report the unusable ones."""
     inputs = Inputs(spark, data_dir, stage_dir)
-    stored, rows = with_problem(inputs.table("saved_models")), inputs.model_input()
+    stored, rows = with_problem(inputs.table("saved_models")), inputs.model_input(with_keys=False)
     usable = map(LinearModel.from_row, stored.where(F.isnull("reason")).toLocalIterator())
 
     def predict(models: tuple[LinearModel, ...]) -> DataFrame:
