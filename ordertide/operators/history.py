@@ -177,15 +177,15 @@ class History:
     def _is_region_shared(self) -> bool:
         return self.sample.is_large and not self.point_in_time
 
-    def _periods(self, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-        """A function that gives lines their period within these keys."""
+    def _periods(self, keys: Sequence[str]) -> tuple[int, Callable[[DataFrame], DataFrame]]:
+        """How many periods the heavy keys have, and a function that gives lines their period."""
         if pieces := self.sample.pieces(keys, self.order):
-            return lambda lines: pieces.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
-        return lambda lines: lines.withColumn(_PERIOD, F.lit(_WHOLE))
+            return pieces.count, lambda lines: pieces.assign(lines, _PERIOD).fillna({_PERIOD: _WHOLE})
+        return 0, lambda lines: lines.withColumn(_PERIOD, F.lit(_WHOLE))
 
     def _with_product_totals(self, sales: Callable[[], DataFrame], source: DataFrame) -> DataFrame:
         """The shuffle by product. The ``sales`` are prepared while its opening totals are."""
-        placed = self._periods(["product_code"])
+        periods, placed = self._periods(["product_code"])
         scanned = placed(source)
         lines, regions, products = concurrently(
             source.sparkSession,
@@ -193,15 +193,28 @@ class History:
             lambda: [self._region_tally(scanned)] if self._is_region_shared else [],
             lambda: self._product_tallies(scanned),
         )
-        lines = with_tallies(lines, _PRODUCT_PERIOD, self.order, [*regions, *products], self.sample.tasks)
+        lines = self._with_product_tallies(lines, [*regions, *products], periods)
         if regions:
             lines = self._with_region_mean(lines)
         lines = lines.withColumn("is_new_buyer", F.expr("purchases = 0")).drop(_PERIOD, "purchases")
         return _with_idle_days(_with_mean_price(lines))
 
+    def _with_product_tallies(self, lines: DataFrame, tallies: Sequence[Tally], periods: int) -> DataFrame:
+        """On a large table, each of the heavy products' ``periods`` fills a task and gets it alone.
+
+        A hash would put them on top of other products and, the more there are, of each other.
+        """
+        tasks = self.sample.tasks
+        if not (tasks and periods):
+            return with_tallies(lines, _PRODUCT_PERIOD, self.order, tallies, tasks)
+        task = F.expr(f"IF({_PERIOD} = {_WHOLE}, {periods} + pmod(hash(product_code), {tasks}), {_PERIOD})")
+        tallies = [replace(tally, opening=tally.opening.withColumn(_PERIOD, task)) for tally in tallies]
+        lines = lines.withColumn(_PERIOD, task)
+        return with_tallies(lines, _PRODUCT_PERIOD, self.order, tallies, periods + tasks, in_turn=True)
+
     def _with_period_totals(self, sales: DataFrame, source: DataFrame, numbered: Column) -> DataFrame:
         """The shuffle by periods of the whole table, in which each key goes on from the earlier ones."""
-        placed = self._periods([])
+        _, placed = self._periods([])
         scanned = placed(source)
         uncut = SkewSample([], scanned.schema)
 

@@ -85,8 +85,8 @@ def with_tallies(
     Each ``group`` must fit a task, and ``order`` must be free of nulls.
 
     Without a number of ``tasks``, Spark sizes them by compressed bytes, of which the sorts hold many
-    times as much. ``in_turn`` is for groups that are consecutive numbers: they are dealt to the
-    ``tasks`` one by one, whereas a hash would give some tasks several and others none.
+    times as much. ``in_turn`` is for groups whose last column holds consecutive numbers: these are
+    dealt to the ``tasks`` one by one, whereas a hash would give some tasks several and others none.
     """
     slots = {f"{_OPENING}_{number}": tally for number, tally in enumerate(tallies)}
     for slot, tally in slots.items():
@@ -95,7 +95,7 @@ def with_tallies(
     if tasks is None:
         rows = rows.repartition(*group)
     else:
-        rows = rows.repartitionById(tasks, *group) if in_turn else rows.repartition(tasks, *group)
+        rows = rows.repartitionById(tasks, group[-1]) if in_turn else rows.repartition(tasks, *group)
     is_own = F.isnotnull(order[0])
     for slot, tally in slots.items():
         opening, window = F.col(slot), Window.partitionBy(*group, *tally.keys).orderBy(*order)

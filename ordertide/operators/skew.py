@@ -42,6 +42,10 @@ class ListedPieces:
     by_key: list[range]
     may_be_heavy: Column
 
+    @property
+    def count(self) -> int:
+        return len(self.starts)
+
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's piece number, which is null for a key that is left whole."""
         rows = rows.withColumns(
@@ -60,6 +64,7 @@ class TabledPieces:
     fan_out: int
     root: DataFrame
     levels: list[tuple[DataFrame, bool]]
+    count: int
 
     @classmethod
     def of(cls, starts: DataFrame, keys: Sequence[str]) -> "TabledPieces | None":
@@ -75,7 +80,7 @@ class TabledPieces:
             level = nodes.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("_starts"))
             levels.insert(0, (materialise(level), size / stride <= setting(spark, BROADCAST_BYTES)))
             stride *= fan_out
-        return cls(keys, columns, fan_out, levels[0][0].select("_starts"), levels[1:]) if count else None
+        return cls(keys, columns, fan_out, levels[0][0].select("_starts"), levels[1:], count) if count else None
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's piece number, which is null for a key that is left whole."""

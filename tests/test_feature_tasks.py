@@ -29,3 +29,28 @@ def test_no_task_sorts_much_more_than_a_piece(spark, in_order):
         per_task = lines.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     assert per_task.sum() == ROWS
     assert per_task.max() <= 3 * PIECE_ROWS
+
+
+@pytest.mark.parametrize("listed_pieces", [512, 8])
+def test_a_period_of_a_heavy_product_has_its_task_alone(spark, listed_pieces):
+    sales = spark.range(ROWS).selectExpr(
+        "id AS line_id",
+        "CASE id % 4 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 997) END AS product_code",
+        "string(id % 53) AS retailer_id",
+        "string(id % 3) AS buyer_region",
+        "timestamp_ntz '2024-01-01' + make_dt_interval(pmod(hash(id), 400)) AS order_ts",
+        "1 + id % 11 AS order_quantity",
+        "double(1 + id % 13) AS price_per_unit",
+    )
+    sales = materialise(sales)
+    sizes = dict.fromkeys([settings.MIN_PIECE_ROWS, settings.MAX_PIECE_ROWS], str(PIECE_ROWS))
+    with configured(spark, sizes | {settings.INLINE_PIECES: str(listed_pieces)}):
+        lines = History.of(sales).with_everything(sales).withColumn("task", F.spark_partition_id())
+        lines = lines.fillna({"product_code": "none"}).toPandas().sort_values(["order_ts", "line_id"])
+    assert len(lines) == ROWS
+    assert list(lines.product_order_freq) == list(lines.groupby("product_code").cumcount())
+    assert lines.task.value_counts().max() <= 2 * PIECE_ROWS
+    heavy_tasks = lines.task[lines.product_code.isin(["hot", "none"])]
+    for _, held in lines[lines.task.isin(heavy_tasks)].groupby("task"):
+        assert held.product_code.nunique() == 1
+        assert held.product_order_freq.diff().dropna().eq(1).all()
